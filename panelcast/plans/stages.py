@@ -63,3 +63,170 @@ def anomaly_rows(run: PanelRun) -> DataFrame:
     """Anomalies with the month key ``k``."""
     a = anomalies(run)
     return a.withColumn("k", (F.col("year") * 12 + F.col("month") - 1).cast("int"))
+
+
+def flags(run: PanelRun) -> DataFrame:
+    """Outlier flags at the default limits."""
+    from panelcast.operators import quality
+
+    return run.stage("flags", lambda: quality.flag_outliers(panel(run)), sort_within=PANEL_ORDER)
+
+
+def features(run: PanelRun) -> DataFrame:
+    """The model feature table."""
+    from panelcast.operators import features as feat
+
+    return run.stage("features", lambda: feat.feature_table(anomalies(run)), sort_within=PANEL_ORDER)
+
+
+def plans(run: PanelRun) -> DataFrame:
+    return run.input("backtest_plans")
+
+
+def plan_settings(run: PanelRun, plan_id: int = 1) -> dict:
+    """One plan's settings as a small dict (the plan table is configuration, a few rows)."""
+    key = f"plan_settings_{plan_id}"
+    cached = run._stages.get(key)
+    if cached is None:
+        row = plans(run).filter(F.col("plan_id") == plan_id).first()
+        if row is None:
+            raise ValueError(f"backtest plan {plan_id} not found")
+        cached = row.asDict(recursive=True)
+        run._stages[key] = cached
+    return cached
+
+
+def cutoffs(run: PanelRun) -> DataFrame:
+    """Forecast origins of every plan."""
+    from panelcast.operators import backtest
+
+    return run.stage("cutoffs", lambda: backtest.backtest_cutoffs(anomaly_rows(run), plans(run)))
+
+
+def plan_cutoffs(run: PanelRun, plan_id: int = 1) -> DataFrame:
+    from panelcast.operators import backtest
+
+    return backtest.plan_cutoffs(cutoffs(run), plan_id)
+
+
+def buckets(run: PanelRun) -> DataFrame:
+    from panelcast.operators import backtest
+
+    return run.stage("horizon_buckets", lambda: backtest.horizon_buckets(plans(run)))
+
+
+def plan_bucket_map(run: PanelRun, plan_id: int = 1) -> DataFrame:
+    from panelcast.operators import evaluate
+
+    return evaluate.bucket_map(buckets(run), plan_id)
+
+
+def plan_bucket_starts(run: PanelRun, plan_id: int = 1) -> DataFrame:
+    """(bucket, h_start, h_end) of one plan, in list order."""
+    return plans(run).filter(F.col("plan_id") == plan_id).select(F.posexplode("buckets").alias("pos", "b")).select(
+        "pos", F.col("b.name").alias("bucket"), F.col("b.h_start").alias("h_start"), F.col("b.h_end").alias("h_end")
+    )
+
+
+def baseline_clim(run: PanelRun) -> DataFrame:
+    from panelcast.operators import backtest
+
+    h = int(plan_settings(run)["horizons_max"])
+    return run.stage(
+        "baseline_climatology",
+        lambda: backtest.baseline_climatology(anomaly_rows(run), plan_cutoffs(run), h),
+    )
+
+
+def baseline_lag(run: PanelRun) -> DataFrame:
+    from panelcast.operators import backtest
+
+    h = int(plan_settings(run)["horizons_max"])
+    return run.stage("baseline_lag12", lambda: backtest.baseline_lag12(anomaly_rows(run), plan_cutoffs(run), h))
+
+
+def baseline_by_series(run: PanelRun) -> DataFrame:
+    """Count, MAE and RMSE per series, baseline and bucket over both baselines."""
+    from panelcast.operators import evaluate
+
+    def build():
+        both = baseline_clim(run).unionByName(baseline_lag(run))
+        errs = evaluate.forecast_errors(both, plan_bucket_map(run))
+        return evaluate.metrics_by_series(errs, ["series", "baseline", "bucket"])
+
+    return run.stage("baseline_metrics_by_series", build)
+
+
+def baseline_global(run: PanelRun) -> DataFrame:
+    from panelcast.operators import evaluate
+
+    return run.stage("baseline_metrics_global", lambda: evaluate.metrics_global(baseline_by_series(run), "baseline"))
+
+
+def feed(run: PanelRun) -> DataFrame:
+    return run.input("forecast_feed")
+
+
+def model_by_series(run: PanelRun) -> DataFrame:
+    """Metrics of the delivered model forecasts (all models and cutoffs pooled) per series and bucket."""
+    from panelcast.operators import evaluate
+
+    def build():
+        errs = evaluate.forecast_errors(feed(run), plan_bucket_map(run))
+        m = evaluate.metrics_by_series(errs, ["series", "bucket"])
+        return m.select(F.lit(evaluate.MODEL_LABEL).alias("who"), "series", "bucket", "n", "MAE", "RMSE")
+
+    return run.stage("model_metrics_by_series", build)
+
+
+def model_global(run: PanelRun) -> DataFrame:
+    from panelcast.operators import evaluate
+
+    return run.stage("model_metrics_global", lambda: evaluate.metrics_global(model_by_series(run), "who"))
+
+
+def best_by_series(run: PanelRun) -> DataFrame:
+    from panelcast.operators import evaluate
+
+    return run.stage("best_baseline_by_series", lambda: evaluate.best_baseline_by_series(baseline_by_series(run)))
+
+
+def improvement(run: PanelRun) -> DataFrame:
+    from panelcast.operators import evaluate
+
+    return run.stage("model_improvement", lambda: evaluate.model_improvement(model_by_series(run), best_by_series(run)))
+
+
+def attached(run: PanelRun) -> DataFrame:
+    """Model rows of the feed with both baselines attached and one chosen, plus the plan-1 bucket."""
+    from panelcast.operators import blend, evaluate
+
+    def build():
+        model = feed(run).filter(F.col("model") == "ridge")
+        att = blend.attach_baseline(model, baseline_clim(run), baseline_lag(run))
+        return evaluate.with_bucket(att, plan_bucket_map(run))
+
+    return run.stage("attached_baselines", build)
+
+
+def blend_weights(run: PanelRun) -> DataFrame:
+    from panelcast.operators import blend
+
+    return run.stage("blend_weights", lambda: blend.blend_weights(attached(run)))
+
+
+def latest(run: PanelRun) -> DataFrame:
+    from panelcast.operators import publish
+
+    return publish.latest_forecasts(feed(run))
+
+
+def extended_panel(run: PanelRun) -> DataFrame:
+    """The panel trimmed at 2024-12 with the latest forecasts appended."""
+    from panelcast.operators import publish
+
+    def build():
+        trimmed = publish.trim_after_cutoff(panel(run), "2024-12")
+        return publish.append_forecasts(trimmed, latest(run))
+
+    return run.stage("extended_panel", build, sort_within=PANEL_ORDER)
