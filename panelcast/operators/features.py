@@ -11,7 +11,11 @@ from panelcast.functions.calendar import month_cos, month_sin
 from panelcast.functions.months import month_key
 from panelcast.operators.schema import ANOMALY_COLUMNS, adapt_schema, require_columns
 
-SERIES_ORDER = Window.partitionBy("series").orderBy("year", "month")
+
+def series_order() -> Window:
+    """Rows of a series in (year, month) order."""
+    return Window.partitionBy("series").orderBy("year", "month")
+
 
 MODEL_FEATURES = [
     "mon_sin",
@@ -47,7 +51,7 @@ def calendar_features(panel: DataFrame) -> DataFrame:
 
 
 def _frame(lo: int, hi: int):
-    return SERIES_ORDER.rowsBetween(lo, hi)
+    return series_order().rowsBetween(lo, hi)
 
 
 def _full_mean(col: str, n: int) -> F.Column:
@@ -88,15 +92,15 @@ def feature_table(anomalies: DataFrame, mapping: Mapping[str, str] | None = None
             *ANOMALY_COLUMNS,
             month_sin("month").alias("mon_sin"),
             month_cos("month").alias("mon_cos"),
-            F.lag(a, 1).over(SERIES_ORDER).alias("anom_lag1"),
-            F.lag(a, 12).over(SERIES_ORDER).alias("anom_lag12"),
-            F.lag(a, 24).over(SERIES_ORDER).alias("anom_lag24"),
+            F.lag(a, 1).over(series_order()).alias("anom_lag1"),
+            F.lag(a, 12).over(series_order()).alias("anom_lag12"),
+            F.lag(a, 24).over(series_order()).alias("anom_lag24"),
             _full_mean(a, 3).alias("roll_mean_3"),
             F.when(F.count(a).over(w3) == 3, F.stddev_pop(a).over(w3)).alias("roll_std_3"),
             _full_mean(a, 12).alias("roll_mean_12"),
             ((k - F.col("_mean_k")) / 120.0).alias("trend_k_norm"),
             trend.alias("recent_trend_36"),
-            F.lead(a, 1).over(SERIES_ORDER).alias("target_anom_t_plus_1"),
+            F.lead(a, 1).over(series_order()).alias("target_anom_t_plus_1"),
         )
     )
     if drop_incomplete:

@@ -13,8 +13,16 @@ from panelcast.operators.quantiles import exact_quantiles
 DEFAULT_LIMITS = {"abs_limit": 60.0, "jump_limit": 15.0, "z_limit": 3.0, "zrob_limit": 4.0}
 MAD_SCALE = 1.4826
 
-SERIES_ORDER = Window.partitionBy("series").orderBy("year", "month")
-SERIES_MONTH = Window.partitionBy("series", "month")
+
+
+def series_order() -> Window:
+    """Rows of a series in (year, month) order."""
+    return Window.partitionBy("series").orderBy("year", "month")
+
+
+def series_month() -> Window:
+    """One series' values for one calendar month."""
+    return Window.partitionBy("series", "month")
 
 
 def flag_outliers(
@@ -38,20 +46,20 @@ def flag_outliers(
     one series' values for one calendar month, at most one per year.
     """
     x = F.col("temp_c")
-    sd = F.stddev_samp(x).over(SERIES_MONTH)
-    cnt = F.count(x).over(SERIES_MONTH)
-    mean = F.avg(x).over(SERIES_MONTH)
+    sd = F.stddev_samp(x).over(series_month())
+    cnt = F.count(x).over(series_month())
+    mean = F.avg(x).over(series_month())
     df = (
         panel.repartition("series")
         .withColumn("_sd", sd)
         .withColumn("_cnt", cnt)
         .withColumn("_mean", mean)
-        .withColumn("_med", F.median(x).over(SERIES_MONTH))
+        .withColumn("_med", F.median(x).over(series_month()))
     )
-    df = df.withColumn("_mad", F.median(F.abs(x - F.col("_med"))).over(SERIES_MONTH))
+    df = df.withColumn("_mad", F.median(F.abs(x - F.col("_med"))).over(series_month()))
     z = F.when(x.isNotNull() & (F.col("_cnt") >= 2) & (F.col("_sd") > 0), (x - F.col("_mean")) / F.col("_sd"))
     zr = F.when(x.isNotNull() & (F.col("_mad") > 0), (x - F.col("_med")) / (F.lit(MAD_SCALE) * F.col("_mad")))
-    df = df.withColumn("z", z).withColumn("z_robust", zr).withColumn("temp_prev", F.lag(x).over(SERIES_ORDER))
+    df = df.withColumn("z", z).withColumn("z_robust", zr).withColumn("temp_prev", F.lag(x).over(series_order()))
     fa = F.coalesce(F.abs(x) > abs_limit, F.lit(False))
     fz = F.coalesce(F.abs(F.col("z")) > z_limit, F.lit(False))
     fr = F.coalesce(F.abs(F.col("z_robust")) > zrob_limit, F.lit(False))
@@ -93,8 +101,8 @@ def series_diagnostics(anomalies: DataFrame, lag: int = 12) -> DataFrame:
     a = F.col("anomaly_c")
     df = (
         anomalies.repartition("series")
-        .withColumn("_pos", (F.row_number().over(SERIES_ORDER) - 1).cast("double"))
-        .withColumn("_lag", F.lag(a, lag).over(SERIES_ORDER))
+        .withColumn("_pos", (F.row_number().over(series_order()) - 1).cast("double"))
+        .withColumn("_lag", F.lag(a, lag).over(series_order()))
     )
     n = F.count("*")
     return df.groupBy("series").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import quality
 from panelcast.plans import stages
+from panelcast.plans.normals import PANEL_CTE
 from panelcast.plans.stages import run_of
 
 
@@ -61,3 +62,80 @@ def null_shares(spark: SparkSession, base_dir: str) -> DataFrame:
 def target_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Series with the highest correlation between the next-month target and the one-month lag."""
     return quality.target_correlation(stages.features(run_of(spark, base_dir)))
+
+
+# DuckDB reference SQL over the input tables.
+
+FLAGS_CTE = PANEL_CTE + """,
+g AS (
+  SELECT *, avg(temp_c) OVER wm AS mean_, stddev_samp(temp_c) OVER wm AS sd_,
+         count(temp_c) OVER wm AS cnt_, median(temp_c) OVER wm AS med_
+  FROM panel WINDOW wm AS (PARTITION BY series, month)
+),
+g2 AS (SELECT *, median(abs(temp_c - med_)) OVER (PARTITION BY series, month) AS mad_ FROM g),
+zz AS (
+  SELECT *,
+         CASE WHEN temp_c IS NOT NULL AND cnt_ >= 2 AND sd_ > 0 THEN (temp_c - mean_) / sd_ END AS z,
+         CASE WHEN temp_c IS NOT NULL AND mad_ > 0 THEN (temp_c - med_) / (1.4826 * mad_) END AS z_robust,
+         lag(temp_c) OVER (PARTITION BY series ORDER BY year, month) AS temp_prev
+  FROM g2
+),
+flags AS (
+  SELECT series, year, month, temp_c, z, z_robust, temp_prev,
+         coalesce(abs(temp_c) > 60, false) AS flag_abs_range,
+         coalesce(abs(z) > 3, false) AS flag_z_gt3,
+         coalesce(abs(z_robust) > 4, false) AS flag_zrob_gt4,
+         coalesce(abs(temp_c - temp_prev) > 15, false) AS flag_jump_gt15
+  FROM zz
+),
+flagged AS (SELECT *, flag_abs_range OR flag_z_gt3 OR flag_zrob_gt4 OR flag_jump_gt15 AS flag_any_outlier FROM flags),
+diag_rows AS (
+  SELECT series, anomaly_c AS a, CAST(row_number() OVER w - 1 AS DOUBLE) AS pos, lag(anomaly_c, 12) OVER w AS l12
+  FROM anom WINDOW w AS (PARTITION BY series ORDER BY year, month)
+),
+diag AS (
+  SELECT series, count(*) AS n_rows, count(a) AS n_valid_anomaly,
+         CASE WHEN count(*) >= 13 AND regr_count(a, l12) >= 2 AND regr_sxx(a, l12) * regr_syy(a, l12) > 0
+              THEN regr_sxy(a, l12) / sqrt(regr_sxx(a, l12) * regr_syy(a, l12)) END AS autocorr_lag12,
+         CASE WHEN count(*) >= 12 AND count(a) >= 3 THEN regr_slope(a, pos) * 120 END AS trend_decade_c,
+         avg(a) AS mean_anomaly_c, stddev_samp(a) AS std_anomaly_c
+  FROM diag_rows GROUP BY series
+),
+checks AS (
+  SELECT s.series, coalesce(cm.clim_months, 0) AS clim_months, coalesce(ar.anomaly_rows, 0) AS anomaly_rows,
+         coalesce(cr.clean_rows, 0) AS clean_rows, coalesce(cm.clim_months, 0) = 12 AS climatology_12_months_ok,
+         CASE WHEN ar.anomaly_rows IS NOT NULL THEN coalesce(mo.months_ok = 12, false) END AS mean_anom_in_ref_ok,
+         ar.anomaly_rows = cr.clean_rows AS rows_match_clean
+  FROM (SELECT series FROM clim UNION SELECT series FROM anom) s
+  LEFT JOIN (SELECT series, count(DISTINCT month) AS clim_months FROM clim GROUP BY 1) cm USING (series)
+  LEFT JOIN (SELECT series, count(*) AS anomaly_rows FROM anom GROUP BY 1) ar USING (series)
+  LEFT JOIN (SELECT series, count(*) AS clean_rows FROM panel GROUP BY 1) cr USING (series)
+  LEFT JOIN (SELECT series, count(*) FILTER (WHERE abs(m) < 0.15) AS months_ok
+             FROM (SELECT series, month, avg(anomaly_c) AS m FROM anomw
+                   WHERE year BETWEEN ref_start AND ref_end AND anomaly_c IS NOT NULL GROUP BY 1, 2) GROUP BY 1) mo USING (series)
+)
+"""
+
+FLAG_OUTLIERS_SQL = "WITH " + FLAGS_CTE + "SELECT * FROM flagged"
+OUTLIER_SUMMARY_SQL = "WITH " + FLAGS_CTE + """
+SELECT series, count(*) AS n_rows, count(*) FILTER (WHERE flag_any_outlier) AS n_flagged,
+       round_even(count(*) FILTER (WHERE flag_any_outlier) / count(*), 4) AS pct_flagged,
+       count(*) FILTER (WHERE flag_abs_range) AS n_abs_range, count(*) FILTER (WHERE flag_z_gt3) AS n_z_gt3,
+       count(*) FILTER (WHERE flag_zrob_gt4) AS n_zrob_gt4, count(*) FILTER (WHERE flag_jump_gt15) AS n_jump_gt15
+FROM flagged GROUP BY series
+"""
+SERIES_DIAGNOSTICS_SQL = "WITH " + FLAGS_CTE + "SELECT * FROM diag"
+DIAGNOSTICS_SUMMARY_SQL = "WITH " + FLAGS_CTE + """
+SELECT count(*) AS countries, median(autocorr_lag12) AS median_autocorr_lag12,
+       median(trend_decade_c) AS median_trend_decade_c,
+       count(*) FILTER (WHERE autocorr_lag12 > 0) / count(*) AS share_positive_autocorr
+FROM diag
+"""
+CONSISTENCY_CHECKS_SQL = "WITH " + FLAGS_CTE + "SELECT * FROM checks"
+CONSISTENCY_SUMMARY_SQL = "WITH " + FLAGS_CTE + """
+SELECT count(*) AS countries,
+       count(*) FILTER (WHERE climatology_12_months_ok) / count(*) AS share_climatology_12_months_ok,
+       count(*) FILTER (WHERE mean_anom_in_ref_ok) / count(*) AS share_mean_anom_in_ref_ok,
+       count(*) FILTER (WHERE rows_match_clean) / count(*) AS share_rows_match_clean
+FROM checks
+"""
