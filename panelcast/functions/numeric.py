@@ -44,8 +44,13 @@ def safe_corr(y: str | Column, x: str | Column) -> Column:
 
 
 def round_half_even(c: str | Column, digits: int) -> Column:
-    """Round half to even on the decimal value of the number, as a DOUBLE."""
-    return F.bround(_col(c), digits).cast("double")
+    """Round half to even on the decimal value of the number, as a DOUBLE.
+
+    The value is first fixed to 10 decimal places, so a mean that is a decimal
+    tie (12.035) rounds the same whether its binary form lands just above or
+    just below the tie.
+    """
+    return F.bround(_col(c).cast("decimal(38,10)"), digits).cast("double")
 
 
 def clamp_scale(x: str | Column, lo: Column, hi: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import blend, publish
 from panelcast.operators.schema import PANEL_COLUMNS
 from panelcast.plans import stages
+from panelcast.plans.backtest import BACKTEST_CTE
 from panelcast.plans.stages import run_of
 
 TRIM_CUTOFF = "2019-01"
@@ -74,3 +75,96 @@ def annual_with_projections(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_of(spark, base_dir)
     ann = publish.annual_with_projections(stages.extended_panel(run))
     return run.workspace.write(ann, "annual_with_projections", sort_within=["series", "year"])
+
+
+# DuckDB reference SQL over the input tables.
+BLEND_CTE = BACKTEST_CTE + """,
+att AS (
+  SELECT f.run_id, f.series, f.year, f.month, f.cutoff_ym, f.horizon, f.pred_c, f.truth_c,
+         c.pred_c AS base_clim, l.pred_c AS base_lag12
+  FROM forecast_feed f
+  LEFT JOIN bclim c ON c.series = f.series AND c.year = f.year AND c.month = f.month
+                   AND c.cutoff_ym = f.cutoff_ym AND c.horizon = f.horizon
+  LEFT JOIN blag l ON l.series = f.series AND l.year = f.year AND l.month = f.month
+                  AND l.cutoff_ym = f.cutoff_ym AND l.horizon = f.horizon
+  WHERE f.model = 'ridge'
+),
+att2 AS (
+  SELECT *, CASE WHEN truth_c IS NOT NULL AND base_clim IS NOT NULL AND base_lag12 IS NOT NULL
+                 THEN CASE WHEN abs(base_lag12 - truth_c) < abs(base_clim - truth_c) THEN base_lag12 ELSE base_clim END
+                 ELSE coalesce(base_clim, base_lag12) END AS pred_c_base
+  FROM att
+),
+ab AS (SELECT a.*, coalesce(b.bucket, 'h_na') AS bucket FROM att2 a LEFT JOIN b1 b USING (horizon)),
+sc AS (SELECT * FROM ab WHERE pred_c IS NOT NULL AND truth_c IS NOT NULL AND pred_c_base IS NOT NULL),
+wgrid AS (SELECT i, CASE WHEN i = 40 THEN 0.8 ELSE i * (0.8 / 40) END AS w FROM range(41) t(i)),
+bk AS (SELECT * FROM (VALUES ('h07_12'), ('h13_24')) v(bucket)),
+werr AS (
+  SELECT bk.bucket, g.i, g.w, count(sc.pred_c) AS n_rows,
+         avg(((1 - g.w) * sc.pred_c + g.w * sc.pred_c_base - sc.truth_c) ^ 2) AS e
+  FROM bk CROSS JOIN wgrid g LEFT JOIN sc ON sc.bucket = bk.bucket GROUP BY 1, 2, 3
+),
+bw AS (
+  SELECT bucket, coalesce(arg_min(w, i) FILTER (WHERE e = me), 0.0) AS w, sqrt(max(me)) AS rmse, max(n_rows) AS n_rows
+  FROM (SELECT *, min(e) OVER (PARTITION BY bucket) AS me FROM werr) GROUP BY bucket
+),
+tp AS (SELECT * FROM panel WHERE year * 12 + month - 1 <= 2024 * 12 + 11),
+lf AS (
+  SELECT regexp_replace(series, '^\\s+|\\s+$', '', 'g') AS series, year, month, horizon, pred_c
+  FROM forecast_feed WHERE cutoff_ym = (SELECT max(cutoff_ym) FROM forecast_feed)
+),
+one AS (
+  SELECT series, year, month, pred_c AS temp_c FROM (
+    SELECT *, row_number() OVER (PARTITION BY series, year, month ORDER BY horizon, pred_c NULLS LAST) AS rn FROM lf
+  ) WHERE rn = 1
+),
+lastk AS (SELECT series, max(year * 12 + month - 1) AS lk FROM tp GROUP BY series),
+app AS (
+  SELECT o.series, o.year, o.month, make_date(o.year, o.month, 15) AS date, o.temp_c,
+         row_number() OVER (PARTITION BY o.series ORDER BY o.year, o.month) AS rn
+  FROM one o JOIN lastk l USING (series) WHERE o.year * 12 + o.month - 1 > l.lk
+),
+ext AS (
+  SELECT series, year, month, date, temp_c, false AS is_forecast FROM tp
+  UNION ALL SELECT series, year, month, date, temp_c, true FROM app WHERE rn <= 60
+)
+"""
+
+SHRINK_TO_CLIMATOLOGY_SQL = """
+SELECT run_id, series, cutoff_ym, horizon, model, w, pa AS pred_anom_out, (pred_c - pred_anom) + (1 - w) * pa AS pred_c_out
+FROM (SELECT *, CASE WHEN horizon <= 6 THEN 0.0 WHEN horizon >= 18 THEN 0.6 ELSE 0.6 * (horizon - 6) / 12 END AS w,
+             CASE WHEN pred_anom IS NOT NULL THEN least(greatest(pred_anom, -3.0), 3.0) END AS pa
+      FROM forecast_feed)
+"""
+SPLICE_HORIZONS_SQL = """
+SELECT * FROM forecast_feed WHERE model = 'ridge' AND horizon NOT BETWEEN 7 AND 24
+UNION ALL SELECT * FROM forecast_feed WHERE model = 'ridge_direct'
+"""
+ATTACH_BASELINE_SQL = "WITH " + BLEND_CTE + """
+SELECT run_id, series, year, month, cutoff_ym, horizon, pred_c, truth_c, base_clim, base_lag12, pred_c_base FROM att2
+"""
+BLEND_WEIGHTS_SQL = "WITH " + BLEND_CTE + "SELECT * FROM bw"
+BLEND_FORECASTS_SQL = "WITH " + BLEND_CTE + """
+SELECT run_id, series, year, month, cutoff_ym, horizon, w, pred_c,
+       CASE WHEN w > 0 THEN (1 - w) * pred_c + w * pred_c_base ELSE pred_c END AS pred_c_blend, truth_c
+FROM (SELECT ab.*, CASE WHEN pred_c_base IS NOT NULL THEN coalesce(bw.w, 0.0) ELSE 0.0 END AS w
+      FROM ab LEFT JOIN bw USING (bucket))
+"""
+TRIM_AFTER_CUTOFF_SQL = "WITH " + BLEND_CTE + """
+SELECT series, country, year, month, date, temp_c FROM panel WHERE year * 12 + month - 1 <= 2019 * 12
+"""
+TRIM_REPORT_SQL = "WITH " + BLEND_CTE + """
+SELECT series, count(*) FILTER (WHERE year * 12 + month - 1 <= 2019 * 12) AS kept,
+       count(*) FILTER (WHERE year * 12 + month - 1 > 2019 * 12) AS dropped
+FROM panel GROUP BY ROLLUP (series)
+"""
+LATEST_FORECASTS_SQL = "SELECT * FROM forecast_feed WHERE cutoff_ym = (SELECT max(cutoff_ym) FROM forecast_feed)"
+APPEND_FORECASTS_SQL = "WITH " + BLEND_CTE + "SELECT * FROM ext"
+ANNUAL_WITH_PROJECTIONS_SQL = "WITH " + BLEND_CTE + """,
+ay AS (
+  SELECT series, year, avg(temp_c) AS t, count(*) FILTER (WHERE is_forecast) AS nf
+  FROM ext GROUP BY 1, 2 HAVING count(temp_c) >= 10
+)
+SELECT series, year, t AS temp_c, base, t - base AS anom, nf AS n_forecast_months, year > 2024 AS is_projection
+FROM (SELECT *, avg(CASE WHEN year BETWEEN 1991 AND 2024 THEN t END) OVER (PARTITION BY series) AS base FROM ay)
+"""

@@ -119,7 +119,7 @@ checks AS (
 FLAG_OUTLIERS_SQL = "WITH " + FLAGS_CTE + "SELECT * FROM flagged"
 OUTLIER_SUMMARY_SQL = "WITH " + FLAGS_CTE + """
 SELECT series, count(*) AS n_rows, count(*) FILTER (WHERE flag_any_outlier) AS n_flagged,
-       round_even(count(*) FILTER (WHERE flag_any_outlier) / count(*), 4) AS pct_flagged,
+       CAST(round_even(CAST(count(*) FILTER (WHERE flag_any_outlier) / count(*) AS DECIMAL(38, 10)), 4) AS DOUBLE) AS pct_flagged,
        count(*) FILTER (WHERE flag_abs_range) AS n_abs_range, count(*) FILTER (WHERE flag_z_gt3) AS n_z_gt3,
        count(*) FILTER (WHERE flag_zrob_gt4) AS n_zrob_gt4, count(*) FILTER (WHERE flag_jump_gt15) AS n_jump_gt15
 FROM flagged GROUP BY series
