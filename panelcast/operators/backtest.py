@@ -171,32 +171,131 @@ def series_keys(anomalies_k: DataFrame) -> DataFrame:
     return anomalies_k.select("series").distinct()
 
 
+def cutoff_array(cutoffs: DataFrame) -> F.Column | None:
+    """The (cutoff_ym, cutoff_key) list as an array literal; ``None`` when there is no cutoff.
+
+    The list is configuration-sized (calendar span / step), so it is collected
+    and inlined into the plan instead of being joined.
+    """
+    rows = cutoffs.select("cutoff_ym", "cutoff_key").distinct().orderBy("cutoff_key").collect()
+    if not rows:
+        return None
+    return F.array(
+        *[F.struct(F.lit(r["cutoff_ym"]).alias("cutoff_ym"), F.lit(int(r["cutoff_key"])).alias("cutoff_key")) for r in rows]
+    )
+
+
+def series_profiles(anomalies_k: DataFrame, climatology: DataFrame | None = None) -> DataFrame:
+    """One row per series: its rows as a map from month key to (anomaly, normal, value).
+
+    With ``climatology``, also a map from calendar month to the series'
+    normal.  A series has at most one row per calendar month, so a profile is
+    bounded; building it is one aggregation by series.
+    """
+    obs = F.struct(F.col("anomaly_c").alias("anomaly_c"), F.col("clim_temp_c").alias("clim_temp_c"), F.col("temp_c").alias("temp_c"))
+    prof = anomalies_k.groupBy("series").agg(F.map_from_entries(F.collect_list(F.struct(F.col("k"), obs))).alias("_obs"))
+    if climatology is not None:
+        cm = climatology.groupBy("series").agg(
+            F.map_from_entries(F.collect_list(F.struct("month", "clim_temp_c"))).alias("_clim")
+        )
+        prof = prof.join(cm, "series", "left")
+    return prof
+
+
+def fill_span(values: F.Column) -> F.Column:
+    """Fill nulls forward, then leading nulls backward, inside one array."""
+    ff = F.aggregate(
+        values,
+        F.struct(F.array().cast("array<double>").alias("acc"), F.lit(None).cast("double").alias("last")),
+        lambda s, v: F.struct(
+            F.array_append(s["acc"], F.coalesce(v, s["last"])).alias("acc"), F.coalesce(v, s["last"]).alias("last")
+        ),
+    )["acc"]
+    first = F.try_element_at(F.filter(values, lambda x: x.isNotNull()), F.lit(1))
+    return F.transform(ff, lambda x: F.coalesce(x, first))
+
+
+def _targets(prof_obs: F.Column, prof_clim: F.Column | None, cut: F.Column, horizons: int) -> F.Column:
+    """Per horizon 1..H of one cutoff: (horizon, target key, normal, truth) by row presence."""
+
+    def one(h):
+        k = cut["cutoff_key"] + h
+        present = F.map_contains_key(prof_obs, k)
+        o = F.try_element_at(prof_obs, k)
+        fallback = F.try_element_at(prof_clim, key_month(k)) if prof_clim is not None else F.lit(None).cast("double")
+        return F.struct(
+            h.alias("horizon"),
+            k.alias("tk"),
+            F.when(present, o["clim_temp_c"]).otherwise(fallback).alias("clim_c"),
+            F.when(present, o["temp_c"]).alias("truth_c"),
+        )
+
+    return F.transform(F.sequence(F.lit(1), F.lit(horizons)), one)
+
+
+def history_arrays(
+    anomalies_k: DataFrame,
+    cutoffs: DataFrame,
+    length: int = 60,
+    climatology: DataFrame | None = None,
+    horizons: int = 0,
+) -> DataFrame:
+    """Per series and cutoff: the filled ``length`` months ending at the cutoff, as one array.
+
+    With ``horizons > 0``, also the normal and truth of each target month (see
+    :func:`forecast_targets`).  Everything is computed from the series
+    profile with map lookups, so the series x cutoff grid is produced where
+    the profile lives and is never shuffled.
+    """
+    cuts = cutoff_array(cutoffs)
+    spark = anomalies_k.sparkSession
+    schema = "series STRING, cutoff_ym STRING, cutoff_key INT, history ARRAY<DOUBLE>"
+    if horizons > 0:
+        schema += ", targets ARRAY<STRUCT<horizon: INT, tk: INT, clim_c: DOUBLE, truth_c: DOUBLE>>"
+    if cuts is None:
+        return spark.createDataFrame([], schema)
+    prof = series_profiles(anomalies_k, climatology if horizons > 0 else None)
+    obs = F.col("_obs")
+
+    def per_cut(c):
+        span = F.transform(F.sequence(c["cutoff_key"] - (length - 1), c["cutoff_key"]), lambda k: F.try_element_at(obs, k)["anomaly_c"])
+        fields = [c["cutoff_ym"].alias("cutoff_ym"), c["cutoff_key"].alias("cutoff_key"), fill_span(span).alias("history")]
+        if horizons > 0:
+            fields.append(_targets(obs, F.col("_clim"), c, horizons).alias("targets"))
+        return F.struct(*fields)
+
+    rows = prof.select("series", F.explode(F.transform(cuts, per_cut)).alias("h"))
+    return rows.select("series", "h.*")
+
+
 def forecast_targets(anomalies_k: DataFrame, climatology: DataFrame, cutoffs: DataFrame, horizons: int = 60) -> DataFrame:
     """Climatology and truth for every series, cutoff and horizon, including months past the data.
 
     Where the series has a row at the target month, its ``clim_temp_c`` and
     ``temp_c`` are used (either may be null).  Where it has none, the series'
     climatology for that calendar month is used and the truth is null.  The
-    choice depends on the row's presence, not on null values.
+    choice depends on the row's presence, not on null values.  Lookups run on
+    the series profile, so no series x cutoff x horizon grid is shuffled.
     """
-    grid = broadcast_if_small(horizon_grid(cutoffs, 1, horizons))
-    rows = series_keys(anomalies_k).crossJoin(grid).withColumns(
-        {"year": key_year("target_k"), "month": key_month("target_k")}
-    )
-    obs = anomalies_k.select(
-        "series", F.col("k").alias("target_k"), F.col("clim_temp_c").alias("_oc"), F.col("temp_c").alias("_ot"), F.lit(True).alias("_present")
+    cuts = cutoff_array(cutoffs)
+    if cuts is None:
+        return anomalies_k.sparkSession.createDataFrame(
+            [], "series STRING, cutoff_ym STRING, horizon INT, year INT, month INT, clim_c DOUBLE, truth_c DOUBLE"
+        )
+    prof = series_profiles(anomalies_k, climatology)
+    obs, clim = F.col("_obs"), F.col("_clim")
+    per_cut = F.transform(
+        cuts, lambda c: F.transform(_targets(obs, clim, c, horizons), lambda t: F.struct(c["cutoff_ym"].alias("cutoff_ym"), t.alias("t")))
     )
-    clim = climatology.select("series", "month", F.col("clim_temp_c").alias("_cc"))
-    out = rows.join(obs, ["series", "target_k"], "left").join(clim, ["series", "month"], "left")
-    present = F.coalesce(F.col("_present"), F.lit(False))
-    return out.select(
+    rows = prof.select("series", F.explode(F.flatten(per_cut)).alias("x"))
+    return rows.select(
         "series",
-        "cutoff_ym",
-        F.col("horizon").cast("int"),
-        F.col("year").cast("int"),
-        F.col("month").cast("int"),
-        F.when(present, F.col("_oc")).otherwise(F.col("_cc")).alias("clim_c"),
-        F.when(present, F.col("_ot")).alias("truth_c"),
+        F.col("x.cutoff_ym").alias("cutoff_ym"),
+        F.col("x.t.horizon").cast("int").alias("horizon"),
+        key_year(F.col("x.t.tk")).alias("year"),
+        key_month(F.col("x.t.tk")).alias("month"),
+        F.col("x.t.clim_c").alias("clim_c"),
+        F.col("x.t.truth_c").alias("truth_c"),
     )
 
 
@@ -207,14 +306,11 @@ def filled_history(anomalies_k: DataFrame, cutoffs: DataFrame, length: int = 60)
     take the first later one.  Values outside the span are never used, and a
     span with no value stays null.
     """
-    spans = broadcast_if_small(
-        cutoffs.select("cutoff_ym", "cutoff_key", F.explode(F.sequence(F.lit(length - 1), F.lit(0), F.lit(-1))).alias("back"))
-        .withColumn("k", (F.col("cutoff_key") - F.col("back")).cast("int"))
+    arrs = history_arrays(anomalies_k, cutoffs, length)
+    return arrs.select("series", "cutoff_ym", "cutoff_key", F.posexplode("history").alias("i", "anomaly_c")).select(
+        "series",
+        "cutoff_ym",
+        "cutoff_key",
+        (F.col("cutoff_key") - (length - 1) + F.col("i")).cast("int").alias("k"),
+        "anomaly_c",
     )
-    grid = series_keys(anomalies_k).crossJoin(spans)
-    vals = anomalies_k.select("series", "k", "anomaly_c")
-    w = Window.partitionBy("series", "cutoff_ym").orderBy("k")
-    joined = grid.join(vals, ["series", "k"], "left")
-    ffill = F.last("anomaly_c", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    bfill = F.first("anomaly_c", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
-    return joined.select("series", "cutoff_ym", "cutoff_key", F.col("k").cast("int"), F.coalesce(ffill, bfill).alias("anomaly_c"))

@@ -60,15 +60,65 @@ def _full_mean(col: str, n: int) -> F.Column:
     return F.when(F.count(col).over(w) == n, F.avg(col).over(w))
 
 
+def lag_features(df: DataFrame, value: str = "anomaly_c", lags: tuple[int, ...] = (1, 12, 24)) -> DataFrame:
+    """``anom_lag<n>``: the value ``n`` rows back in the series (rows, not calendar months)."""
+    return df.withColumns({f"anom_lag{n}": F.lag(value, n).over(series_order()) for n in lags})
+
+
+def rolling_features(df: DataFrame, value: str = "anomaly_c") -> DataFrame:
+    """Mean and population std of the previous 3 rows, mean of the previous 12.
+
+    Each is null unless every value of its frame is there; the current row is
+    not in the frame.
+    """
+    w3 = _frame(-3, -1)
+    return df.withColumns(
+        {
+            "roll_mean_3": _full_mean(value, 3),
+            "roll_std_3": F.when(F.count(value).over(w3) == 3, F.stddev_pop(value).over(w3)),
+            "roll_mean_12": _full_mean(value, 12),
+        }
+    )
+
+
+def recent_trend(df: DataFrame, value: str = "anomaly_c", span: int = 36, min_values: int = 12) -> DataFrame:
+    """Mean of the previous ``span`` rows minus the mean of the ``span`` before them.
+
+    Each mean needs at least ``min_values`` non-null values.
+    """
+    near, far = _frame(-span, -1), _frame(-2 * span, -span - 1)
+    trend = F.when(
+        (F.count(value).over(near) >= min_values) & (F.count(value).over(far) >= min_values),
+        F.avg(value).over(near) - F.avg(value).over(far),
+    )
+    return df.withColumn(f"recent_trend_{span}", trend)
+
+
+def centered_time_index(df: DataFrame, scale: float = 120.0) -> DataFrame:
+    """``trend_k_norm = (k - mean k) / scale`` with the mean over the whole input.
+
+    The mean is a one-row aggregate joined back by broadcast, not an
+    unpartitioned window, so the rows stay where they are.
+    """
+    k = month_key("year", "month")
+    mean_k = df.agg(F.avg(k.cast("double")).alias("_mean_k"))
+    return df.crossJoin(F.broadcast(mean_k)).withColumn("trend_k_norm", (k - F.col("_mean_k")) / scale).drop("_mean_k")
+
+
+def next_month_target(df: DataFrame, value: str = "anomaly_c") -> DataFrame:
+    """``target_anom_t_plus_1``: the next row's value in the series."""
+    return df.withColumn("target_anom_t_plus_1", F.lead(value, 1).over(series_order()))
+
+
 def feature_table(anomalies: DataFrame, mapping: Mapping[str, str] | None = None, drop_incomplete: bool = True) -> DataFrame:
     """Calendar terms, row lags, rolling statistics, trend terms and the next-month target.
 
-    All lags and frames count rows of a series in (year, month) order, not
-    calendar months.  ``trend_k_norm`` centres the month key on its mean over
-    the whole input; that mean is a one-row aggregate joined back by broadcast,
-    not an unpartitioned window.  Every other term is one window pass over a
-    single ``series`` partitioning (same partition and order keys, so Spark
-    plans one exchange and one sort).
+    Composes :func:`calendar_features`, :func:`lag_features`,
+    :func:`rolling_features`, :func:`centered_time_index`,
+    :func:`recent_trend` and :func:`next_month_target`.  All lags and frames
+    count rows of a series in (year, month) order, not calendar months.  Every
+    window has the same partition and order keys, so Spark plans one exchange
+    and one sort for all of them.
 
     With ``drop_incomplete``, rows lacking ``anom_lag1``, ``anom_lag12``,
     ``roll_mean_3``, ``roll_std_3`` or the target are dropped (warm-up rows and
@@ -76,33 +126,13 @@ def feature_table(anomalies: DataFrame, mapping: Mapping[str, str] | None = None
     """
     df = adapt_schema(anomalies, mapping or {})
     require_columns(df, ANOMALY_COLUMNS, "anomalies")
-    a = "anomaly_c"
-    k = month_key("year", "month")
-    mean_k = df.agg(F.avg(k.cast("double")).alias("_mean_k"))
-    w3 = _frame(-3, -1)
-    near, far = _frame(-36, -1), _frame(-72, -37)
-    trend = F.when(
-        (F.count(a).over(near) >= 12) & (F.count(a).over(far) >= 12),
-        F.avg(a).over(near) - F.avg(a).over(far),
-    )
-    out = (
-        df.repartition("series")
-        .crossJoin(F.broadcast(mean_k))
-        .select(
-            *ANOMALY_COLUMNS,
-            month_sin("month").alias("mon_sin"),
-            month_cos("month").alias("mon_cos"),
-            F.lag(a, 1).over(series_order()).alias("anom_lag1"),
-            F.lag(a, 12).over(series_order()).alias("anom_lag12"),
-            F.lag(a, 24).over(series_order()).alias("anom_lag24"),
-            _full_mean(a, 3).alias("roll_mean_3"),
-            F.when(F.count(a).over(w3) == 3, F.stddev_pop(a).over(w3)).alias("roll_std_3"),
-            _full_mean(a, 12).alias("roll_mean_12"),
-            ((k - F.col("_mean_k")) / 120.0).alias("trend_k_norm"),
-            trend.alias("recent_trend_36"),
-            F.lead(a, 1).over(series_order()).alias("target_anom_t_plus_1"),
-        )
-    )
+    out = centered_time_index(df.select(*ANOMALY_COLUMNS).repartition("series"))
+    out = next_month_target(recent_trend(rolling_features(lag_features(calendar_features(out)))))
     if drop_incomplete:
         out = out.dropna(subset=REQUIRED_FOR_MODEL)
     return out.select(*FEATURE_COLUMNS)
+
+
+def build_features(anomalies: DataFrame, mapping: Mapping[str, str] | None = None) -> DataFrame:
+    """The model feature table with warm-up rows dropped (see :func:`feature_table`)."""
+    return feature_table(anomalies, mapping, drop_incomplete=True)

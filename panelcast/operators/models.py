@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.months import key_month, key_year
 from panelcast.operators import ridge
 from panelcast.operators.backtest import broadcast_if_small
 from panelcast.operators.features import MODEL_FEATURES
@@ -32,7 +31,10 @@ MODEL_SCHEMA = (
     "means ARRAY<DOUBLE>, scales ARRAY<DOUBLE>, coef ARRAY<DOUBLE>, intercept DOUBLE, alpha DOUBLE, "
     "cv ARRAY<STRUCT<alpha: DOUBLE, cv_rmse: DOUBLE, chosen: BOOLEAN>>"
 )
-ROLL_SCHEMA = "series STRING, cutoff_ym STRING, cutoff_key INT, horizon INT, pred_anom DOUBLE"
+FORECAST_SCHEMA = (
+    "series STRING, year INT, month INT, cutoff_ym STRING, horizon INT, pred_anom DOUBLE, pred_c DOUBLE, "
+    "truth_c DOUBLE, model STRING"
+)
 DIRECT_SCHEMA = (
     "series STRING, year INT, month INT, cutoff_ym STRING, horizon INT, pred_anom DOUBLE, pred_c DOUBLE, "
     "truth_c DOUBLE, model STRING"
@@ -66,11 +68,12 @@ def training_sets(features: DataFrame, cutoffs: DataFrame, min_rows: int = 120,
     Rows are those with ``k <= cutoff_key`` (the row at the cutoff included);
     ``use_cols`` keeps the features with no null among them; groups under
     ``min_rows`` rows give nothing.  The cutoff table is small and broadcast
-    after a size check; the per-group counts are windows on (series, cutoff),
-    which a series partitioning already satisfies.
+    after a size check.  The feature rows are hash-partitioned by series
+    *before* they are multiplied by the cutoffs, so the per-(series, cutoff)
+    windows need no second shuffle of the expanded rows.
     """
     feats = _features_present(features, feature_list or MODEL_FEATURES)
-    f = with_key(features).filter(F.col(TARGET).isNotNull())
+    f = with_key(features).filter(F.col(TARGET).isNotNull()).repartition("series")
     c = broadcast_if_small(cutoffs.select("cutoff_ym", "cutoff_key"))
     j = f.join(c, f["k"] <= c["cutoff_key"])
     w = Window.partitionBy("series", "cutoff_ym")
@@ -155,7 +158,7 @@ def direct_training_sets(
     feats = _features_present(features, feature_list or MODEL_FEATURES)
     spark = features.sparkSession
     hs = spark.range(h_start, h_end + 1).select(F.col("id").cast("int").alias("horizon"))
-    f = with_key(features).select("series", "year", "month", "k", *feats)
+    f = with_key(features).select("series", "year", "month", "k", *feats).repartition("series")
     grid = broadcast_if_small(cutoffs.select("cutoff_ym", "cutoff_key").crossJoin(hs))
     j = f.join(grid, f["k"] <= grid["cutoff_key"] - grid["horizon"])
     w = Window.partitionBy("series", "cutoff_ym", "horizon")
@@ -266,16 +269,9 @@ def fit_ridge(models: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def history_arrays(filled: DataFrame) -> DataFrame:
-    """Filled history of each (series, cutoff) as one array in month-key order (a bounded group)."""
-    return filled.groupBy("series", "cutoff_ym").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("k", "anomaly_c"))), lambda s: s["anomaly_c"]).alias("history")
-    )
-
-
-def _roll_batch(pdf: pd.DataFrame, feats: list[str], horizons: int, clip_anom: float, damping: float) -> pd.DataFrame:
+def _roll_batch(pdf: pd.DataFrame, feats: list[str], horizons: int, clip_anom: float, damping: float, label: str) -> pd.DataFrame:
+    cols = ["series", "year", "month", "cutoff_ym", "horizon", "pred_anom", "pred_c", "truth_c", "model"]
     n = len(pdf)
-    cols = ["series", "cutoff_ym", "cutoff_key", "horizon", "pred_anom"]
     if n == 0:
         return _empty(cols)
     p = len(feats)
@@ -284,25 +280,26 @@ def _roll_batch(pdf: pd.DataFrame, feats: list[str], horizons: int, clip_anom: f
     mean = np.zeros((n, p))
     scale = np.ones((n, p))
     mask = np.zeros((n, p), dtype=bool)
-    hist_len = len(pdf["history"].iloc[0]) if n else 0
-    hist = np.full((n, hist_len + horizons), np.nan)
-    for r, (uc, mu, sd, cf, h) in enumerate(zip(pdf["use_cols"], pdf["means"], pdf["scales"], pdf["coef"], pdf["history"])):
+    for r, (uc, mu, sd, cf) in enumerate(zip(pdf["use_cols"], pdf["means"], pdf["scales"], pdf["coef"])):
         for name, a, b, c in zip(uc, mu, sd, cf):
             j = pos[name]
             mask[r, j] = True
             mean[r, j], scale[r, j], beta[r, j] = a, b, c
-        vals = np.array([np.nan if v is None else v for v in h], dtype=float)
-        hist[r, : len(vals)] = vals
+    hist0 = np.stack([np.asarray(h, dtype=float) for h in pdf["history"]])
+    hist_len = hist0.shape[1]
+    hist = np.full((n, hist_len + horizons), np.nan)
+    hist[:, :hist_len] = hist0
+    clim = np.stack([np.asarray(t, dtype=float) for t in pdf["target_clim"]])
+    truth = np.stack([np.asarray(t, dtype=float) for t in pdf["target_truth"]])
     intercept = pdf["intercept"].to_numpy(dtype=float)
     ck = pdf["cutoff_key"].to_numpy(dtype=np.int64)
     alive = np.ones(n, dtype=bool)
     damp = min(max(damping, 0.0), 1.0)
-    out_h, out_p, out_r = [], [], []
+    out_r, out_h, out_p = [], [], []
     length = hist_len
     with np.errstate(invalid="ignore", over="ignore"):
         for h in range(1, horizons + 1):
             month = (ck + h) % 12 + 1
-            x = np.empty((n, p))
             col = {
                 "mon_sin": np.sin(2 * np.pi * month / 12),
                 "mon_cos": np.cos(2 * np.pi * month / 12),
@@ -313,6 +310,7 @@ def _roll_batch(pdf: pd.DataFrame, feats: list[str], horizons: int, clip_anom: f
                 "roll_std_3": hist[:, length - 3 : length].std(axis=1),
                 "roll_mean_12": hist[:, length - 12 : length].mean(axis=1),
             }
+            x = np.empty((n, p))
             for f, j in pos.items():
                 x[:, j] = col[f]
             alive &= ~(np.isnan(x) & mask).any(axis=1)
@@ -329,14 +327,22 @@ def _roll_batch(pdf: pd.DataFrame, feats: list[str], horizons: int, clip_anom: f
             length += 1
             if not alive.any():
                 break
-    r = np.concatenate(out_r) if out_r else np.array([], dtype=int)
+    r = np.concatenate(out_r)
+    h = np.concatenate(out_h)
+    pa = np.concatenate(out_p)
+    tk = ck[r] + h
+    c = clim[r, h - 1]
     return pd.DataFrame(
         {
             "series": pdf["series"].to_numpy()[r],
+            "year": (tk // 12).astype(np.int32),
+            "month": (tk % 12 + 1).astype(np.int32),
             "cutoff_ym": pdf["cutoff_ym"].to_numpy()[r],
-            "cutoff_key": ck[r].astype(np.int32),
-            "horizon": (np.concatenate(out_h) if out_h else np.array([], dtype=int)).astype(np.int32),
-            "pred_anom": np.concatenate(out_p) if out_p else np.array([], dtype=float),
+            "horizon": h.astype(np.int32),
+            "pred_anom": pa,
+            "pred_c": c + pa,
+            "truth_c": truth[r, h - 1],
+            "model": label,
         }
     )
 
@@ -347,64 +353,39 @@ def roll_forward(
     horizons: int = 60,
     clip_anom: float = 0.0,
     damping: float = 1.0,
+    label: str = "ridge",
     feature_list: list[str] | None = None,
 ) -> DataFrame:
     """Predict horizons 1..``horizons`` for each model, feeding predictions back as history.
 
-    Features of each step come from the history: calendar terms of the target
-    month, lags 1, 12 and 24, mean and population std of the last 3 values and
-    mean of the last 12.  A model stops at the first step where a feature it
-    uses is null.  ``clip_anom > 0`` clips predictions (output and feedback);
-    ``damping`` scales only the value fed back.  The loop runs in the JVM-fed
-    Arrow batches of ``mapInPandas``, vectorised over the models in a batch.
+    ``histories`` comes from :func:`panelcast.operators.backtest.history_arrays`
+    with targets: the filled months ending at the cutoff and, per horizon, the
+    target's normal and truth.  Features of each step come from the history:
+    calendar terms of the target month, lags 1, 12 and 24, mean and population
+    std of the last 3 values and mean of the last 12.  A model stops at the
+    first step where a feature it uses is null.  ``clip_anom > 0`` clips
+    predictions (output and feedback); ``damping`` scales only the value fed
+    back.  ``pred_c = normal + pred_anom`` (null without a normal).  The loop
+    runs in ``mapInPandas``, vectorised over the models of each Arrow batch,
+    so no join to the targets is needed afterwards.
     """
     feats = list(feature_list or MODEL_FEATURES)
+    hist = histories.select(
+        "series",
+        "cutoff_ym",
+        "history",
+        F.transform("targets", lambda t: t["clim_c"]).alias("target_clim"),
+        F.transform("targets", lambda t: t["truth_c"]).alias("target_truth"),
+    )
     rows = models.select("series", "cutoff_ym", "cutoff_key", "use_cols", "means", "scales", "coef", "intercept").join(
-        histories, ["series", "cutoff_ym"]
+        hist, ["series", "cutoff_ym"]
     )
 
     def run(batches):
         for pdf in batches:
-            yield _roll_batch(pdf, feats, horizons, clip_anom, damping)
-
-    return rows.mapInPandas(run, ROLL_SCHEMA)
+            yield _roll_batch(pdf, feats, horizons, clip_anom, damping, label)
 
-
-def attach_targets(forecasts: DataFrame, anomalies_k: DataFrame, climatology: DataFrame) -> DataFrame:
-    """Target month, climatology and truth of each (series, cutoff, horizon) forecast.
-
-    With a row at the target month its ``clim_temp_c`` and ``temp_c`` are used;
-    without one, the series' climatology for that calendar month and a null
-    truth.
-    """
-    f = forecasts.withColumn("_tk", (F.col("cutoff_key") + F.col("horizon")).cast("int")).withColumns(
-        {"year": key_year("_tk"), "month": key_month("_tk")}
-    )
-    obs = anomalies_k.select(
-        "series", F.col("k").alias("_tk"), F.col("clim_temp_c").alias("_oc"), F.col("temp_c").alias("_ot"), F.lit(True).alias("_present")
-    )
-    clim = climatology.select("series", "month", F.col("clim_temp_c").alias("_cc"))
-    j = f.join(obs, ["series", "_tk"], "left").join(clim, ["series", "month"], "left")
-    present = F.coalesce(F.col("_present"), F.lit(False))
-    return j.withColumn("clim_c", F.when(present, F.col("_oc")).otherwise(F.col("_cc"))).withColumn(
-        "truth_c", F.when(present, F.col("_ot"))
-    ).drop("_oc", "_ot", "_cc", "_present", "_tk")
-
-
-def recursive_forecasts(rolled: DataFrame, anomalies_k: DataFrame, climatology: DataFrame, label: str = "ridge") -> DataFrame:
-    """Express rolled-out anomalies as temperatures: ``pred_c = clim_c + pred_anom``."""
-    t = attach_targets(rolled, anomalies_k, climatology)
-    return t.select(
-        "series",
-        F.col("year").cast("int"),
-        F.col("month").cast("int"),
-        "cutoff_ym",
-        F.col("horizon").cast("int"),
-        "pred_anom",
-        (F.col("clim_c") + F.col("pred_anom")).alias("pred_c"),
-        "truth_c",
-        F.lit(label).alias("model"),
-    )
+    return rows.mapInPandas(run, FORECAST_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -522,3 +503,27 @@ def forecast_direct(
         return _direct_series(f_pdf, a_pdf, feats, cut, h_start, h_end, al, min_rows, label)
 
     return f.groupBy("series").cogroup(a.groupBy("series")).applyInPandas(fit, DIRECT_SCHEMA)
+
+
+def forecast_recursive(
+    features: DataFrame,
+    anomalies_k: DataFrame,
+    climatology: DataFrame,
+    cutoffs: DataFrame,
+    horizons: int = 60,
+    alphas: tuple[float, ...] = RECURSIVE_ALPHAS,
+    min_rows: int = 120,
+    damping: float = 1.0,
+    clip_anom: float = 0.0,
+) -> DataFrame:
+    """Fit per (series, cutoff), then roll each model forward ``horizons`` months.
+
+    ``cutoffs`` is a small (cutoff_ym, cutoff_key) table; it is collected as
+    configuration.  Histories are the filled 60 months ending at each cutoff.
+    """
+    from panelcast.operators.backtest import history_arrays
+
+    cut = [(r["cutoff_ym"], int(r["cutoff_key"])) for r in cutoffs.orderBy("cutoff_key").collect()]
+    fitted = fit_models(features, cut, alphas, 1.0, min_rows)
+    hist = history_arrays(anomalies_k, cutoffs, 60, climatology, horizons)
+    return roll_forward(fitted, hist, horizons, clip_anom, damping)

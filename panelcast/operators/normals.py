@@ -210,3 +210,13 @@ def annual_anomalies(annual: DataFrame, base: tuple[int, int] = ANNUAL_BASE) ->
     return annual.withColumn("base", base_c).select(
         "series", "year", "temp_c", "base", (F.col("temp_c") - F.col("base")).alias("anom")
     )
+
+
+def attach_reference_window(panel: DataFrame, periods: DataFrame | None = None, default: tuple[int, int] = DEFAULT_WINDOW) -> DataFrame:
+    """Each row's reference window: the series' chosen window, else its row's default, else ``default``."""
+    return reference_windows(panel, periods, default)
+
+
+def anomalies(windowed: DataFrame) -> DataFrame:
+    """``temp_c - clim_temp_c`` per row, keeping rows without a normal (see :func:`monthly_anomalies`)."""
+    return monthly_anomalies(windowed)

@@ -25,6 +25,51 @@ def series_month() -> Window:
     return Window.partitionBy("series", "month")
 
 
+def range_flags(panel: DataFrame, limit: float = 60.0) -> DataFrame:
+    """``flag_abs_range``: ``|temp_c| > limit``; a null value gives false."""
+    return panel.withColumn("flag_abs_range", F.coalesce(F.abs(F.col("temp_c")) > limit, F.lit(False)))
+
+
+def seasonal_zscore(panel: DataFrame, z_limit: float = 3.0) -> DataFrame:
+    """``z = (x - mean) / sample std`` within (series, calendar month), and ``flag_z_gt3``.
+
+    ``z`` is null for a null value, a group with fewer than 2 values, or a zero
+    std.  The window partitions by (series, month), which a ``series``
+    partitioning already satisfies.
+    """
+    x = F.col("temp_c")
+    w = series_month()
+    ok = x.isNotNull() & (F.count(x).over(w) >= 2) & (F.stddev_samp(x).over(w) > 0)
+    z = F.when(ok, (x - F.avg(x).over(w)) / F.stddev_samp(x).over(w))
+    return panel.withColumn("z", z).withColumn("flag_z_gt3", F.coalesce(F.abs(F.col("z")) > z_limit, F.lit(False)))
+
+
+def seasonal_robust_zscore(panel: DataFrame, zrob_limit: float = 4.0) -> DataFrame:
+    """``z_robust = (x - median) / (1.4826 * MAD)`` within (series, calendar month), and ``flag_zrob_gt4``.
+
+    MAD is the median absolute deviation from the median; ``z_robust`` is null
+    when MAD is 0.  A group is one series' values of one calendar month (at
+    most one per year), so the exact medians are bounded work.
+    """
+    x = F.col("temp_c")
+    w = series_month()
+    df = panel.withColumn("_med", F.median(x).over(w))
+    df = df.withColumn("_mad", F.median(F.abs(x - F.col("_med"))).over(w))
+    zr = F.when(x.isNotNull() & (F.col("_mad") > 0), (x - F.col("_med")) / (F.lit(MAD_SCALE) * F.col("_mad")))
+    return (
+        df.withColumn("z_robust", zr)
+        .withColumn("flag_zrob_gt4", F.coalesce(F.abs(F.col("z_robust")) > zrob_limit, F.lit(False)))
+        .drop("_med", "_mad")
+    )
+
+
+def jump_flags(panel: DataFrame, threshold: float = 15.0) -> DataFrame:
+    """``temp_prev`` (previous row of the series, whatever the gap) and ``flag_jump_gt15``."""
+    x = F.col("temp_c")
+    df = panel.withColumn("temp_prev", F.lag(x).over(series_order()))
+    return df.withColumn("flag_jump_gt15", F.coalesce(F.abs(x - F.col("temp_prev")) > threshold, F.lit(False)))
+
+
 def flag_outliers(
     panel: DataFrame,
     abs_limit: float = 60.0,
@@ -34,36 +79,14 @@ def flag_outliers(
 ) -> DataFrame:
     """Flag suspicious values; no row is removed and no flag is null.
 
-    * ``z``: (x - mean) / sample std within (series, calendar month); null with
-      fewer than 2 values or a zero std.
-    * ``z_robust``: (x - median) / (1.4826 * MAD) in the same groups; null when
-      MAD is 0.
-    * ``temp_prev``: the previous row's value in (year, month) order, whatever
-      the calendar gap.
-
-    Tests are strict inequalities on absolute values.  All windows partition by
-    series (or by series and month), so the panel is shuffled once; a group is
-    one series' values for one calendar month, at most one per year.
+    Composes :func:`range_flags`, :func:`seasonal_zscore`,
+    :func:`seasonal_robust_zscore` and :func:`jump_flags` and adds their OR.
+    Tests are strict inequalities on absolute values.  The panel is shuffled
+    once, by series; every window reuses that partitioning.
     """
-    x = F.col("temp_c")
-    sd = F.stddev_samp(x).over(series_month())
-    cnt = F.count(x).over(series_month())
-    mean = F.avg(x).over(series_month())
-    df = (
-        panel.repartition("series")
-        .withColumn("_sd", sd)
-        .withColumn("_cnt", cnt)
-        .withColumn("_mean", mean)
-        .withColumn("_med", F.median(x).over(series_month()))
-    )
-    df = df.withColumn("_mad", F.median(F.abs(x - F.col("_med"))).over(series_month()))
-    z = F.when(x.isNotNull() & (F.col("_cnt") >= 2) & (F.col("_sd") > 0), (x - F.col("_mean")) / F.col("_sd"))
-    zr = F.when(x.isNotNull() & (F.col("_mad") > 0), (x - F.col("_med")) / (F.lit(MAD_SCALE) * F.col("_mad")))
-    df = df.withColumn("z", z).withColumn("z_robust", zr).withColumn("temp_prev", F.lag(x).over(series_order()))
-    fa = F.coalesce(F.abs(x) > abs_limit, F.lit(False))
-    fz = F.coalesce(F.abs(F.col("z")) > z_limit, F.lit(False))
-    fr = F.coalesce(F.abs(F.col("z_robust")) > zrob_limit, F.lit(False))
-    fj = F.coalesce(F.abs(x - F.col("temp_prev")) > jump_limit, F.lit(False))
+    df = panel.repartition("series").select("series", "year", "month", "temp_c")
+    df = jump_flags(seasonal_robust_zscore(seasonal_zscore(range_flags(df, abs_limit), z_limit), zrob_limit), jump_limit)
+    anyf = F.col("flag_abs_range") | F.col("flag_z_gt3") | F.col("flag_zrob_gt4") | F.col("flag_jump_gt15")
     return df.select(
         "series",
         "year",
@@ -72,11 +95,11 @@ def flag_outliers(
         "z",
         "z_robust",
         "temp_prev",
-        fa.alias("flag_abs_range"),
-        fz.alias("flag_z_gt3"),
-        fr.alias("flag_zrob_gt4"),
-        fj.alias("flag_jump_gt15"),
-        (fa | fz | fr | fj).alias("flag_any_outlier"),
+        "flag_abs_range",
+        "flag_z_gt3",
+        "flag_zrob_gt4",
+        "flag_jump_gt15",
+        anyf.alias("flag_any_outlier"),
     )
 
 
@@ -93,6 +116,24 @@ def outlier_summary(flags: DataFrame) -> DataFrame:
     )
 
 
+def lag_autocorrelation(a: str = "anomaly_c", lagged: str = "_lag", n_rows: F.Column | None = None, lag: int = 12) -> F.Column:
+    """Per-series aggregate: Pearson correlation of a value with its value ``lag`` rows earlier.
+
+    Over complete pairs; null under ``lag + 1`` rows, under 2 pairs or with zero
+    variance.  ``lagged`` is the column holding the lagged value.
+    """
+    n = n_rows if n_rows is not None else F.count("*")
+    return F.when(n >= lag + 1, safe_corr(a, lagged))
+
+
+def monthly_trend(a: str = "anomaly_c", position: str = "_pos", per: float = 120.0) -> F.Column:
+    """Per-series aggregate: least-squares slope of a value on row position, times ``per``.
+
+    Nulls keep their position; needs 12 rows and 3 values.
+    """
+    return F.when((F.count("*") >= 12) & (F.count(a) >= 3), F.regr_slope(a, position) * per)
+
+
 def series_diagnostics(anomalies: DataFrame, lag: int = 12) -> DataFrame:
     """Per series: lag-12 autocorrelation, decadal trend, mean and sample std of anomalies.
 
@@ -104,12 +145,11 @@ def series_diagnostics(anomalies: DataFrame, lag: int = 12) -> DataFrame:
         .withColumn("_pos", (F.row_number().over(series_order()) - 1).cast("double"))
         .withColumn("_lag", F.lag(a, lag).over(series_order()))
     )
-    n = F.count("*")
     return df.groupBy("series").agg(
-        n.alias("n_rows"),
+        F.count("*").alias("n_rows"),
         F.count(a).alias("n_valid_anomaly"),
-        F.when(n >= lag + 1, safe_corr(a, "_lag")).alias("autocorr_lag12"),
-        F.when((n >= 12) & (F.count(a) >= 3), F.regr_slope(a, "_pos") * 120.0).alias("trend_decade_c"),
+        lag_autocorrelation("anomaly_c", "_lag", lag=lag).alias("autocorr_lag12"),
+        monthly_trend("anomaly_c", "_pos").alias("trend_decade_c"),
         F.avg(a).alias("mean_anomaly_c"),
         F.stddev_samp(a).alias("std_anomaly_c"),
     )

@@ -94,3 +94,27 @@ def conform_monthly(raw: DataFrame, sentinel: float = -999.0) -> DataFrame:
             F.col("w.temp_c").alias("temp_c"),
         )
     )
+
+
+def clean_monthly(df: DataFrame, key: str = "series") -> DataFrame:
+    """Lenient loader form: a ``date`` column, when present, overrides year and month.
+
+    A date that does not parse drops the row, as does a missing year, month or
+    value.  Without ``date``, ``year`` and ``month`` are required and cast.
+    Returns ``key, year, month, temp_c``.
+    """
+    if "date" in df.columns:
+        d = F.coalesce(F.col("date").cast("string"), F.lit(""))
+        parsed = F.coalesce(F.try_to_date(d, "yyyy-MM-dd"), F.try_to_date(d, "yyyy-MM-dd HH:mm:ss"))
+        year, month = F.year(parsed), F.month(parsed)
+    else:
+        require_columns(df, ["year", "month"], "monthly table")
+        year, month = F.col("year").try_cast("int"), F.col("month").try_cast("int")
+    require_columns(df, [key, "temp_c"], "monthly table")
+    out = df.select(
+        F.col(key).alias(key),
+        year.cast("int").alias("year"),
+        month.cast("int").alias("month"),
+        clean_value(F.col("temp_c").try_cast("double"), None).alias("temp_c"),
+    )
+    return out.dropna(subset=["year", "month", "temp_c"])

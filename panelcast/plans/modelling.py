@@ -33,9 +33,8 @@ def _models(run: PanelRun) -> DataFrame:
 
 def _recursive(run: PanelRun) -> DataFrame:
     def build():
-        hist = models.history_arrays(bt.filled_history(stages.anomaly_rows(run), stages.plan_cutoffs(run)))
-        rolled = models.roll_forward(_models(run), hist, HORIZONS)
-        return models.recursive_forecasts(rolled, stages.anomaly_rows(run), stages.climatology(run))
+        hist = bt.history_arrays(stages.anomaly_rows(run), stages.plan_cutoffs(run), 60, stages.climatology(run), HORIZONS)
+        return models.roll_forward(_models(run), hist, HORIZONS)
 
     return run.stage("ridge_forecasts", build)
 
@@ -103,9 +102,8 @@ def forecast_latest(spark: SparkSession, base_dir: str) -> DataFrame:
         last = a.agg(F.max("k").alias("cutoff_key")).select(key_to_ym("cutoff_key").alias("cutoff_ym"), "cutoff_key")
         cuts = _cutoff_list(last)
         fitted = models.fit_models(stages.features(run), cuts)
-        hist = models.history_arrays(bt.filled_history(a, last))
-        rolled = models.roll_forward(fitted, hist, HORIZONS)
-        return models.recursive_forecasts(rolled, a, stages.climatology(run))
+        hist = bt.history_arrays(a, last, 60, stages.climatology(run), HORIZONS)
+        return models.roll_forward(fitted, hist, HORIZONS)
 
     return run.stage("production_forecasts", build)
 
@@ -161,3 +159,43 @@ splits AS (
 
 TRAINING_SETS_SQL = "WITH " + MODEL_CTE + "SELECT * FROM training"
 TIME_SERIES_SPLITS_SQL = "WITH " + MODEL_CTE + "SELECT * FROM splits WHERE role IS NOT NULL"
+
+
+def _ridge_by_series(run: PanelRun) -> DataFrame:
+    def build():
+        errs = evaluate.forecast_errors(_recursive(run), stages.plan_bucket_map(run))
+        m = evaluate.metrics_by_series(errs, ["series", "bucket"])
+        return m.select(F.lit(evaluate.MODEL_LABEL).alias("who"), "series", "bucket", "n", "MAE", "RMSE")
+
+    return run.stage("ridge_metrics_by_series", build)
+
+
+def ridge_model_improvement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Relative RMSE gain of the recursive ridge backtest over each series' best baseline, per bucket."""
+    run = run_of(spark, base_dir)
+    return evaluate.model_improvement(_ridge_by_series(run), stages.best_by_series(run))
+
+
+def ridge_acceptance_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Go / no-go per bucket for the recursive ridge backtest against both baselines."""
+    run = run_of(spark, base_dir)
+    by_series = _ridge_by_series(run)
+    return evaluate.acceptance_gate(
+        evaluate.model_improvement(by_series, stages.best_by_series(run)),
+        stages.baseline_by_series(run),
+        evaluate.metrics_global(by_series, "who"),
+        stages.baseline_global(run),
+        stages.plan_bucket_starts(run).select("bucket", "h_start"),
+    )
+
+
+def direct_backtest_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Direct models scored per bucket next to the recursive model and both baselines."""
+    run = run_of(spark, base_dir)
+    direct = forecast_direct(spark, base_dir)
+    errs = evaluate.forecast_errors(direct, stages.plan_bucket_map(run))
+    d_series = evaluate.metrics_by_series(errs, ["series", "bucket"]).withColumn("who", F.lit("model_ridge_direct"))
+    d_global = evaluate.metrics_global(d_series, "who")
+    r_global = evaluate.metrics_global(_ridge_by_series(run), "who")
+    board = evaluate.leaderboard(d_global.unionByName(r_global), stages.baseline_global(run))
+    return board

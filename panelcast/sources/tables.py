@@ -49,3 +49,19 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def read_input(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
+def write_per_series(df: DataFrame, path: str, key: str = "series", order: tuple[str, ...] = ("year", "month")) -> None:
+    """Write one folder per series (``<key>=<value>``), rows sorted in time order within each.
+
+    The rows are shuffled by the key first, so each series is written by one
+    task as one file.  With very many series prefer :func:`write_table`: a
+    folder per key means as many small files.
+    """
+    (
+        df.repartition(key)
+        .sortWithinPartitions(key, *[c for c in order if c in df.columns])
+        .write.mode("overwrite")
+        .partitionBy(key)
+        .parquet(path)
+    )

@@ -188,3 +188,13 @@ def test_exact_quantiles_match_numpy(spark, probs):
     got = exact_quantiles(df, "v", probs, max_local=300)
     want = np.quantile(np.array([v for v in vals if v is not None]), probs)
     assert np.allclose(got, want, rtol=0, atol=1e-12)
+
+
+def test_lenient_loader_drops_bad_dates_and_missing_values(spark):
+    from panelcast.operators.schema import clean_monthly
+
+    df = spark.createDataFrame(
+        [("s", "2000-01-15", 1999, 7, 1.0), ("s", "bad", 2000, 2, 2.0), ("s", "2000-03-15", None, None, None)],
+        "series STRING, date STRING, year INT, month INT, temp_c DOUBLE",
+    )
+    assert [(r["year"], r["month"], r["temp_c"]) for r in clean_monthly(df).collect()] == [(2000, 1, 1.0)]
