@@ -178,7 +178,8 @@ def direct_training_sets(
 
 
 def _empty(schema_cols: list[str]) -> pd.DataFrame:
-    return pd.DataFrame({c: [] for c in schema_cols})
+    """An empty result; object columns convert to any Arrow type, including lists."""
+    return pd.DataFrame({c: pd.Series([], dtype=object) for c in schema_cols})
 
 
 def _fit_series(

@@ -198,3 +198,11 @@ def test_lenient_loader_drops_bad_dates_and_missing_values(spark):
         "series STRING, date STRING, year INT, month INT, temp_c DOUBLE",
     )
     assert [(r["year"], r["month"], r["temp_c"]) for r in clean_monthly(df).collect()] == [(2000, 1, 1.0)]
+
+
+def test_fit_skips_series_too_short_for_any_cutoff(spark):
+    long_rows = [("long", 1950 + i // 12, i % 12 + 1, 0.0, 0.0, float(i % 5)) for i in range(200)]
+    short_rows = [("short", 1960 + i // 12, i % 12 + 1, 0.0, 0.0, float(i % 3)) for i in range(40)]
+    feats = features.feature_table(spark.createDataFrame(long_rows + short_rows, ANOM))
+    fitted = models.fit_models(feats, [("1966-08", 1966 * 12 + 7)], min_rows=120).collect()
+    assert [r["series"] for r in fitted] == ["long"]
