@@ -52,3 +52,4 @@ def midmonth_date(year: str | Column = "year", month: str | Column = "month") ->
 def next_ym(ym: str | Column) -> Column:
     """The month after a ``YYYY-MM`` text, as ``YYYY-MM``."""
     return key_to_ym(ym_to_key(ym) + 1)
+

@@ -41,6 +41,28 @@ def adapt_schema(df: DataFrame, mapping: Mapping[str, str], required: list[str]
     return out.select(*required, *rest)
 
 
+def date_fields(raw: DataFrame) -> DataFrame:
+    """Resolve ``year`` and ``month`` from ``date`` and add ``_ok`` (the row is usable).
+
+    ``year``/``month`` come from ``date`` when it is a valid ISO ``yyyy-MM-dd``
+    date and from the ``year``/``month`` columns when ``date`` is null; a
+    present but invalid date, a null year or a month outside 1..12 makes the
+    row unusable.  All three are computed in one projection, where generated
+    code evaluates the date parse once.
+    """
+    d = F.col("date")
+    parsed = F.when(d.rlike(ISO_DATE), F.try_to_date(d, "yyyy-MM-dd"))
+    year = F.when(d.isNull(), F.col("year")).otherwise(F.year(parsed)).cast("int")
+    month = F.when(d.isNull(), F.col("month")).otherwise(F.month(parsed)).cast("int")
+    ok = (d.isNull() | parsed.isNotNull()) & year.isNotNull() & month.between(1, 12)
+    return raw.withColumns({"year": year, "month": month, "_ok": F.coalesce(ok, F.lit(False))})
+
+
+def clean_dates(raw: DataFrame) -> DataFrame:
+    """The usable rows of :func:`date_fields`."""
+    return date_fields(raw).filter(F.col("_ok")).drop("_ok")
+
+
 def conform_monthly(raw: DataFrame, sentinel: float = -999.0) -> DataFrame:
     """One clean row per series and calendar month from loaded readings.
 
@@ -54,24 +76,20 @@ def conform_monthly(raw: DataFrame, sentinel: float = -999.0) -> DataFrame:
 
     The rows are shuffled once by ``series``: the dedupe aggregate and every
     later per-series window can reuse that partitioning.  A series holds at most
-    one row per calendar month, so no partition key is ever hot.
+    one row per calendar month, so no partition key is ever hot.  Unusable
+    rows are dropped after the aggregate, on an aggregate output, so the date
+    parse is not copied into a pushed-down filter.  (A group never mixes usable
+    and unusable rows: those have a null year or a month outside 1..12.)
     """
     require_columns(raw, ["series", "country", "date", "year", "month", "temp_c", "loaded_at"], "monthly readings")
-    d = F.col("date")
-    parsed = F.when(d.rlike(ISO_DATE), F.try_to_date(d, "yyyy-MM-dd"))
-    year = F.when(d.isNull(), F.col("year")).otherwise(F.year(parsed))
-    month = F.when(d.isNull(), F.col("month")).otherwise(F.month(parsed))
-    rows = (
-        raw.select(
-            "series",
-            "country",
-            "loaded_at",
-            year.cast("int").alias("year"),
-            month.cast("int").alias("month"),
-            clean_value("temp_c", sentinel).alias("temp_c"),
-            (d.isNull() | parsed.isNotNull()).alias("_date_ok"),
-        )
-        .filter(F.col("_date_ok") & F.col("year").isNotNull() & F.col("month").between(1, 12))
+    rows = date_fields(raw).select(
+        "series",
+        "country",
+        "loaded_at",
+        "year",
+        "month",
+        "_ok",
+        clean_value("temp_c", sentinel).alias("temp_c"),
     )
     best = F.max(
         F.struct(
@@ -84,7 +102,8 @@ def conform_monthly(raw: DataFrame, sentinel: float = -999.0) -> DataFrame:
     return (
         rows.repartition("series")
         .groupBy("series", "year", "month")
-        .agg(best.alias("w"))
+        .agg(best.alias("w"), F.max("_ok").alias("_ok"))
+        .filter(F.col("_ok"))
         .select(
             "series",
             F.col("w.country").alias("country"),
