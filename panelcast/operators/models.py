@@ -270,30 +270,51 @@ def fit_ridge(models: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _roll_batch(pdf: pd.DataFrame, feats: list[str], horizons: int, clip_anom: float, damping: float, label: str) -> pd.DataFrame:
-    cols = ["series", "year", "month", "cutoff_ym", "horizon", "pred_anom", "pred_c", "truth_c", "model"]
-    n = len(pdf)
-    if n == 0:
-        return _empty(cols)
-    p = len(feats)
+def _dense_series(a_pdf: pd.DataFrame):
+    """Dense per-month arrays of one series (anomaly, normal, value, row present) and normals by month."""
+    obs = a_pdf[a_pdf["_kind"] == "obs"]
+    clim_by_month = np.full(13, np.nan)
+    cl = a_pdf[a_pdf["_kind"] == "clim"]
+    if not cl.empty:
+        clim_by_month[cl["month"].to_numpy(dtype=np.int64)] = cl["clim_temp_c"].to_numpy(dtype=float, na_value=np.nan)
+    if obs.empty:
+        return 0, np.zeros(0), np.zeros(0), np.zeros(0), np.zeros(0, dtype=bool), clim_by_month
+    k = obs["k"].to_numpy(dtype=np.int64)
+    kmin = int(k.min())
+    span = int(k.max()) - kmin + 1
+    anom = np.full(span, np.nan)
+    norm = np.full(span, np.nan)
+    temp = np.full(span, np.nan)
+    present = np.zeros(span, dtype=bool)
+    i = k - kmin
+    anom[i] = obs["anomaly_c"].to_numpy(dtype=float, na_value=np.nan)
+    norm[i] = obs["clim_temp_c"].to_numpy(dtype=float, na_value=np.nan)
+    temp[i] = obs["temp_c"].to_numpy(dtype=float, na_value=np.nan)
+    present[i] = True
+    return kmin, anom, norm, temp, present, clim_by_month
+
+
+def _take(arr: np.ndarray, idx: np.ndarray, fill) -> np.ndarray:
+    ok = (idx >= 0) & (idx < arr.size)
+    out = np.full(idx.shape, fill, dtype=arr.dtype if arr.size else type(fill))
+    out[ok] = arr[idx[ok]]
+    return out
+
+
+def filled_spans(anom: np.ndarray, kmin: int, cutoff_keys: np.ndarray, length: int) -> np.ndarray:
+    """The ``length`` months ending at each cutoff, filled forward then backward inside each span."""
+    ks = cutoff_keys[:, None] - np.arange(length - 1, -1, -1)[None, :]
+    vals = _take(anom, ks - kmin, np.nan).astype(float)
+    return pd.DataFrame(vals).ffill(axis=1).bfill(axis=1).to_numpy(dtype=float)
+
+
+def _roll_arrays(beta, mean, scale, mask, intercept, ck, hist0, feats, horizons, clip_anom, damping):
+    """Vectorised recursion over models; returns (row, horizon, pred_anom) of the steps that ran."""
+    n, p = beta.shape
     pos = {f: i for i, f in enumerate(feats)}
-    beta = np.zeros((n, p))
-    mean = np.zeros((n, p))
-    scale = np.ones((n, p))
-    mask = np.zeros((n, p), dtype=bool)
-    for r, (uc, mu, sd, cf) in enumerate(zip(pdf["use_cols"], pdf["means"], pdf["scales"], pdf["coef"])):
-        for name, a, b, c in zip(uc, mu, sd, cf):
-            j = pos[name]
-            mask[r, j] = True
-            mean[r, j], scale[r, j], beta[r, j] = a, b, c
-    hist0 = np.stack([np.asarray(h, dtype=float) for h in pdf["history"]])
     hist_len = hist0.shape[1]
     hist = np.full((n, hist_len + horizons), np.nan)
     hist[:, :hist_len] = hist0
-    clim = np.stack([np.asarray(t, dtype=float) for t in pdf["target_clim"]])
-    truth = np.stack([np.asarray(t, dtype=float) for t in pdf["target_truth"]])
-    intercept = pdf["intercept"].to_numpy(dtype=float)
-    ck = pdf["cutoff_key"].to_numpy(dtype=np.int64)
     alive = np.ones(n, dtype=bool)
     damp = min(max(damping, 0.0), 1.0)
     out_r, out_h, out_p = [], [], []
@@ -328,21 +349,42 @@ def _roll_batch(pdf: pd.DataFrame, feats: list[str], horizons: int, clip_anom: f
             length += 1
             if not alive.any():
                 break
-    r = np.concatenate(out_r)
-    h = np.concatenate(out_h)
-    pa = np.concatenate(out_p)
+    return np.concatenate(out_r), np.concatenate(out_h), np.concatenate(out_p)
+
+
+def _roll_series(
+    m_pdf: pd.DataFrame, a_pdf: pd.DataFrame, feats: list[str], horizons: int, length: int, clip_anom: float, damping: float, label: str
+) -> pd.DataFrame:
+    cols = ["series", "year", "month", "cutoff_ym", "horizon", "pred_anom", "pred_c", "truth_c", "model"]
+    if m_pdf.empty:
+        return _empty(cols)
+    n, p = len(m_pdf), len(feats)
+    pos = {f: i for i, f in enumerate(feats)}
+    beta, mean, scale = np.zeros((n, p)), np.zeros((n, p)), np.ones((n, p))
+    mask = np.zeros((n, p), dtype=bool)
+    for r, (uc, mu, sd, cf) in enumerate(zip(m_pdf["use_cols"], m_pdf["means"], m_pdf["scales"], m_pdf["coef"])):
+        for name, a, b, c in zip(uc, mu, sd, cf):
+            j = pos[name]
+            mask[r, j] = True
+            mean[r, j], scale[r, j], beta[r, j] = a, b, c
+    ck = m_pdf["cutoff_key"].to_numpy(dtype=np.int64)
+    kmin, anom, norm, temp, present, clim_by_month = _dense_series(a_pdf)
+    hist0 = filled_spans(anom, kmin, ck, length)
+    r, h, pa = _roll_arrays(beta, mean, scale, mask, m_pdf["intercept"].to_numpy(dtype=float), ck, hist0, feats, horizons, clip_anom, damping)
     tk = ck[r] + h
-    c = clim[r, h - 1]
+    there = _take(present, tk - kmin, False).astype(bool)
+    norm_t = np.where(there, _take(norm, tk - kmin, np.nan), clim_by_month[tk % 12 + 1])
+    truth = np.where(there, _take(temp, tk - kmin, np.nan), np.nan)
     return pd.DataFrame(
         {
-            "series": pdf["series"].to_numpy()[r],
+            "series": m_pdf["series"].to_numpy()[r],
             "year": (tk // 12).astype(np.int32),
             "month": (tk % 12 + 1).astype(np.int32),
-            "cutoff_ym": pdf["cutoff_ym"].to_numpy()[r],
+            "cutoff_ym": m_pdf["cutoff_ym"].to_numpy()[r],
             "horizon": h.astype(np.int32),
             "pred_anom": pa,
-            "pred_c": c + pa,
-            "truth_c": truth[r, h - 1],
+            "pred_c": norm_t + pa,
+            "truth_c": truth,
             "model": label,
         }
     )
@@ -350,43 +392,44 @@ def _roll_batch(pdf: pd.DataFrame, feats: list[str], horizons: int, clip_anom: f
 
 def roll_forward(
     models: DataFrame,
-    histories: DataFrame,
+    anomalies_k: DataFrame,
+    climatology: DataFrame,
     horizons: int = 60,
     clip_anom: float = 0.0,
     damping: float = 1.0,
     label: str = "ridge",
+    length: int = 60,
     feature_list: list[str] | None = None,
 ) -> DataFrame:
     """Predict horizons 1..``horizons`` for each model, feeding predictions back as history.
 
-    ``histories`` comes from :func:`panelcast.operators.backtest.history_arrays`
-    with targets: the filled months ending at the cutoff and, per horizon, the
-    target's normal and truth.  Features of each step come from the history:
-    calendar terms of the target month, lags 1, 12 and 24, mean and population
-    std of the last 3 values and mean of the last 12.  A model stops at the
-    first step where a feature it uses is null.  ``clip_anom > 0`` clips
-    predictions (output and feedback); ``damping`` scales only the value fed
-    back.  ``pred_c = normal + pred_anom`` (null without a normal).  The loop
-    runs in ``mapInPandas``, vectorised over the models of each Arrow batch,
-    so no join to the targets is needed afterwards.
+    The history of a model is the ``length`` calendar months ending at its
+    cutoff, filled forward then backward inside that span.  Features of each
+    step come from the history: calendar terms of the target month, lags 1, 12
+    and 24, mean and population std of the last 3 values and mean of the last
+    12.  A model stops at the first step where a feature it uses is null.
+    ``clip_anom > 0`` clips predictions (output and feedback); ``damping``
+    scales only the value fed back.  ``pred_c`` adds the target month's normal:
+    the target row's when the series has that row, else the series' normal for
+    that calendar month; ``truth_c`` is the target row's value.
+
+    Models, anomaly rows and normals are co-grouped by series, so each task
+    holds one series (its models and at most one row per month); spans and
+    targets are array lookups and the recursion is vectorised over the
+    series' cutoffs.
     """
     feats = list(feature_list or MODEL_FEATURES)
-    hist = histories.select(
-        "series",
-        "cutoff_ym",
-        "history",
-        F.transform("targets", lambda t: t["clim_c"]).alias("target_clim"),
-        F.transform("targets", lambda t: t["truth_c"]).alias("target_truth"),
-    )
-    rows = models.select("series", "cutoff_ym", "cutoff_key", "use_cols", "means", "scales", "coef", "intercept").join(
-        hist, ["series", "cutoff_ym"]
+    m = models.select("series", "cutoff_ym", "cutoff_key", "use_cols", "means", "scales", "coef", "intercept")
+    obs = anomalies_k.select(
+        "series", "k", "month", "anomaly_c", "clim_temp_c", "temp_c", F.lit("obs").alias("_kind")
     )
+    clim = climatology.select("series", "month", "clim_temp_c", F.lit("clim").alias("_kind"))
+    a = obs.unionByName(clim, allowMissingColumns=True)
 
-    def run(batches):
-        for pdf in batches:
-            yield _roll_batch(pdf, feats, horizons, clip_anom, damping, label)
+    def run(m_pdf: pd.DataFrame, a_pdf: pd.DataFrame) -> pd.DataFrame:
+        return _roll_series(m_pdf, a_pdf, feats, horizons, length, clip_anom, damping, label)
 
-    return rows.mapInPandas(run, FORECAST_SCHEMA)
+    return m.groupBy("series").cogroup(a.groupBy("series")).applyInPandas(run, FORECAST_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -522,9 +565,6 @@ def forecast_recursive(
     ``cutoffs`` is a small (cutoff_ym, cutoff_key) table; it is collected as
     configuration.  Histories are the filled 60 months ending at each cutoff.
     """
-    from panelcast.operators.backtest import history_arrays
-
     cut = [(r["cutoff_ym"], int(r["cutoff_key"])) for r in cutoffs.orderBy("cutoff_key").collect()]
     fitted = fit_models(features, cut, alphas, 1.0, min_rows)
-    hist = history_arrays(anomalies_k, cutoffs, 60, climatology, horizons)
-    return roll_forward(fitted, hist, horizons, clip_anom, damping)
+    return roll_forward(fitted, anomalies_k, climatology, horizons, clip_anom, damping)

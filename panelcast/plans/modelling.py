@@ -33,8 +33,7 @@ def _models(run: PanelRun) -> DataFrame:
 
 def _recursive(run: PanelRun) -> DataFrame:
     def build():
-        hist = bt.history_arrays(stages.anomaly_rows(run), stages.plan_cutoffs(run), 60, stages.climatology(run), HORIZONS)
-        return models.roll_forward(_models(run), hist, HORIZONS)
+        return models.roll_forward(_models(run), stages.anomaly_rows(run), stages.climatology(run), HORIZONS)
 
     return run.stage("ridge_forecasts", build)
 
@@ -102,8 +101,7 @@ def forecast_latest(spark: SparkSession, base_dir: str) -> DataFrame:
         last = a.agg(F.max("k").alias("cutoff_key")).select(key_to_ym("cutoff_key").alias("cutoff_ym"), "cutoff_key")
         cuts = _cutoff_list(last)
         fitted = models.fit_models(stages.features(run), cuts)
-        hist = bt.history_arrays(a, last, 60, stages.climatology(run), HORIZONS)
-        return models.roll_forward(fitted, hist, HORIZONS)
+        return models.roll_forward(fitted, a, stages.climatology(run), HORIZONS)
 
     return run.stage("production_forecasts", build)
 
