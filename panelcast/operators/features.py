@@ -94,14 +94,16 @@ def recent_trend(df: DataFrame, value: str = "anomaly_c", span: int = 36, min_va
     return df.withColumn(f"recent_trend_{span}", trend)
 
 
-def centered_time_index(df: DataFrame, scale: float = 120.0) -> DataFrame:
+def centered_time_index(df: DataFrame, scale: float = 120.0, mean_of: DataFrame | None = None) -> DataFrame:
     """``trend_k_norm = (k - mean k) / scale`` with the mean over the whole input.
 
     The mean is a one-row aggregate joined back by broadcast, not an
-    unpartitioned window, so the rows stay where they are.
+    unpartitioned window, so the rows stay where they are.  ``mean_of`` names
+    the table to average when ``df`` is a repartitioned copy of it, so the
+    average reads the source (partial sums per task) instead of shuffling it.
     """
     k = month_key("year", "month")
-    mean_k = df.agg(F.avg(k.cast("double")).alias("_mean_k"))
+    mean_k = (mean_of if mean_of is not None else df).agg(F.avg(k.cast("double")).alias("_mean_k"))
     return df.crossJoin(F.broadcast(mean_k)).withColumn("trend_k_norm", (k - F.col("_mean_k")) / scale).drop("_mean_k")
 
 
@@ -126,7 +128,8 @@ def feature_table(anomalies: DataFrame, mapping: Mapping[str, str] | None = None
     """
     df = adapt_schema(anomalies, mapping or {})
     require_columns(df, ANOMALY_COLUMNS, "anomalies")
-    out = centered_time_index(df.select(*ANOMALY_COLUMNS).repartition("series"))
+    base = df.select(*ANOMALY_COLUMNS)
+    out = centered_time_index(base.repartition("series"), mean_of=base)
     out = next_month_target(recent_trend(rolling_features(lag_features(calendar_features(out)))))
     if drop_incomplete:
         out = out.dropna(subset=REQUIRED_FOR_MODEL)
