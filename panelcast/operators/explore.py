@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.months import midmonth_date, month_key, next_ym, ym_to_key
+from panelcast.functions.months import midmonth_date, next_ym, ym_to_key
 from panelcast.functions.names import display_name, safe_name, trim_ws
 from panelcast.functions.numeric import clamp_scale, round_half_even
 from panelcast.operators.backtest import broadcast_if_small
@@ -180,7 +180,3 @@ def month_keys(forecasts: DataFrame) -> DataFrame:
         next_ym("cutoff_ym").alias("next_ym"),
         "feed_key_mismatch",
     )
-
-
-def monthly_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("k", month_key("year", "month"))

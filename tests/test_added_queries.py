@@ -35,3 +35,18 @@ def test_ridge_improvement_and_gate_match_pandas(spark, sf001):
     for b, share in worse.items():
         assert math.isclose(gate[b]["share_much_worse"], share)
         assert gate[b]["worse_ok"] == (share <= 0.10)
+
+
+def test_approx_value_range_is_within_rank_bound(spark, sf01):
+    import bisect
+
+    from panelcast.plans import normals, viewer
+
+    vals = sorted(r["temp_c"] for r in normals.annual_anomalies(spark, sf01).select("temp_c").collect() if r["temp_c"] is not None)
+    n = len(vals)
+    got = viewer.approx_value_range(spark, sf01).first()
+    for value, p in ((got["lo"], 0.01), (got["hi"], 0.99)):
+        first, last = bisect.bisect_left(vals, value), bisect.bisect_right(vals, value) - 1
+        assert first <= last, "the sketch must return a value of the column"
+        target = p * (n - 1)
+        assert min(abs(r - target) for r in (first, last, min(max(round(target), first), last))) <= 0.01 * n + 1
