@@ -179,3 +179,62 @@ def test_direct_matches_loop(spark, sf001, picked):
     assert set(want) == set(got) and want
     for k, p in want.items():
         assert math.isclose(got[k]["pred_anom"], p, rel_tol=1e-7, abs_tol=1e-9)
+
+
+def test_direct_training_sets_match_loop(spark, sf001, picked):
+    name = picked[0]
+    feats = features.feature_table(spark, sf001).filter(F.col("series") == name).toPandas()
+    anoms = normals.monthly_anomalies(spark, sf001).filter(F.col("series") == name).toPandas()
+    f = feats.assign(k=feats.year * 12 + feats.month - 1).sort_values("k")
+    a = anoms.assign(k=anoms.year * 12 + anoms.month - 1).set_index("k")
+    cuts = [(r["cutoff_ym"], r["cutoff_key"]) for r in backtest.backtest_cutoffs(spark, sf001).filter("plan_id = 1").collect()]
+    want = {}
+    for ym, c in cuts:
+        for h in range(7, 25):
+            rows = f[f.k <= c - h]
+            lab = rows.k.map(lambda k: a.anomaly_c.get(k + h, np.nan))
+            n = int(lab.notna().sum())
+            if n >= 120:
+                want[(ym, h)] = (n, [x for x in FEATS if rows[x].notna().all()])
+    got_rows = (
+        modelling.direct_training_sets(spark, sf001)
+        .filter(F.col("series") == name)
+        .groupBy("cutoff_ym", "horizon")
+        .agg(F.count("*").alias("n"), F.first("use_cols").alias("use_cols"))
+        .collect()
+    )
+    got = {(r["cutoff_ym"], r["horizon"]): (r["n"], list(r["use_cols"])) for r in got_rows}
+    assert got == want and want
+
+
+def test_forecast_latest_rolls_from_the_last_month(spark, sf001, picked):
+    anoms = normals.monthly_anomalies(spark, sf001)
+    last = anoms.select(F.max(F.col("year") * 12 + F.col("month") - 1).alias("k")).first()["k"]
+    out = modelling.forecast_latest(spark, sf001).filter(F.col("series").isin(picked)).toPandas()
+    assert (out["cutoff_ym"] == f"{last // 12:04d}-{last % 12 + 1:02d}").all()
+    assert ((out["year"] * 12 + out["month"] - 1) == last + out["horizon"]).all()
+    assert out.groupby("series")["horizon"].max().max() <= 60
+    feats = features.feature_table(spark, sf001).filter(F.col("series") == picked[0]).toPandas()
+    rows = feats.assign(k=feats.year * 12 + feats.month - 1).sort_values("k")
+    rows = rows[rows.k <= last]
+    if len(rows) >= 120:
+        use = [c for c in FEATS if rows[c].notna().all()]
+        x, y = rows[use].to_numpy(float), rows["target_anom_t_plus_1"].to_numpy(float)
+        alpha, _ = brute_select(x, y, [0.1, 1.0, 10.0], 1.0)
+        beta, mu, sd, yb = brute_fit(x, y, alpha)
+        a = anoms.filter(F.col("series") == picked[0]).toPandas()
+        series_vals = dict(zip(a.year * 12 + a.month - 1, a.anomaly_c))
+        hist = [series_vals.get(k) for k in range(last - 59, last + 1)]
+        hist = [None if v is None or v != v else v for v in hist]
+        filled = []
+        prev = None
+        for v in hist:
+            prev = v if v is not None else prev
+            filled.append(prev)
+        first = next((v for v in filled if v is not None), None)
+        filled = [first if v is None else v for v in filled]
+        model = {"use_cols": use, "means": list(mu), "scales": list(sd), "coef": list(beta), "intercept": yb}
+        preds = brute_roll(filled, model, last)
+        got = out[out.series == picked[0]].sort_values("horizon")["pred_anom"].to_numpy()
+        assert len(got) == len(preds)
+        assert np.allclose(got, preds, rtol=1e-6, atol=1e-8)
