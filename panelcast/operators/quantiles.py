@@ -21,40 +21,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _order_stats(vals: DataFrame, n: int, ranks: list[int], max_local: int, rel_err: float) -> dict[int, float]:
-    """Values at the given 0-based ranks of the column ``v`` of ``vals`` (``n`` rows)."""
-    lo_r, hi_r = min(ranks), max(ranks)
-    cur, offset, m = vals, 0, n
-    spread = 4.0 * rel_err
-    while True:
-        if m <= max_local:
-            local = sorted(r[0] for r in cur.collect())
-            return {r: local[r - offset] for r in ranks}
-        stats = cur.agg(F.min("v").alias("a"), F.max("v").alias("b")).first()
-        if stats["a"] == stats["b"]:
-            return {r: float(stats["a"]) for r in ranks}
-        denom = max(m - 1, 1)
-        q0 = max(0.0, (lo_r - offset) / denom - spread)
-        q1 = min(1.0, (hi_r - offset) / denom + spread)
-        a, b = cur.approxQuantile("v", [q0, q1], rel_err)
-        if q0 == 0.0:
-            a = stats["a"]
-        if q1 == 1.0:
-            b = stats["b"]
-        c = cur.agg(
-            F.count_if(F.col("v") < F.lit(a)).alias("below"),
-            F.count_if(F.col("v") <= F.lit(b)).alias("upto"),
-        ).first()
-        below, upto = int(c["below"]), int(c["upto"])
-        if below <= lo_r - offset and hi_r - offset < upto and upto - below < m:
-            cur = cur.filter((F.col("v") >= F.lit(a)) & (F.col("v") <= F.lit(b)))
-            offset += below
-            m = upto - below
-        else:
-            spread *= 2.0
-            if spread > 1.0:
-                local = sorted(r[0] for r in cur.collect())
-                return {r: local[r - offset] for r in ranks}
+def _value_at(vals: DataFrame, n: int, rank: int, max_local: int, rel_err: float) -> float:
+    """Value at a 0-based rank of the column ``v`` of ``vals`` (``n`` rows).
+
+    Each round settles the copies of the smallest and the largest value by
+    counting them, and then narrows the range between them.  So values with
+    very many copies neither stop the search nor reach the driver.
+    """
+    while n > max_local:
+        low, high = vals.agg(F.min("v"), F.max("v")).first()
+        at_low, at_high = vals.agg(F.count_if(F.col("v") == low), F.count_if(F.col("v") == high)).first()
+        if rank < at_low:
+            return float(low)
+        if rank >= n - at_high:
+            return float(high)
+        vals, n, rank = vals.filter((F.col("v") > low) & (F.col("v") < high)), n - at_low - at_high, rank - at_low
+        share = rank / max(n - 1, 1)
+        a, b = vals.approxQuantile("v", [max(0.0, share - 4 * rel_err), min(1.0, share + 4 * rel_err)], rel_err)
+        below, upto = vals.agg(F.count_if(F.col("v") < a), F.count_if(F.col("v") <= b)).first()
+        if below <= rank < upto:
+            vals, n, rank = vals.filter(F.col("v").between(a, b)), upto - below, rank - below
+    return sorted(r[0] for r in vals.collect())[rank]
 
 
 def exact_quantiles(
@@ -79,9 +66,9 @@ def exact_quantiles(
         for p in probs:
             pos = p * (n - 1)
             lo, hi = math.floor(pos), min(math.ceil(pos), n - 1)
-            got = _order_stats(vals, n, sorted({lo, hi}), max_local, rel_err)
-            frac = pos - lo
-            out.append(got[lo] + (got[hi] - got[lo]) * frac if hi != lo else got[lo])
+            below = _value_at(vals, n, lo, max_local, rel_err)
+            above = _value_at(vals, n, hi, max_local, rel_err) if hi != lo else below
+            out.append(below + (above - below) * (pos - lo))
         return out
     finally:
         vals.unpersist()

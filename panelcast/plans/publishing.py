@@ -73,7 +73,7 @@ def append_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
 def annual_with_projections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Annual table over observed and appended months, projected years marked; writes the master table."""
     run = run_of(spark, base_dir)
-    ann = publish.annual_with_projections(stages.extended_panel(run))
+    ann = publish.annual_with_projections(stages.extended_panel(run, PUBLISH_CUTOFF))
     return run.workspace.write(ann, "annual_with_projections", sort_within=["series", "year"])
 
 

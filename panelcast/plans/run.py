@@ -17,8 +17,19 @@ from panelcast.plans.workspace import Workspace
 from panelcast.sources.tables import read_input
 
 
+def input_state(spark: SparkSession, base_dir: str) -> tuple:
+    """Name, change time, size and file count of each input table, so that new data starts a new run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(base_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    tables = []
+    for table in files.listStatus(folder):
+        content = files.getContentSummary(table.getPath())
+        tables.append((table.getPath().getName(), table.getModificationTime(), content.getLength(), content.getFileCount()))
+    return tuple(sorted(tables))
+
+
 class PanelRun:
-    _runs: dict[tuple[int, str], "PanelRun"] = {}
+    _runs: dict[tuple, "PanelRun"] = {}
 
     def __init__(self, spark: SparkSession, base_dir: str, workspace: Workspace | None = None):
         self.spark = spark
@@ -28,7 +39,7 @@ class PanelRun:
 
     @classmethod
     def get(cls, spark: SparkSession, base_dir: str) -> "PanelRun":
-        key = (id(spark), base_dir.rstrip("/"))
+        key = (id(spark), base_dir.rstrip("/"), input_state(spark, base_dir))
         run = cls._runs.get(key)
         if run is None:
             run = cls(spark, base_dir)

@@ -221,12 +221,12 @@ def latest(run: PanelRun) -> DataFrame:
     return publish.latest_forecasts(feed(run))
 
 
-def extended_panel(run: PanelRun) -> DataFrame:
-    """The panel trimmed at 2024-12 with the latest forecasts appended."""
+def extended_panel(run: PanelRun, cutoff_ym: str | None = None) -> DataFrame:
+    """The panel, without months after ``cutoff_ym`` if given, with the latest forecasts appended."""
     from panelcast.operators import publish
 
     def build():
-        trimmed = publish.trim_after_cutoff(panel(run), "2024-12")
-        return publish.append_forecasts(trimmed, latest(run))
+        observed = publish.trim_after_cutoff(panel(run), cutoff_ym) if cutoff_ym else panel(run)
+        return publish.append_forecasts(observed, latest(run))
 
-    return run.stage("extended_panel", build, sort_within=PANEL_ORDER)
+    return run.stage(f"extended_panel_{cutoff_ym}" if cutoff_ym else "extended_panel", build, sort_within=PANEL_ORDER)

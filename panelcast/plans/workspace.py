@@ -7,22 +7,19 @@ the read-back scan keeps column pruning and filter pushdown for later stages.
 
 The folder is the cluster's checkpoint folder (``spark.checkpoint.dir``, or the
 SparkContext's checkpoint directory), unless ``panelcast.output.dir`` names one.
-The library never invents a machine-local folder: without either setting, jobs
-still return their results but skip their writes, and say so once in the log.
+The library never invents a machine-local folder: without either setting, a
+job that writes raises an error.
 """
 
 from __future__ import annotations
 
-import logging
 import uuid
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "panelcast.output.dir"
 
-log = logging.getLogger(__name__)
-
-
 def shared_root(spark: SparkSession) -> str | None:
     """The shared folder named by the session's settings."""
     conf = spark.conf
@@ -46,12 +43,7 @@ class Workspace:
         base = root or shared_root(spark)
         self.run_id = run_id or uuid.uuid4().hex[:12]
         self.root = f"{base.rstrip('/')}/panelcast-runs/{self.run_id}" if base else None
-        if self.root is None:
-            log.warning(
-                "No shared folder configured (spark.checkpoint.dir or %s): "
-                "results are returned but stage tables are not written.",
-                OUTPUT_DIR_CONF,
-            )
+        self._writes: Counter[str] = Counter()
 
     @property
     def enabled(self) -> bool:
@@ -62,6 +54,11 @@ class Workspace:
             raise ValueError(f"No shared folder configured; set spark.checkpoint.dir or {OUTPUT_DIR_CONF}")
         return f"{self.root}/{name}"
 
+    def new_path(self, name: str) -> str:
+        """A path for ``name`` that no earlier write has, as tables returned before may still read theirs."""
+        self._writes[name] += 1
+        return self.path(name if self._writes[name] == 1 else f"{name}-{self._writes[name]}")
+
     def write(
         self,
         df: DataFrame,
@@ -70,9 +67,7 @@ class Workspace:
         sort_within: list[str] | None = None,
     ) -> DataFrame:
         """Write ``df`` as Parquet under ``name`` and return the table read back."""
-        if self.root is None:
-            return df
-        target = self.path(name)
+        target = self.new_path(name)
         out = df.sortWithinPartitions(*sort_within) if sort_within else df
         writer = out.write.mode("overwrite")
         if partition_by:
@@ -81,8 +76,7 @@ class Workspace:
         return self.spark.read.parquet(target)
 
     def write_json(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as JSON lines under ``name`` and return ``df`` unchanged."""
-        if self.root is None:
-            return df
-        df.write.mode("overwrite").json(self.path(name))
-        return df
+        """Write ``df`` as JSON lines under ``name`` and return the rows read back."""
+        target = self.new_path(name)
+        df.write.json(target)
+        return self.spark.read.schema(df.schema).json(target)

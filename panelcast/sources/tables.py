@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+#: Stands for null in CSV files, so that empty text stays text; fields without any character are null as well.
+CSV_NULL = "\\N"
 SUFFIXES = (".csv", ".parquet", ".feather")
 
 
@@ -25,7 +27,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     """Read a CSV (header, typed by ``schema`` or inferred), Parquet or Feather table."""
     fmt = table_format(path)
     if fmt == "csv":
-        reader = spark.read.option("header", True)
+        reader = spark.read.option("header", True).option("nullValue", CSV_NULL)
         reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
         return reader.csv(path)
     if fmt == "parquet":
@@ -39,7 +41,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write CSV with a header, or Parquet, chosen by the suffix of ``path``."""
     fmt = table_format(path)
     if fmt == "csv":
-        df.write.mode(mode).option("header", True).csv(path)
+        exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": CSV_NULL}
+        df.write.mode(mode).options(**exact).csv(path)
     elif fmt == "parquet":
         df.write.mode(mode).parquet(path)
     else:
