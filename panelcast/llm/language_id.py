@@ -114,9 +114,11 @@ def learn_profiles(labelled: DataFrame, rows: int = LEARNED_ROWS) -> Profiles:
             yield pd.DataFrame({"lang": lang, "place": np.arange(DIMENSIONS, dtype=np.int32), "value": total})
 
     totals = sample.mapInPandas(summed, "lang string, place int, value double").groupBy("lang", "place").agg(F.sum("value").alias("value")).toPandas()
+    if not len(totals):
+        return Profiles([], np.zeros((0, DIMENSIONS), np.float32))
     table = totals.pivot(index="lang", columns="place", values="value").sort_index()
-    prototypes = table.to_numpy(np.float64).reshape(len(table), -1)
-    norms = np.linalg.norm(prototypes, axis=1, keepdims=True) if len(table) else 1.0
+    prototypes = table.to_numpy(np.float64)
+    norms = np.linalg.norm(prototypes, axis=1, keepdims=True)
     return Profiles(list(table.index), (prototypes / np.maximum(norms, 1e-9)).astype(np.float32))
 
 

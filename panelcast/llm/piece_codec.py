@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,8 +165,6 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
 
 def decode_texts(encoded: DataFrame, model: str) -> DataFrame:
     """Texts of token ids: ``encoded`` with a column ``text`` in place of ``token_ids``; null ids give null."""
-    import pandas as pd
-
     content = read_model(model)
 
     @F.pandas_udf("string")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,15 +18,16 @@ FITTED_ROWS = 8_000
 #: Feature slots, and documents that a feature must occur in to count.
 SLOTS, LEAST_DOCS = 1 << 18, 5
 #: Strength of the penalty on weights, and steps of the fit.
-PENALTY, STEPS = 5e-4, 400
-#: Letters at the start of a word that are a feature of their own.
-STEM = 5
+PENALTY, STEPS = 2e-3, 400
+#: Numbers of letters at the start of a word that make features of their own, for inflected words.
+STEMS = (4, 5)
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def _slots(word: str) -> tuple[int, int]:
-    return xxh32_intdigest(word) % SLOTS, xxh32_intdigest("^" + word[:STEM]) % SLOTS
+@lru_cache(maxsize=500_000)
+def _slots(word: str) -> tuple[int, ...]:
+    return tuple(xxh32_intdigest(w) % SLOTS for w in (word, *(f"{n} {word[:n]}" for n in STEMS)))
 
 
 def features(text: str | None) -> np.ndarray:
@@ -50,31 +52,44 @@ def fit_severity(found: list[np.ndarray], grades: np.ndarray) -> SeverityModel:
     """Fit the chance of a grade above ``k`` as ``sigmoid(weights - threshold k)``, with the same weights for all ``k``.
 
     Accelerated gradient steps; after each, small weights shrink to zero.
+    Features of more than half of the documents are left out, and the others
+    are scaled by how rare they are, so that a rare but telling word counts.
     """
     n, top = len(found), int(grades.max()) if len(grades) else 0
     if top == 0:
         return SeverityModel(np.zeros(SLOTS, np.float32), np.array([50.0]))
     row, slot = np.repeat(np.arange(n), [len(f) for f in found]), np.concatenate(found)
-    often = np.bincount(slot, minlength=SLOTS) >= LEAST_DOCS
-    row, slot = row[often[slot]], slot[often[slot]]
+    docs = np.bincount(slot, minlength=SLOTS)
+    use = ((docs >= LEAST_DOCS) & (docs <= n / 2))[slot]
+    row, slot = row[use], slot[use]
     kinds, column = np.unique(slot, return_inverse=True)
-    share = np.bincount(column, minlength=len(kinds)) / n
-    scale = 1 / np.sqrt(share * (1 - share) + 1 / n)
+    scale = np.sqrt(n / docs[kinds])
+
+    def strengths(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(row, (weights * scale)[column], minlength=n)
+
+    def slopes(errors: np.ndarray) -> np.ndarray:
+        return np.bincount(column, errors[row], minlength=len(kinds)) * scale / n
+
+    steepest, largest = np.ones(len(kinds)), 1.0
+    for _ in range(20):
+        steepest = slopes(strengths(steepest / max(largest, 1e-9)))
+        largest = np.linalg.norm(steepest)
+    rate = 4 / (1.1 * top * max(largest, 1.0))
+
     is_above = grades[:, None] > np.arange(top)
-    thresholds = -np.log((is_above.mean(axis=0) + 1e-6) / (1 - is_above.mean(axis=0) + 1e-6))
+    share = is_above.mean(axis=0).clip(1e-6, 1 - 1e-6)
+    thresholds, momentum = np.log((1 - share) / share), 1.0
     w = ahead = np.zeros(len(kinds))
-    rate, momentum = 2.0 / np.sqrt(max(1, len(row) / n)), 1.0
     for _ in range(STEPS):
-        strength = np.bincount(row, (ahead * scale * np.sqrt(share))[column], minlength=n)
-        error = 1 / (1 + np.exp(np.clip(thresholds - strength[:, None], -50, 50))) - is_above
-        slope = np.bincount(column, error.sum(axis=1)[row], minlength=len(kinds)) * scale * np.sqrt(share) / n
-        step = ahead - rate * slope
+        error = 1 / (1 + np.exp(np.clip(thresholds - strengths(ahead)[:, None], -50, 50))) - is_above
+        step = ahead - rate * slopes(error.sum(axis=1))
         new = np.sign(step) * np.maximum(np.abs(step) - rate * PENALTY, 0)
         after = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         ahead, w, momentum = new + (momentum - 1) / after * (new - w), new, after
-        thresholds = np.maximum.accumulate(thresholds + rate * error.mean(axis=0))
+        thresholds = np.maximum.accumulate(thresholds + error.mean(axis=0))
     weights = np.zeros(SLOTS, np.float32)
-    weights[kinds] = w * scale * np.sqrt(share)
+    weights[kinds] = w * scale
     return SeverityModel(weights, thresholds)
 
 
