@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import durable, row_key, window_hashes, word_hashes
+from panelcast.llm.common import durable, row_key, stored, window_hashes, word_hashes
 
 #: Words of an anchor.
 SEED_WORDS = 10
@@ -50,51 +50,63 @@ def covered(starts: np.ndarray, n_words: int, length: int) -> np.ndarray:
     return np.cumsum(change)[:n_words] > 0
 
 
-def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
-    """Where each text repeats an earlier document: ``doc_id, key, whole, starts``.
+def _slices(batch: pd.DataFrame, rows: int = 500) -> Iterator[pd.DataFrame]:
+    return (batch.iloc[at : at + rows] for at in range(0, len(batch), rows))
 
-    ``starts`` lists the positions of ``length``-word runs that also occur in a
-    document with a smaller id.  ``whole`` marks a copy of an earlier text,
-    which repeats it everywhere.  Texts without repeats are left out.
-    """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", row_key().alias("key")).where("doc_id is not null")
 
-    def seeded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            parts = []
-            for doc, key, text in zip(batch["doc_id"], batch["key"], batch["text"]):
-                at, seed = anchors(word_hashes(_words(text)), length)
-                parts.append(pd.DataFrame({"doc_id": doc, "key": key, "at": at.astype(np.int32), "seed": seed.view(np.int64)}))
-            yield pd.concat(parts)
+def _rows_of(batch: pd.DataFrame, found: dict[str, list[np.ndarray]]) -> pd.DataFrame:
+    """One row per found value, with the keys of the document it is from."""
+    counts = [len(x) for x in next(iter(found.values()))]
+    keys = {k: np.repeat(batch[k].to_numpy(np.int64), counts) for k in ("_id", "_key")}
+    return pd.DataFrame(keys | {k: np.concatenate(v) for k, v in found.items()})
 
-    digest = F.sha2("text", 256)
-    firsts = docs.select("doc_id", digest.alias("digest")).groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    copies = durable(docs.select("doc_id", "key", digest.alias("digest")).join(firsts, "digest").where("doc_id > first_id").select("doc_id", "key").distinct())
-    originals = docs.join(copies, ["doc_id", "key"], "left_anti")
 
-    seeds = durable(originals.mapInPandas(seeded, "doc_id long, key long, at int, seed long"))
-    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("seed")
-    places = seeds.join(shared, "seed").groupBy("doc_id", "key").agg(F.collect_set("at").alias("at"))
+def with_repeats(docs: DataFrame, length: int) -> DataFrame:
+    """``docs`` with two columns that tell where each text repeats an earlier document, both null if it does not.
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for i in range(len(batch)):
-                doc, key, text, at = batch.iloc[i]
-                hashes = word_hashes(_words(text))
-                starts = extended(np.asarray(at, np.int64), len(hashes), length)
-                one, two = (window_hashes(hashes, length, which)[starts].view(np.int64) for which in (0, 1))
-                yield pd.DataFrame({"doc_id": doc, "key": key, "start": starts.astype(np.int32), "one": one, "two": two})
+    ``_starts`` lists the positions of ``length``-word runs that also occur in
+    a document with a smaller id.  ``_whole`` marks a copy of an earlier text,
+    which repeats it everywhere.
 
-    runs = durable(docs.join(places, ["doc_id", "key"]).select("doc_id", "key", "text", "at").mapInPandas(windows, "doc_id long, key long, start int, one long, two long"))
-    owners = runs.groupBy("one", "two").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").drop("b")
-    later = runs.join(owners, ["one", "two"]).where("doc_id > a").groupBy("doc_id", "key").agg(F.collect_set("start").alias("starts"))
-    return later.withColumn("whole", F.lit(False)).unionByName(copies.select("doc_id", "key", F.lit(True).alias("whole"), F.array().cast("array<int>").alias("starts")))
+    Seeds that occur in several documents lead to the runs around them, and
+    equal runs are matched by their hashes, so neither pairs of documents nor
+    the other runs are ever listed.  The texts are shuffled once: both joins
+    with them have the same columns and keys.
+    """
+    docs = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_key": row_key()})
+    row, with_id = ["_id", "_key"], docs.where("_id is not null")
 
+    def seeded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for whole in batches:
+            for batch in _slices(whole):
+                found = [anchors(word_hashes(_words(text)), length) for text in batch["text"]]
+                yield _rows_of(batch, {"at": [at.astype(np.int32) for at, _ in found], "seed": [seed.view(np.int64) for _, seed in found]})
 
-def with_repeats(docs: DataFrame, length: int) -> DataFrame:
-    """``docs`` with ``_whole, _starts`` of its repeats, null where there are none."""
-    found = repeated_starts(docs, length).select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), F.col("whole").alias("_whole"), F.col("starts").alias("_starts"))
-    return docs.join(found, (F.col("doc_id").cast("long") == F.col("_id")) & (row_key() == F.col("_key")), "left").drop("_id", "_key")
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for whole in batches:
+            for batch in _slices(whole[whole["at"].notna()]):
+                found = {"start": [], "one": [], "two": []}
+                for text, at in zip(batch["text"], batch["at"]):
+                    hashes = word_hashes(_words(text))
+                    starts = extended(np.asarray(at, np.int64), len(hashes), length)
+                    found["start"].append(starts.astype(np.int32))
+                    found["one"].append(window_hashes(hashes, length)[starts].view(np.int64))
+                    found["two"].append((window_hashes(hashes, length, 1)[starts] >> np.uint64(33)).astype(np.int32))
+                yield _rows_of(batch, found)
+
+    digests = with_id.select(*row, F.sha2("text", 256).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("_id").alias("first"), F.max("_id").alias("last")).where("first < last").drop("last")
+    copies = durable(digests.join(firsts, "digest").where("_id > first").select(*row).distinct())
+
+    seeds = stored(with_id.select(*row, "text").mapInPandas(seeded, "_id long, _key long, at int, seed long"))
+    shared = durable(seeds.groupBy("seed").agg(F.min("_id").alias("a"), F.max("_id").alias("b")).where("a < b").select("seed"))
+    places = seeds.join(shared, "seed").groupBy(*row).agg(F.collect_set("at").alias("at")).join(copies, row, "left_anti")
+
+    runs = docs.join(places, row, "left").mapInPandas(windows, "_id long, _key long, start int, one long, two int")
+    owners = runs.groupBy("one", "two").agg(F.min("_id").alias("first"))
+    later = runs.join(owners, ["one", "two"]).where("_id > first").groupBy(*row).agg(F.collect_set("start").alias("_starts"))
+    found = later.withColumn("_whole", F.lit(False)).unionByName(copies.select(*row, F.lit(True).alias("_whole"), F.array().cast("array<int>").alias("_starts")))
+    return docs.join(found, row, "left").drop(*row)
 
 
 def _kept(text: str | None, whole: bool | None, starts, length: int) -> tuple[list[bytes], np.ndarray]:
