@@ -50,6 +50,27 @@ def metrics_global(by_series: DataFrame, who: str) -> DataFrame:
     )
 
 
+def blended_by_series(blended: DataFrame) -> DataFrame:
+    """MAE and RMSE per series and bucket, with and without blending, over rows with a prediction and a truth."""
+    scored = F.col("pred_c").isNotNull() & F.col("truth_c").isNotNull()
+    metrics = []
+    for side, pred in (("model", "pred_c"), ("blend", "pred_c_blend")):
+        e = F.when(scored, F.col(pred) - F.col("truth_c"))
+        metrics += [F.avg(F.abs(e)).alias(f"MAE_{side}"), F.sqrt(F.avg(e * e)).alias(f"RMSE_{side}")]
+    return blended.groupBy("series", "bucket").agg(F.count_if(scored).alias("n"), *metrics)
+
+
+def blended_global(by_series: DataFrame) -> DataFrame:
+    """One row per bucket with a null series: all scored rows, and plain means of the series' metrics."""
+    means = [F.avg(c).alias(c) for c in ("MAE_model", "RMSE_model", "MAE_blend", "RMSE_blend")]
+    return by_series.groupBy("bucket").agg(F.sum("n").alias("n"), *means).select(F.lit(None).cast("string").alias("series"), "bucket", "n", "MAE_model", "RMSE_model", "MAE_blend", "RMSE_blend")
+
+
+def blending_gain(metrics: DataFrame) -> DataFrame:
+    """Add ``gain``, the share of the model's RMSE that blending removes."""
+    return metrics.withColumn("gain", safe_div(F.col("RMSE_model") - F.col("RMSE_blend"), F.col("RMSE_model")))
+
+
 def _baseline_pairs(by_series: DataFrame) -> DataFrame:
     b = F.col("baseline")
     return by_series.groupBy("series", "bucket").agg(

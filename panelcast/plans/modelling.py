@@ -26,14 +26,25 @@ def _plan_h(run: PanelRun) -> int:
     return int(stages.plan_settings(run)["horizons_max"])
 
 
-def _models(run: PanelRun) -> DataFrame:
+def backtest_models(run: PanelRun) -> DataFrame:
     cuts = _cutoff_list(stages.plan_cutoffs(run))
     return run.stage("ridge_models", lambda: models.fit_models(stages.features(run), cuts))
 
 
+def last_month(run: PanelRun) -> tuple[str, int]:
+    """The last month that any series has, as text and as month key."""
+    last = stages.anomaly_rows(run).agg(F.max("k").alias("cutoff_key"))
+    return _cutoff_list(last.select(key_to_ym("cutoff_key").alias("cutoff_ym"), "cutoff_key"))[0]
+
+
+def production_models(run: PanelRun) -> DataFrame:
+    """One ridge per series, fitted on all its history."""
+    return run.stage("production_models", lambda: models.fit_models(stages.features(run), [last_month(run)]))
+
+
 def _recursive(run: PanelRun) -> DataFrame:
     def build():
-        return models.roll_forward(_models(run), stages.anomaly_rows(run), stages.climatology(run), HORIZONS)
+        return models.roll_forward(backtest_models(run), stages.anomaly_rows(run), stages.climatology(run), HORIZONS)
 
     return run.stage("ridge_forecasts", build)
 
@@ -69,12 +80,12 @@ def direct_training_sets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def select_alpha(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation RMSE of each penalty and the chosen one, per series and cutoff."""
-    return models.select_alpha(_models(run_of(spark, base_dir)))
+    return models.select_alpha(backtest_models(run_of(spark, base_dir)))
 
 
 def fit_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
     """One fitted ridge per series and plan-1 cutoff; written as ``ridge_models``."""
-    return models.fit_ridge(_models(run_of(spark, base_dir)))
+    return models.fit_ridge(backtest_models(run_of(spark, base_dir)))
 
 
 def forecast_recursive(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,15 +106,10 @@ def forecast_direct(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Production forecast: each series fitted on all history and rolled 60 months past the last month."""
     run = run_of(spark, base_dir)
-
-    def build():
-        a = stages.anomaly_rows(run)
-        last = a.agg(F.max("k").alias("cutoff_key")).select(key_to_ym("cutoff_key").alias("cutoff_ym"), "cutoff_key")
-        cuts = _cutoff_list(last)
-        fitted = models.fit_models(stages.features(run), cuts)
-        return models.roll_forward(fitted, a, stages.climatology(run), HORIZONS)
-
-    return run.stage("production_forecasts", build)
+    return run.stage(
+        "production_forecasts",
+        lambda: models.roll_forward(production_models(run), stages.anomaly_rows(run), stages.climatology(run), HORIZONS),
+    )
 
 
 def ridge_backtest_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:

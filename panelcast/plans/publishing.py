@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import blend, publish
+from panelcast.operators import blend, evaluate, intake, models, publish
 from panelcast.operators.schema import PANEL_COLUMNS
-from panelcast.plans import stages
+from panelcast.plans import modelling, stages
 from panelcast.plans.backtest import BACKTEST_CTE
+from panelcast.plans.run import PanelRun
 from panelcast.plans.stages import run_of
+from panelcast.sources.tables import write_per_series
 
 TRIM_CUTOFF = "2019-01"
 PUBLISH_CUTOFF = "2024-12"
@@ -77,6 +79,57 @@ def annual_with_projections(spark: SparkSession, base_dir: str) -> DataFrame:
     return run.workspace.write(ann, "annual_with_projections", sort_within=["series", "year"])
 
 
+def blended_backtest_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What blending buys: errors of blended and unblended forecasts per series and bucket, and over all series."""
+    run = run_of(spark, base_dir)
+    blended = blend.blend_forecasts(stages.attached(run), stages.blend_weights(run))
+    by_series = run.workspace.write(evaluate.blending_gain(evaluate.blended_by_series(blended)), "blended_metrics_by_series")
+    overall = run.workspace.write(evaluate.blending_gain(evaluate.blended_global(by_series)), "blended_metrics_global")
+    return by_series.unionByName(overall)
+
+
+def forecast_feed_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered forecasts, each accepted or refused with a reason; writes both parts as tables of their own."""
+    run = run_of(spark, base_dir)
+    judged = run.workspace.write(intake.take_in_forecasts(stages.feed(run), stages.panel(run)), "feed_judged")
+    run.workspace.write(judged.filter(F.col("status") == "accepted").drop("status"), "feed_accepted")
+    run.workspace.write(judged.filter(F.col("status") != "accepted"), "feed_quarantine")
+    return judged
+
+
+def _stable_forecasts(run: PanelRun, fitted: DataFrame) -> DataFrame:
+    """Forecasts that cannot run away: clipped to ±3, damped when fed back, and faded towards climatology."""
+    rolled = models.roll_forward(
+        fitted, stages.anomaly_rows(run), stages.climatology(run), modelling.HORIZONS, clip_anom=3.0, damping=0.9
+    )
+    normal = F.col("pred_c") - F.col("pred_anom")
+    fade = blend.ramp_weight(F.col("horizon"), 6, 18, 0.6)
+    faded = rolled.withColumns({"pred_c_base": normal, "pred_c": normal + (1 - fade) * F.col("pred_anom")})
+    return evaluate.with_bucket(faded, stages.plan_bucket_map(run))
+
+
+def forecast_latest_published(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From the production models to the published annual table.
+
+    The blending weights come from a backtest with the same settings.  Writes
+    the monthly forecasts, the extended panel, and the annual table per series
+    and as one sorted table.
+    """
+    run = run_of(spark, base_dir)
+    backtest = run.stage("stable_backtest", lambda: _stable_forecasts(run, modelling.backtest_models(run)))
+    weights = run.workspace.write(blend.blend_weights(backtest), "stable_blend_weights")
+    blended = blend.blend_forecasts(_stable_forecasts(run, modelling.production_models(run)), weights)
+    monthly = run.workspace.write(
+        blended.select("series", "year", "month", "cutoff_ym", "horizon", F.col("pred_c_blend").alias("pred_c"), "model"),
+        "published_forecasts",
+    )
+    extended = run.workspace.write(publish.append_months(stages.panel(run), monthly), "published_panel", sort_within=stages.PANEL_ORDER)
+    last_year = modelling.last_month(run)[1] // 12
+    annual = run.workspace.write(publish.annual_with_projections(extended, last_observed_year=last_year), "published_annual")
+    write_per_series(annual, run.workspace.new_path("published_annual_by_series"), order=("year",))
+    return run.workspace.write(annual.orderBy("series", "year"), "published_annual_master")
+
+
 # DuckDB reference SQL over the input tables.
 BLEND_CTE = BACKTEST_CTE + """,
 att AS (
@@ -168,3 +221,43 @@ ay AS (
 SELECT series, year, t AS temp_c, base, t - base AS anom, nf AS n_forecast_months, year > 2024 AS is_projection
 FROM (SELECT *, avg(CASE WHEN year BETWEEN 1991 AND 2024 THEN t END) OVER (PARTITION BY series) AS base FROM ay)
 """
+BLENDED_BACKTEST_METRICS_SQL = "WITH " + BLEND_CTE + """,
+bl AS (
+  SELECT series, bucket, pred_c - truth_c AS em,
+         CASE WHEN pred_c_base IS NOT NULL AND w > 0 THEN (1 - w) * pred_c + w * pred_c_base ELSE pred_c END - truth_c AS eb
+  FROM ab LEFT JOIN bw USING (bucket)
+),
+per AS (
+  SELECT series, bucket, count(em) AS n, avg(abs(em)) AS MAE_model, sqrt(avg(em * em)) AS RMSE_model,
+         avg(abs(eb)) AS MAE_blend, sqrt(avg(eb * eb)) AS RMSE_blend
+  FROM bl GROUP BY series, bucket
+),
+every AS (
+  SELECT * FROM per
+  UNION ALL
+  SELECT NULL, bucket, CAST(sum(n) AS BIGINT), avg(MAE_model), avg(RMSE_model), avg(MAE_blend), avg(RMSE_blend) FROM per GROUP BY bucket
+)
+SELECT *, CASE WHEN RMSE_model <> 0 THEN (RMSE_model - RMSE_blend) / RMSE_model END AS gain FROM every
+"""
+FORECAST_FEED_INTAKE_SQL = "WITH " + BLEND_CTE + """,
+keyed AS (
+  SELECT run_id, regexp_replace(series, '^\\s+|\\s+$', '', 'g') AS series, cutoff_ym, cutoff_key AS delivered,
+         CASE WHEN regexp_full_match(cutoff_ym, '[0-9]{4}-(0[1-9]|1[0-2])')
+              THEN CAST(left(cutoff_ym, 4) AS INTEGER) * 12 + CAST(right(cutoff_ym, 2) AS INTEGER) - 1 END AS cutoff_key,
+         horizon, year, month, model, pred_c
+  FROM forecast_feed
+),
+judged AS (
+  SELECT *, CASE
+    WHEN cutoff_key IS NULL OR delivered <> cutoff_key OR month IS NULL OR month NOT BETWEEN 1 AND 12
+         OR (year * 12 + month - 1 = cutoff_key + horizon) IS NOT TRUE THEN 'bad_key'
+    WHEN series IS NULL OR series NOT IN (SELECT series FROM panel WHERE series IS NOT NULL) THEN 'unknown_series'
+    WHEN pred_c IS NULL OR isnan(pred_c) THEN 'no_prediction' END AS refusal
+  FROM keyed
+)
+SELECT run_id, series, cutoff_ym, cutoff_key, horizon, year, month, model, pred_c,
+       coalesce(refusal, CASE WHEN row_number() OVER (PARTITION BY series, cutoff_ym, horizon, model, refusal
+                                                      ORDER BY run_id DESC NULLS LAST, pred_c) = 1
+                              THEN 'accepted' ELSE 'repeated' END) AS status
+FROM judged
+"""
