@@ -15,8 +15,10 @@ BROADCAST_WINDOWS = 2_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A word: digits, letters from a to z and everything outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: The same before lower-casing, with the other characters in front of it.
-WORD_AS_WRITTEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What is no word as written, before lower-casing.
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*+"
+#: A word as written with what is in front of it, or the end of the text.  No character is tried twice.
+WORD_AS_WRITTEN = BETWEEN + r"(?:[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++|\z)"
 
 
 def words(text: str = "text") -> Column:
@@ -87,13 +89,16 @@ def measure_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Dat
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
-    """``docs`` without the words of benchmark windows; clean texts stay as they are."""
+    """``docs`` without the words of benchmark windows; clean texts stay as they are, and texts without other words become empty."""
     found = find_leaks(docs, benchmark, width).select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), F.col("hits").alias("_hits"))
-    written = F.regexp_extract_all("text", F.lit(WORD_AS_WRITTEN), F.lit(0))
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (row_key() == F.col("_key")), "left").withColumn("_words", F.when(F.col("_hits").isNotNull(), written))
-    left = F.array_except(F.sequence(F.lit(1), F.size("_words")), "_hits")
-    rest = F.ltrim(F.array_join(F.transform(left, lambda i: F.element_at("_words", i)), ""))
-    return joined.withColumn("text", F.when(F.col("_hits").isNull(), F.col("text")).otherwise(rest)).select(*docs.columns)
+
+    def rest(written: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(1), F.size(written)), "_hits")
+        return F.ltrim(F.regexp_replace(F.array_join(F.transform(left, lambda i: F.element_at(written, i)), ""), rf"\A{BETWEEN}\z", ""))
+
+    cut = F.transform(F.array(F.regexp_extract_all("text", F.lit(WORD_AS_WRITTEN), F.lit(0))), rest)[0]
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (row_key() == F.col("_key")), "left")
+    return joined.withColumn("text", F.when(F.col("_hits").isNull(), F.col("text")).otherwise(cut)).select(*docs.columns)
 
 
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
