@@ -17,10 +17,12 @@ from panelcast.llm.pieces import SPACE, Vocabulary, loaded, model_path, read_mod
 from panelcast.llm.token_counts import merges
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
-#: Distinct chunks whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Chunks, and pairs of pieces, that a Python worker remembers; beyond that it keeps what the current texts need.
+REMEMBERED = 400_000
 #: Characters that advance together at most; it bounds the working memory.
-BATCH = 1 << 18
+BATCH = 1 << 16
+#: Texts that are encoded together.
+TEXTS = 500
 
 
 def _codes(texts: list[str]) -> np.ndarray:
@@ -120,10 +122,13 @@ class PieceCodec:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; a null text has none."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         chunks = [self.vocabulary.chunks(text) if text else [] for text in texts]
-        self.learn(set().union(*chunks) - self.known.keys())
+        needed = set().union(*chunks)
+        if len(self.known) > REMEMBERED:
+            self.known = {c: self.known[c] for c in needed & self.known.keys()}
+        if len(self.neighbours) > REMEMBERED:
+            self.neighbours.clear()
+        self.learn(needed - self.known.keys())
         return [np.frombuffer(b"".join(map(self.known.__getitem__, c)), np.int32) for c in chunks]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -144,8 +149,8 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = loaded(PieceCodec, content)
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, whole.num_rows, TEXTS):
+                batch = whole.slice(at, TEXTS)
                 texts = batch.column(1).to_pylist()
                 ids = codec.encode(texts)
                 sizes = np.array([len(x) for x in ids], np.int64)
