@@ -62,28 +62,49 @@ def _usable_cols(feats: list[str], w) -> F.Column:
     )
 
 
+def _placed_rows(features: DataFrame, feats: list[str]) -> DataFrame:
+    """Feature rows with a target, partitioned by series and numbered from 1 in time order."""
+    rows = with_key(features).filter(F.col(TARGET).isNotNull()).select("series", "year", "month", "k", TARGET, *feats)
+    return rows.withColumn("position", F.row_number().over(Window.partitionBy("series").orderBy("k")))
+
+
+def _set_profiles(features: DataFrame, cutoffs: DataFrame, min_rows: int, feats: list[str]) -> DataFrame:
+    """Rows and usable columns of every training set: ``series, cutoff_ym, cutoff_key, n_rows, use_cols``."""
+    rows = with_key(features).filter(F.col(TARGET).isNotNull()).select("series", "k", *feats).repartition("series")
+    c = broadcast_if_small(cutoffs.select("cutoff_ym", "cutoff_key"))
+    filled = [F.count(name).alias(f"_n_{name}") for name in feats]
+    counts = rows.join(c, rows["k"] <= c["cutoff_key"]).groupBy("series", "cutoff_ym", "cutoff_key").agg(F.count("*").alias("n_rows"), *filled)
+    use_cols = F.array_compact(F.array(*[F.when(F.col(f"_n_{name}") == F.col("n_rows"), F.lit(name)) for name in feats]))
+    return counts.filter(F.col("n_rows") >= min_rows).select("series", "cutoff_ym", "cutoff_key", "n_rows", use_cols.alias("use_cols"))
+
+
+def _with_splits(sets: DataFrame) -> DataFrame:
+    """Splits of every training set: rows up to ``n_train`` train, those after it up to ``n_used`` validate."""
+    s = F.when(F.col("n_rows") >= 100, 3).otherwise(2)
+    size = F.floor(F.col("n_rows") / (F.col("_s") + 1)).cast("int")
+    split = sets.filter(F.col("n_rows") >= 60).withColumn("_s", s).withColumn("_v", size).withColumn("split", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
+    n_train = F.col("n_rows") - (F.col("_s") - F.col("split")) * F.col("_v")
+    return split.withColumn("n_train", n_train).withColumn("n_used", F.col("n_train") + F.col("_v")).drop("_s", "_v")
+
+
 def training_sets(features: DataFrame, cutoffs: DataFrame, min_rows: int = 120, feature_list: list[str] | None = None) -> DataFrame:
     """Feature rows each (series, cutoff) model may train on, and the columns it may use.
 
     Rows are those with ``k <= cutoff_key`` (the row at the cutoff included);
     ``use_cols`` keeps the features with no null among them; groups under
-    ``min_rows`` rows give nothing.  The cutoff table is small and broadcast
-    after a size check.  The feature rows are hash-partitioned by series
-    *before* they are multiplied by the cutoffs, so the per-(series, cutoff)
-    windows need no second shuffle of the expanded rows.
+    ``min_rows`` rows give nothing.  Every training set is a prefix of its
+    series, so its size and columns are counted first, and the join that
+    repeats the rows per cutoff comes last: no repeated row is sorted or
+    shuffled.
     """
     feats = _features_present(features, feature_list or MODEL_FEATURES)
-    f = with_key(features).filter(F.col(TARGET).isNotNull()).repartition("series")
-    c = broadcast_if_small(cutoffs.select("cutoff_ym", "cutoff_key"))
-    j = f.join(c, f["k"] <= c["cutoff_key"])
-    w = Window.partitionBy("series", "cutoff_ym")
-    out = j.withColumn("_n", F.count("*").over(w)).withColumn("use_cols", _usable_cols(feats, w))
-    return out.filter(F.col("_n") >= min_rows).select(
+    sets = _set_profiles(features, cutoffs, min_rows, feats)
+    return _placed_rows(features, feats).join(sets, "series").filter(F.col("position") <= F.col("n_rows")).select(
         "series", "cutoff_ym", "year", "month", F.col(TARGET).alias("target"), "use_cols", *feats, "k", "cutoff_key"
     )
 
 
-def time_series_splits(training: DataFrame) -> DataFrame:
+def time_series_splits(features: DataFrame, cutoffs: DataFrame, min_rows: int = 120, feature_list: list[str] | None = None) -> DataFrame:
     """Expanding train / validation splits of every training set.
 
     For ``n`` rows in time order: none below 60; else ``s = 3`` splits from 100
@@ -91,51 +112,41 @@ def time_series_splits(training: DataFrame) -> DataFrame:
     ``n - (s - i) v`` to ``n - (s - i) v + v - 1`` and trains on all earlier
     positions.  One row per split and row used.
     """
-    w = Window.partitionBy("series", "cutoff_ym")
-    wo = w.orderBy("year", "month")
-    df = training.withColumn("_n", F.count("*").over(w)).withColumn("_pos", F.row_number().over(wo) - 1)
-    df = df.filter(F.col("_n") >= 60)
-    s = F.when(F.col("_n") >= 100, F.lit(3)).otherwise(F.lit(2))
-    df = df.withColumn("_s", s).withColumn("_v", F.floor(F.col("_n") / (F.col("_s") + 1)).cast("int"))
-    df = df.withColumn("split", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
-    start = F.col("_n") - (F.col("_s") - F.col("split")) * F.col("_v")
-    role = F.when(F.col("_pos") < start, F.lit("train")).when(F.col("_pos") < start + F.col("_v"), F.lit("valid"))
-    return df.withColumn("role", role).filter(F.col("role").isNotNull()).drop("_n", "_pos", "_s", "_v")
-
-
-def standardize_features(training: DataFrame, splits: DataFrame, feature_list: list[str] | None = None) -> DataFrame:
+    feats = _features_present(features, feature_list or MODEL_FEATURES)
+    splits = _with_splits(_set_profiles(features, cutoffs, min_rows, feats))
+    role = F.when(F.col("position") <= F.col("n_train"), F.lit("train")).otherwise(F.lit("valid"))
+    used = _placed_rows(features, []).join(splits, "series").filter(F.col("position") <= F.col("n_used"))
+    return used.select("series", "cutoff_ym", "split", "year", "month", role.alias("role"))
+
+
+def standardize_features(features: DataFrame, cutoffs: DataFrame, min_rows: int = 120, feature_list: list[str] | None = None) -> DataFrame:
     """Centre and scale each usable feature with statistics from a fit's training rows only.
 
     Fits are the splits plus split -1 (the whole training set).  A zero std
     becomes 1.  One row per row of the fit (training and validation) and
-    feature.
+    feature.  Training rows are the first ones of a series, so running means
+    and deviations over the series hold the statistics of every fit.
     """
-    feats = _features_present(training, feature_list or MODEL_FEATURES)
-    whole = training.withColumn("split", F.lit(-1)).withColumn("role", F.lit("train"))
-    cols = ["series", "cutoff_ym", "split", "year", "month", "role", "use_cols", *feats]
-    fits = whole.select(*cols).unionByName(splits.select(*cols))
-    long = fits.select(
-        "series",
-        "cutoff_ym",
-        "split",
-        "year",
-        "month",
-        "role",
-        F.explode(
-            F.filter(
-                F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in feats]),
-                lambda s: F.array_contains(F.col("use_cols"), s["feature"]),
-            )
-        ).alias("fv"),
-    ).select("series", "cutoff_ym", "split", "year", "month", "role", "fv.feature", "fv.value")
-    w = Window.partitionBy("series", "cutoff_ym", "split", "feature")
-    train_v = F.when(F.col("role") == "train", F.col("value"))
-    mean = F.avg(train_v).over(w)
-    sd = F.stddev_pop(train_v).over(w)
-    scale = F.when(sd > 0, sd).otherwise(F.lit(1.0))
-    return long.withColumn("mean", mean).withColumn("scale", scale).select(
-        "series", "cutoff_ym", "split", "year", "month", "feature", "mean", "scale",
-        ((F.col("value") - F.col("mean")) / F.col("scale")).alias("value_scaled"),
+    feats = _features_present(features, feature_list or MODEL_FEATURES)
+    sets = _set_profiles(features, cutoffs, min_rows, feats)
+    whole = sets.withColumns({"split": F.lit(-1), "n_train": F.col("n_rows"), "n_used": F.col("n_rows")})
+    so_far = Window.partitionBy("series").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    rows = _placed_rows(features, feats)
+
+    def running(name: str) -> F.Column:
+        value = F.col(name).cast("double")
+        return F.struct(F.lit(name).alias("feature"), F.avg(value).over(so_far).alias("mean"), F.stddev_pop(value).over(so_far).alias("sd"))
+
+    stats = rows.select("series", F.col("position").alias("n_train"), F.array(*map(running, feats)).alias("stats"))
+    fits = whole.unionByName(_with_splits(sets)).join(stats, ["series", "n_train"]).select(
+        "series", "cutoff_ym", "split", "n_used", F.filter("stats", lambda s: F.array_contains("use_cols", s["feature"])).alias("stats")
+    )
+    values = F.create_map(*[x for name in feats for x in (F.lit(name), F.col(name).cast("double"))])
+    long = rows.select("series", "year", "month", "position", values.alias("values")).join(fits, "series").filter(F.col("position") <= F.col("n_used"))
+    scale = F.when(F.col("sd") > 0, F.col("sd")).otherwise(F.lit(1.0))
+    return long.select("series", "cutoff_ym", "split", "year", "month", "values", F.inline("stats")).select(
+        "series", "cutoff_ym", "split", "year", "month", "feature", "mean", scale.alias("scale"),
+        ((F.col("values")[F.col("feature")] - F.col("mean")) / scale).alias("value_scaled"),
     )
 
 

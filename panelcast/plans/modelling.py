@@ -59,15 +59,13 @@ def training_sets(spark: SparkSession, base_dir: str) -> DataFrame:
 def time_series_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expanding train / validation splits of every training set."""
     run = run_of(spark, base_dir)
-    t = models.training_sets(stages.features(run), stages.plan_cutoffs(run))
-    return models.time_series_splits(t).select("series", "cutoff_ym", "split", "year", "month", "role")
+    return models.time_series_splits(stages.features(run), stages.plan_cutoffs(run))
 
 
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable features centred and scaled by their fit's training rows, for every split and the final fit."""
     run = run_of(spark, base_dir)
-    t = models.training_sets(stages.features(run), stages.plan_cutoffs(run))
-    return models.standardize_features(t, models.time_series_splits(t))
+    return models.standardize_features(stages.features(run), stages.plan_cutoffs(run))
 
 
 def direct_training_sets(spark: SparkSession, base_dir: str) -> DataFrame:

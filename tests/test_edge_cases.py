@@ -119,9 +119,9 @@ def test_bucket_names(spark):
 
 
 def test_splits_of_122_rows(spark):
-    rows = [("s", "2010-01", 1900 + i // 12, i % 12 + 1, 0.0, ["mon_sin"], 0.0) for i in range(122)]
-    t = spark.createDataFrame(rows, "series STRING, cutoff_ym STRING, year INT, month INT, target DOUBLE, use_cols ARRAY<STRING>, mon_sin DOUBLE")
-    s = models.time_series_splits(t)
+    rows = [("s", 1900 + i // 12, i % 12 + 1, 0.0, 0.0) for i in range(122)]
+    feats = spark.createDataFrame(rows, f"series STRING, year INT, month INT, {models.TARGET} DOUBLE, mon_sin DOUBLE")
+    s = models.time_series_splits(feats, spark.createDataFrame([("2010-01", 2010 * 12)], "cutoff_ym STRING, cutoff_key INT"))
     counts = {(r["split"], r["role"]): r["n"] for r in s.groupBy("split", "role").agg(F.count("*").alias("n")).collect()}
     assert counts == {(0, "train"): 32, (0, "valid"): 30, (1, "train"): 62, (1, "valid"): 30, (2, "train"): 92, (2, "valid"): 30}
 

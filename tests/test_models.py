@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators import models
 from panelcast.plans import backtest, features, modelling, normals
 from tests.oracle import assert_matches
 
@@ -55,6 +56,31 @@ def test_time_series_splits_sql(spark, sf001):
     )
 
 
+def test_standardized_features_match_loop(spark):
+    # Made-up rows: one feature varies, one is constant until row 110, one has a null.
+    rows = [("a", 2000 + i // 12, i % 12 + 1, float(i % 7), 1.0 if i < 110 else 2.0, None if i == 5 else 0.5, 0.1 * i) for i in range(130)]
+    rows.append(("a", 2015, 1, 3.0, 1.0, 1.0, None))
+    feats = spark.createDataFrame(rows, "series string, year int, month int, anom_lag1 double, anom_lag12 double, mon_sin double, target_anom_t_plus_1 double")
+    cutoffs = spark.createDataFrame([("2009-12", 2009 * 12 + 11), ("2010-10", 2010 * 12 + 9), ("2005-01", 2005 * 12)], "cutoff_ym string, cutoff_key int")
+    got = {(r["cutoff_ym"], r["split"], r["year"] * 12 + r["month"] - 1 - 24000, r["feature"]): r for r in models.standardize_features(feats, cutoffs).collect()}
+    want = {}
+    for ym, n in (("2009-12", 120), ("2010-10", 130)):
+        v = n // 4
+        for split, train, used in [(-1, n, n)] + [(i, n - (3 - i) * v, n - (3 - i) * v + v) for i in range(3)]:
+            for name, at in (("anom_lag1", 3), ("anom_lag12", 4)):
+                x = np.array([r[at] for r in rows[:used]])
+                mean, sd = x[:train].mean(), x[:train].std() or 1.0
+                want.update({(ym, split, i, name): (mean, sd, (x[i] - mean) / sd) for i in range(used)})
+    assert got.keys() == want.keys()
+    for key, expected in want.items():
+        np.testing.assert_allclose([got[key][c] for c in ("mean", "scale", "value_scaled")], expected, rtol=1e-9, atol=1e-9)
+
+
+def test_repeated_training_rows_are_neither_sorted_nor_shuffled(spark, sf001):
+    plan = modelling.training_sets(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan.split("Window")[0] and "Aggregate" not in plan.split("Join")[0]
+
+
 def _groups(spark, base, names):
     feats = features.feature_table(spark, base).filter(F.col("series").isin(names))
     ts = modelling.training_sets(spark, base).filter(F.col("series").isin(names))
@@ -118,7 +144,7 @@ def brute_roll(hist, model, cutoff_key, horizons=60):
 
 
 def test_recursive_matches_loop(spark, sf001, picked):
-    models = {(r["series"], r["cutoff_ym"]): r for r in modelling.fit_ridge(spark, sf001).filter(F.col("series").isin(picked)).collect()}
+    fitted = {(r["series"], r["cutoff_ym"]): r for r in modelling.fit_ridge(spark, sf001).filter(F.col("series").isin(picked)).collect()}
     cut = {r["cutoff_ym"]: r["cutoff_key"] for r in backtest.backtest_cutoffs(spark, sf001).filter("plan_id = 1").collect()}
     hist = {}
     for r in backtest.filled_history(spark, sf001).filter(F.col("series").isin(picked)).orderBy("k").collect():
@@ -131,7 +157,7 @@ def test_recursive_matches_loop(spark, sf001, picked):
         for r in backtest.forecast_targets(spark, sf001).filter(F.col("series").isin(picked)).collect()
     }
     expected = 0
-    for key, m in models.items():
+    for key, m in fitted.items():
         preds = brute_roll(hist[key], m, cut[key[1]])
         for h, p in enumerate(preds, start=1):
             g = got[key + (h,)]
