@@ -48,6 +48,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def per_key(rows: DataFrame, keys: list[str], *sums: Column) -> DataFrame:
+    """``rows.groupBy(*keys).agg(*sums)``, to be joined with ``rows`` on the same keys.
+
+    The keys are grouped as one struct, so that the join deals its rows out by
+    itself and Spark can split the rows of a hot key; after a plain ``groupBy``
+    the join would share its partitions, which cannot be split.
+    """
+    return rows.groupBy(F.struct(*keys).alias("_keys")).agg(*sums).select("_keys.*", "*").drop("_keys")
+
+
 def row_key(text: str = "text") -> Column:
     """Tells rows with the same id but other texts apart."""
     return F.xxhash64(F.col(text))

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import durable
+from panelcast.llm.common import durable, per_key
 
 
 def _point_to_smallest(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to the smallest node next to it (or to the node itself)."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    least = per_key(both, ["a"], F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _smaller_neighbours_together(edges: DataFrame) -> DataFrame:
     """Link the smaller neighbours of every node, and the node, to the smallest of them; each edge has ``b < a``."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    least = per_key(edges, ["a"], F.min("b").alias("m"))
     return edges.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a > b")
 
 
