@@ -1,8 +1,10 @@
-"""Licence notices in texts, found by comparing word bigrams with known notices, with Spark functions alone."""
+"""Licence notices in texts, found by comparing word pairs with known notices, with Spark functions alone."""
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,43 +28,100 @@ NOTICES = [
     ("all-rights-reserved", "All rights reserved."),
 ]
 
-WORD = "[a-z0-9]+"
+#: What separates words, once letters are lower case.
+BETWEEN = "[^a-z0-9]+"
 
 
-def _bigrams(words: Column) -> Column:
-    return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1), lambda a, b: F.concat_ws(" ", a, b)))
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, where ``value`` is worked out once however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
 
 
-def notices_in(text: str = "text", notices: list[tuple[str, str]] = NOTICES, dice: float = 0.8) -> Column:
-    """Array of ``license, similarity`` for the lines, paragraphs and the whole of a text that resemble a notice.
+def _word_pairs(text: str) -> list[str]:
+    words = re.sub(BETWEEN, " ", text.lower()).split()
+    return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
+
 
-    The similarity is the Dice coefficient of the sets of word bigrams.  It can
-    only reach ``dice`` if the sets' sizes are close enough, so sizes decide
-    first which notices are compared.
+def _known(notices: list[tuple[str, str]], dice: float) -> tuple[Column, list[str]]:
+    """The notices as an array of ``license, pairs``, and word pairs of which every run that resembles a notice has one.
+
+    A run can lack only so many pairs of a notice and still reach ``dice``.  One
+    more than that are taken from each, those that the fewest licences use and
+    the longest first, as they are rare in other texts.
+    """
+    spelled = [(name, pairs) for name, notice in notices if (pairs := _word_pairs(notice))]
+    users: dict[str, set[str]] = {}
+    for name, pairs in spelled:
+        for pair in pairs:
+            users.setdefault(pair, set()).add(name)
+    rare = set()
+    for _, pairs in spelled:
+        lacking = len(pairs) - math.ceil(len(pairs) * dice / (2 - dice) - 1e-9)
+        rare.update(sorted(pairs, key=lambda p: (len(users[p]), -len(p), p))[: lacking + 1])
+    known = [F.struct(F.lit(name).alias("license"), F.split(F.lit(",".join(pairs)), ",").alias("pairs")) for name, pairs in spelled]
+    return F.array(*known), sorted(rare)
+
+
+def _reach(beside: Column, expected: Column, dice: float) -> Column:
+    """How many of the pairs ``beside`` a place belong to a run that has most of the ``expected`` ones and little else."""
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("n"), F.lit(0.0).alias("best"), F.lit(0).alias("reach"))
+
+    def further(so_far: Column, pair: Column) -> Column:
+        total = so_far["sum"] + F.when(F.array_contains(expected, pair), 2 - dice).otherwise(-dice)
+        return _with(total, lambda t: F.struct(
+            t.alias("sum"),
+            (so_far["n"] + 1).alias("n"),
+            F.greatest(t, so_far["best"]).alias("best"),
+            F.when(t > so_far["best"], so_far["n"] + 1).otherwise(so_far["reach"]).alias("reach"),
+        ))
+
+    return F.aggregate(beside, start, further, lambda end: end["reach"])
+
+
+def notices_in(text: str = "text", notices: list[tuple[str, str]] = NOTICES, dice: float = 0.8) -> Column:
+    """Array of ``license, similarity`` for the runs of words, anywhere in a text, that resemble a notice.
+
+    The similarity is the Dice coefficient of the sets of word pairs.  Runs are
+    laid around each rare pair of a notice and reach as far to both sides as
+    that brings them closer to it, at most half as far again as the notice.
+    Line breaks, comment marks and other words around a notice do not matter.
+    Where several notices fit, the one with the most pairs in common counts, so
+    that a licence is not taken for another with a similar notice.
     """
-    known = []
-    for license_name, notice in notices:
-        words = re.findall(WORD, notice.lower())
-        pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
-        known.append(F.struct(F.lit(license_name).alias("license"), F.array(*map(F.lit, pairs)).alias("pairs")))
-        low, high = len(pairs) * dice / (2 - dice), len(pairs) * (2 - dice) / dice
-        known[-1] = (known[-1], low, high)
-    least, most = min(k[1] for k in known), max(k[2] for k in known)
-
-    lower = F.lower(F.coalesce(F.col(text), F.lit("")))
-    parts = F.array_distinct(F.concat(F.split(lower, r"\r?\n"), F.split(lower, r"\r?\n\s*\n"), F.array(lower)))
-    spelled = F.filter(F.transform(parts, lambda p: F.regexp_extract_all(p, F.lit(WORD), F.lit(0))), lambda w: F.size(w) > least)
-    pairs = F.filter(F.transform(spelled, _bigrams), lambda p: F.size(p).between(least, most))
-
-    def alike(p: Column) -> Column:
-        def one(notice: Column, low: float, high: float) -> Column:
-            shared = F.size(F.array_intersect(p, notice["pairs"]))
-            score = F.when(F.size(p).between(low, high), 2.0 * shared / (F.size(p) + F.size(notice["pairs"]))).otherwise(0.0)
-            return F.struct(notice["license"].alias("license"), score.alias("similarity"))
-
-        return F.filter(F.array(*(one(*k) for k in known)), lambda m: m["similarity"] >= dice)
-
-    return F.flatten(F.transform(pairs, alike))
+    known, rare = _known(notices, dice)
+
+    def match(pairs: Column, at: Column, notice: Column) -> Column:
+        def around(place: Column) -> Column:
+            before, after = place - 1, F.size(notice["pairs"]) - place
+            room = F.least(at - 1, F.ceil(before * 1.5).cast("int"))
+            left = _reach(F.reverse(F.slice(pairs, at - room, room)), F.slice(notice["pairs"], F.lit(1), before), dice)
+            right = _reach(F.slice(pairs, at + 1, F.ceil(after * 1.5).cast("int")), F.slice(notice["pairs"], place + 1, after), dice)
+            return _with(F.struct(left.alias("left"), right.alias("right")), lambda r: F.slice(pairs, at - r["left"], r["left"] + 1 + r["right"]))
+
+        run = _with(F.array_position(notice["pairs"], pairs[at - 1]).cast("int"), around)
+
+        def compared(run: Column) -> Column:
+            shared = F.size(F.array_intersect(run, notice["pairs"]))
+            return _with(shared, lambda s: F.struct(
+                s.alias("shared"),
+                (2.0 * s / (F.size(F.array_distinct(run)) + F.size(notice["pairs"]))).alias("similarity"),
+                notice["license"].alias("license"),
+            ))
+
+        return _with(run, compared)
+
+    def closest(pairs: Column, at: Column) -> Column:
+        fitting = F.filter(known, lambda n: F.array_contains(n["pairs"], pairs[at - 1]))
+        alike = F.filter(F.transform(fitting, lambda n: match(pairs, at, n)), lambda m: m["similarity"] >= dice)
+        return _with(alike, lambda ms: _with(F.array_max(ms), lambda best: F.filter(ms, lambda m: (m["shared"] == best["shared"]) & (m["similarity"] == best["similarity"]))))
+
+    def found(pairs: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1))), lambda i: F.get(pairs, i - 1).isin(rare))
+        return F.flatten(F.transform(places, lambda at: closest(pairs, at)))
+
+    words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), BETWEEN, " ")), " ")
+    pairs = _with(words, lambda w: F.zip_with(F.slice(w, F.lit(1), F.size(w) - 1), F.slice(w, F.lit(2), F.size(w)), lambda a, b: F.concat(a, F.lit(" "), b)))
+    return F.transform(_with(pairs, found), lambda m: F.struct(m["license"].alias("license"), m["similarity"].alias("similarity")))
 
 
 def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, dice: float = 0.8) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import textwrap
 
 from panelcast.llm import decontamination, language_id, license_notices, toxicity, web_archive
 
@@ -48,6 +49,31 @@ def test_licenses(spark):
     assert got == {1: ["MIT"], 2: [], 3: [], 4: [], 5: sorted({n for n, _ in license_notices.NOTICES})}
 
 
+def _commented(notice, mark="# ", width=60):
+    """The notice as a comment block above code."""
+    return "\n".join(["import os", "", *(mark + line for line in ["tool.py - counts words", "", *textwrap.wrap(notice, width), "", "See the manual."]), "print(os.name)"])
+
+
+def test_licenses_among_other_words(spark):
+    # Made-up texts around real notices.
+    notices = {}
+    for name, notice in license_notices.NOTICES:
+        notices.setdefault(name, []).append(notice)
+    cases = [
+        (_commented(notices["GPL-3.0"][1]), ["GPL-3.0"]),
+        (_commented(notices["GPL-2.0"][0], " * ", 40), ["GPL-2.0"]),
+        (_commented("Copyright 2020 Acme Inc. " + notices["MIT"][1]), ["MIT"]),
+        ("Copyright 2020 Acme Inc. All rights reserved.", ["all-rights-reserved"]),
+        ("The tool counts words and lines. Released under the MIT License. It needs no settings and runs anywhere.", ["MIT"]),
+        ("word " * 3000 + "Licensed under the Apache\n// License, Version 2.0 " + "word " * 3000 + "all rights reserved", ["Apache-2.0", "all-rights-reserved"]),
+        ("Released under the MIT License. " * 3, ["MIT"]),
+        ("All the rights of the house were reserved under the license of the town, version 2.0.", []),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r["doc_id"]: (r["licenses"], r["licensed"]) for r in license_notices.scan_licenses(docs).collect()}
+    assert got == {i: (names, bool(names)) for i, (_, names) in enumerate(cases)}
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up insults stand for toxic words.
     rng = random.Random(1)
