@@ -9,7 +9,50 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Licence name and a notice that stands for it.
+#: What sentences call each licence, and its short names.
+NAMES = {
+    "MIT": (["the MIT License", "the Expat License", "an MIT-style license"], ["MIT"]),
+    "ISC": (["the ISC License"], ["ISC"]),
+    "BSD": (["the BSD License", "a BSD-style license", "the 2-Clause BSD License", "the 3-Clause BSD License", "the BSD 2-Clause License", "the BSD 3-Clause License", "the New BSD License"], ["BSD", "BSD-2-Clause", "BSD-3-Clause"]),
+    "Apache-2.0": (["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache License v2.0", "the Apache 2.0 License"], ["Apache-2.0", "Apache License 2.0"]),
+    "Apache": (["the Apache License", "the Apache Software License"], ["Apache"]),
+    "MPL-2.0": (["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the Mozilla Public License, v. 2.0", "the Mozilla Public License v2.0", "the MPL 2.0"], ["MPL-2.0"]),
+    "Unlicense": (["the Unlicense"], ["Unlicense"]),
+    "CC0-1.0": (["the CC0 1.0 Universal License", "the Creative Commons Zero v1.0 Universal License", "the CC0 1.0 Universal Public Domain Dedication"], ["CC0", "CC0-1.0"]),
+}
+for short, title, versions in [("GPL", "GNU General Public License", ["1.0", "2.0", "3.0"]), ("LGPL", "GNU Lesser General Public License", ["2.0", "2.1", "3.0"]), ("AGPL", "GNU Affero General Public License", ["1.0", "3.0"])]:
+    NAMES[short] = ([f"the {title}", f"the GNU {short}", f"the {short}"], [short])
+    for version in versions:
+        v = version.removesuffix(".0")
+        NAMES[f"{short}-{version}"] = (
+            [f"the {name} {form}" for name in (title, f"GNU {short}", short) for form in dict.fromkeys([f"version {v}", f"v{v}", v, f"v{version}", version])] + [f"version {v} of the {title}", f"the {short}v{v}"],
+            [f"{short}-{version}", f"{short}v{v}", f"{short} v{v}", f"{short} {v}"],
+        )
+for code, title in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for version, scope in [("4.0", "International"), ("3.0", "Unported")]:
+        NAMES[f"CC-{code}-{version}"] = ([f"a Creative Commons {title} {version} {scope} License", f"the Creative Commons {title} {version} License"], [f"CC {code} {version}", f"CC-{code} {version}"])
+
+
+def _short_notices(names: list[str], short_names: list[str]) -> list[str]:
+    """Usual short wordings, each with so many words of the name that the others alone do not resemble it."""
+    notices = []
+    for name in names:
+        notices += [f"{start} {name}" for start in (["Licensed under", "Terms of"] if len(re.findall(r"\w+", name)) > 2 else ["Under"])]
+        notices.append(f"OSI Approved :: {name.split(' ', 1)[1]}")
+    for name in short_names:
+        notices += [f"{start} {name}" for start in ("Licensed under", "Released under", "Distributed under", "License-Identifier:")]
+        if name != "Apache-2.0":  # a web server's name and version would do
+            notices.append(f"License: {name}")
+        if name.isalnum():
+            notices.append(f"{name} licensed")
+    return notices
+
+
+def _gnu_header(title: str, version: str) -> str:
+    return f"This program is free software: you can redistribute it and/or modify it under the terms of the {title} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+
+
+#: Licence name and a notice that stands for it: standard headers and short wordings.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
@@ -26,6 +69,13 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("all-rights-reserved", "All rights reserved."),
+    ("LGPL-3.0", _gnu_header("GNU Lesser General Public License", "3")),
+    ("LGPL-2.1", _gnu_header("GNU Lesser General Public License", "2.1")),
+    ("AGPL-3.0", _gnu_header("GNU Affero General Public License", "3")),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
+    *((licence, notice) for licence, names in NAMES.items() for notice in _short_notices(*names)),
 ]
 
 #: What separates words, once letters are lower case.
@@ -85,8 +135,9 @@ def notices_in(text: str = "text", notices: list[tuple[str, str]] = NOTICES, dic
     laid around each rare pair of a notice and reach as far to both sides as
     that brings them closer to it, at most half as far again as the notice.
     Line breaks, comment marks and other words around a notice do not matter.
-    Where several notices fit, the one with the most pairs in common counts, so
-    that a licence is not taken for another with a similar notice.
+    Where several notices fit, the one with the most pairs in common, less those
+    that the run lacks, counts, so that a licence is not taken for another with
+    a similar notice.
     """
     known, rare = _known(notices, dice)
 
@@ -96,16 +147,18 @@ def notices_in(text: str = "text", notices: list[tuple[str, str]] = NOTICES, dic
             room = F.least(at - 1, F.ceil(before * 1.5).cast("int"))
             left = _reach(F.reverse(F.slice(pairs, at - room, room)), F.slice(notice["pairs"], F.lit(1), before), dice)
             right = _reach(F.slice(pairs, at + 1, F.ceil(after * 1.5).cast("int")), F.slice(notice["pairs"], place + 1, after), dice)
-            return _with(F.struct(left.alias("left"), right.alias("right")), lambda r: F.slice(pairs, at - r["left"], r["left"] + 1 + r["right"]))
+            return _with(F.struct(left.alias("left"), right.alias("right")), lambda r: F.struct((at - r["left"]).alias("start"), (at + r["right"]).alias("end")))
 
         run = _with(F.array_position(notice["pairs"], pairs[at - 1]).cast("int"), around)
 
         def compared(run: Column) -> Column:
-            shared = F.size(F.array_intersect(run, notice["pairs"]))
-            return _with(shared, lambda s: F.struct(
-                s.alias("shared"),
-                (2.0 * s / (F.size(F.array_distinct(run)) + F.size(notice["pairs"]))).alias("similarity"),
+            words = F.slice(pairs, run["start"], run["end"] - run["start"] + 1)
+            return _with(F.size(F.array_intersect(words, notice["pairs"])), lambda shared: F.struct(
+                (2 * shared - F.size(notice["pairs"])).alias("weight"),
+                (2.0 * shared / (F.size(F.array_distinct(words)) + F.size(notice["pairs"]))).alias("similarity"),
                 notice["license"].alias("license"),
+                run["start"].alias("start"),
+                run["end"].alias("end"),
             ))
 
         return _with(run, compared)
@@ -113,15 +166,22 @@ def notices_in(text: str = "text", notices: list[tuple[str, str]] = NOTICES, dic
     def closest(pairs: Column, at: Column) -> Column:
         fitting = F.filter(known, lambda n: F.array_contains(n["pairs"], pairs[at - 1]))
         alike = F.filter(F.transform(fitting, lambda n: match(pairs, at, n)), lambda m: m["similarity"] >= dice)
-        return _with(alike, lambda ms: _with(F.array_max(ms), lambda best: F.filter(ms, lambda m: (m["shared"] == best["shared"]) & (m["similarity"] == best["similarity"]))))
+        return _with(alike, lambda ms: _with(F.array_max(ms), lambda best: F.filter(ms, lambda m: (m["weight"] == best["weight"]) & (m["similarity"] == best["similarity"]))))
 
     def found(pairs: Column) -> Column:
         places = F.filter(F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1))), lambda i: F.get(pairs, i - 1).isin(rare))
-        return F.flatten(F.transform(places, lambda at: closest(pairs, at)))
+        return F.array_distinct(F.flatten(F.transform(places, lambda at: closest(pairs, at))))
+
+    def not_outdone(matches: Column) -> Column:
+        def outdone(m: Column, i: Column) -> Column:
+            near = F.slice(matches, F.greatest(i - 99, F.lit(1)), F.lit(200))  # matches are in order of place
+            return F.exists(near, lambda o: (o["weight"] > m["weight"]) & (o["start"] <= m["end"]) & (o["end"] >= m["start"]))
+
+        return F.filter(matches, lambda m, i: ~outdone(m, i))
 
     words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), BETWEEN, " ")), " ")
     pairs = _with(words, lambda w: F.zip_with(F.slice(w, F.lit(1), F.size(w) - 1), F.slice(w, F.lit(2), F.size(w)), lambda a, b: F.concat(a, F.lit(" "), b)))
-    return F.transform(_with(pairs, found), lambda m: F.struct(m["license"].alias("license"), m["similarity"].alias("similarity")))
+    return F.transform(_with(_with(pairs, found), not_outdone), lambda m: F.struct(m["license"].alias("license"), m["similarity"].alias("similarity")))
 
 
 def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, dice: float = 0.8) -> DataFrame:

@@ -74,6 +74,40 @@ def test_licenses_among_other_words(spark):
     assert got == {i: (names, bool(names)) for i, (_, names) in enumerate(cases)}
 
 
+def test_licenses_in_usual_wordings(spark):
+    # Made-up texts around usual wordings.
+    gnu = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    cases = {
+        "Licensed under the MIT License.": ["MIT"],
+        "This project is released under the MIT License.": ["MIT"],
+        "The code is available under the terms of the MIT license, see LICENSE.": ["MIT"],
+        "License: MIT": ["MIT"],
+        "License: Apache-2.0": ["Apache"],
+        "Licensed under the GNU General Public License.": ["GPL"],
+        "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "Distributed under the Apache License 2.0.": ["Apache-2.0"],
+        '{"name": "tool", "license": "ISC"}': ["ISC"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        gnu.format("Lesser", "2.1"): ["LGPL-2.1"],
+        gnu.format("Lesser", "3"): ["LGPL-3.0"],
+        gnu.format("Affero", "3"): ["AGPL-3.0"],
+        "This tool is licensed under the GNU General Public License v2.0.": ["GPL-2.0"],
+        "The program is free software under the GNU GPL, version 3.": ["GPL-3.0"],
+        "Released under the GNU Affero General Public License.": ["AGPL"],
+        "It is licensed under the GNU General Public License, version 1.": ["GPL-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This file is distributed under the 3-clause BSD license.": ["BSD"],
+        "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License": ["CC-BY-SA-4.0"],
+        "This article is licensed under a Creative Commons Attribution 3.0 Unported License.": ["CC-BY-3.0"],
+        "This project is released under the terms of the town, version 2.0 of the house.": [],
+        "SPDX-License-Identifier: Other-9": [],
+        "He studied under MIT professors and wrote about Apache 2.0 as a web server.": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r["doc_id"]: r["licenses"] for r in license_notices.scan_licenses(docs).collect()}
+    assert {text: got[i] for i, text in enumerate(cases)} == cases
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up insults stand for toxic words.
     rng = random.Random(1)
