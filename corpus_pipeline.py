@@ -15,8 +15,11 @@ from panelcast.llm.piece_codec import encode_texts
 from panelcast.llm.pieces import model_path
 from panelcast.llm.repeated_passages import remove_repeats
 
-#: A text this far from all language profiles is no prose.
+#: A text this far from all language profiles is in none of these languages.  Short labelled
+#: texts that no profile had seen scored 0.08 and more, texts in other scripts up to 0.03.
 LEAST_LANGUAGE_SCORE = 0.05
+#: Texts with fewer letters are too short to judge.
+LEAST_LETTERS = 15
 
 
 def _with_cut_texts(docs: DataFrame, cut: DataFrame) -> DataFrame:
@@ -28,9 +31,10 @@ def _with_cut_texts(docs: DataFrame, cut: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts unlike every language that the table's labels teach."""
+    """Drop texts without letters and texts unlike every language that the table's labels teach; keep those too short to judge."""
     judged = identify_languages(docs, learn_profiles(docs))
-    return judged.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    too_short = ~F.col("text").rlike(rf"(?s)^(?:\P{{L}}*+\p{{L}}){{{LEAST_LETTERS}}}")
+    return judged.where((F.col("lang_pred") != "und") & ((F.col("score") >= LEAST_LANGUAGE_SCORE) | too_short)).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Language identification with hyperdimensional letter-gram profiles."""
 
-from __future__ import annotations
-
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,16 +8,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Components of every vector, and letters of a gram.
-DIMENSIONS, GRAM = 512, 3
+#: Components of every vector, and letters of a gram.  Chance alone gives unlike texts a cosine of about 1 / sqrt(DIMENSIONS).
+DIMENSIONS, GRAM = 8192, 3
 #: Labelled documents that profiles are learned from, on average, if there are more.
 LEARNED_ROWS = 20_000
+#: Tasks that the learned documents are dealt to.
+LEARNING_TASKS = 24
 #: Bits per letter in the number of a gram.
 BITS = 21
 
 
 class GramVectors:
-    """Random vectors of letters, bound into vectors of letter grams on first sight.
+    """Random vectors of letters, bound into vectors of letter grams.
 
     A letter's vector of plus and minus ones comes from its code point.  A gram
     is the product of its letters' vectors, each rotated by its place, so that
@@ -29,27 +30,29 @@ class GramVectors:
         codes = np.arange(0x110000)
         self.letter = np.fromiter(map(str.isalpha, map(chr, codes)), bool, len(codes))
         self.letters: dict[int, np.ndarray] = {}
-        self.grams = np.empty(0, np.int64)
-        self.vectors = np.empty((0, DIMENSIONS), np.float32)
 
     def _letter(self, code: int) -> np.ndarray:
         if code not in self.letters:
-            self.letters[code] = np.random.default_rng(code).choice(np.array([-1, 1], np.float32), DIMENSIONS)
+            if len(self.letters) >= 10_000:
+                self.letters.clear()
+            self.letters[code] = np.random.default_rng(code).choice(np.array([-1, 1], np.int8), DIMENSIONS)
         return self.letters[code]
 
-    def _gram(self, gram: int) -> np.ndarray:
-        codes = [(gram >> (BITS * i)) & ((1 << BITS) - 1) for i in range(GRAM)]
-        return np.prod([np.roll(self._letter(c), i) for i, c in enumerate(codes)], axis=0)
-
     def _of(self, grams: np.ndarray) -> np.ndarray:
-        new = np.setdiff1d(grams, self.grams)
-        if len(new):
-            if len(self.grams) > 50_000:
-                self.grams, self.vectors, new = self.grams[:0], self.vectors[:0], grams
-            known = np.concatenate([self.grams, new])
-            order = np.argsort(known)
-            self.grams, self.vectors = known[order], np.concatenate([self.vectors, [self._gram(g) for g in new.tolist()]])[order].astype(np.float32)
-        return self.vectors[np.searchsorted(self.grams, grams)]
+        vectors = np.ones((len(grams), DIMENSIONS), np.int8)
+        for i in range(GRAM):
+            codes, which = np.unique((grams >> (BITS * i)) & ((1 << BITS) - 1), return_inverse=True)
+            vectors *= np.stack([np.roll(self._letter(c), i) for c in codes.tolist()])[which]
+        return vectors.astype(np.float32)
+
+    def summed(self, grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Weighted sums of the grams' vectors, one for each row of ``weights``."""
+        return sum((weights[:, at : at + 100] @ self._of(grams[at : at + 100]) for at in range(0, len(grams), 100)), np.zeros((len(weights), DIMENSIONS)))
+
+    def products(self, grams: np.ndarray, prototypes: np.ndarray) -> np.ndarray:
+        """Products of each gram's vector, scaled to length one, with each prototype."""
+        parts = [self._of(grams[at : at + 100]) @ prototypes.T for at in range(0, len(grams), 100)]
+        return np.concatenate([np.zeros((0, len(prototypes)), np.float32), *parts]) / np.sqrt(DIMENSIONS)
 
     def _spelled(self, text: str | None) -> np.ndarray:
         """Grams of the lower-cased letters, where anything between words is one mark."""
@@ -60,18 +63,16 @@ class GramVectors:
             return codes[:0]
         return sum(codes[i : len(codes) - GRAM + 1 + i] << (BITS * i) for i in range(GRAM))
 
-    def bundles(self, texts: list[str | None]) -> np.ndarray:
-        """Sum of the gram vectors of each text, scaled to length one; zero without letters."""
-        out = np.zeros((len(texts), DIMENSIONS), np.float32)
-        counted = [np.unique(self._spelled(t), return_counts=True) for t in texts]
-        grams, column = np.unique(np.concatenate([g for g, _ in counted]), return_inverse=True)
-        if not len(grams):
-            return out
-        table = np.zeros((len(texts), len(grams)), np.float32)
-        table[np.repeat(np.arange(len(texts)), [len(g) for g, _ in counted]), column] = np.concatenate([n for _, n in counted])
-        for at in range(0, len(grams), 20_000):
-            out += table[:, at : at + 20_000] @ self._of(grams[at : at + 20_000])
-        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    def counted(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All grams of some texts; then, for each gram of each text, the text's place, the gram's place and its share.
+
+        The squares of a text's shares sum to one, so the sum of its grams'
+        vectors with these weights has length one but for chance.
+        """
+        counts = [np.unique(self._spelled(t), return_counts=True) for t in texts]
+        grams, column = np.unique(np.concatenate([np.empty(0, np.int64), *(g for g, _ in counts)]), return_inverse=True)
+        shares = np.concatenate([np.empty(0), *(n / np.linalg.norm(n) for _, n in counts if len(n))])
+        return grams, np.repeat(np.arange(len(texts)), [len(g) for g, _ in counts]), column, shares
 
 
 _VECTORS: list[GramVectors] = []
@@ -95,8 +96,8 @@ def learn_profiles(labelled: DataFrame, rows: int = LEARNED_ROWS) -> Profiles:
     """Profiles from documents with ``text`` and a non-null ``lang``.
 
     Of more than ``rows`` documents, a share that gives about so many is used,
-    picked by a hash of the text.  Tasks send sums of vectors, not texts, and
-    the driver gets one vector per language.
+    picked by a hash of the text.  Few tasks sum their vectors, and the driver
+    gets one vector per language.
     """
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
     share = min(1.0, rows / max(1, labelled.count()))
@@ -105,21 +106,54 @@ def learn_profiles(labelled: DataFrame, rows: int = LEARNED_ROWS) -> Profiles:
     def summed(batches):
         sums: dict[str, np.ndarray] = {}
         for whole in batches:
-            for at in range(0, len(whole), 200):
-                batch = whole.iloc[at : at + 200]
-                vectors = _vectors().bundles(batch["text"].tolist())
-                for lang, rows_of in batch.groupby("lang").indices.items():
-                    sums[lang] = sums.get(lang, 0) + vectors[rows_of].sum(axis=0, dtype=np.float64)
+            for at in range(0, len(whole), 400):
+                batch = whole.iloc[at : at + 400]
+                languages, of_text = np.unique(batch["lang"].to_numpy(str), return_inverse=True)
+                grams, text, column, shares = _vectors().counted(batch["text"].tolist())
+                weights = np.bincount(of_text[text] * len(grams) + column, shares, len(languages) * len(grams)).reshape(len(languages), len(grams))
+                for lang, total in zip(languages.tolist(), _vectors().summed(grams, weights)):
+                    sums[lang] = sums.get(lang, 0) + total
         for lang, total in sums.items():
-            yield pd.DataFrame({"lang": lang, "place": np.arange(DIMENSIONS, dtype=np.int32), "value": total})
+            yield pd.DataFrame({"lang": [lang], "total": [total]})
 
-    totals = sample.mapInPandas(summed, "lang string, place int, value double").groupBy("lang", "place").agg(F.sum("value").alias("value")).toPandas()
-    if not len(totals):
+    def added(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"lang": parts["lang"].iloc[:1], "total": [np.sum(parts["total"].tolist(), axis=0)]})
+
+    schema = "lang string, total array<double>"
+    table = sample.repartition(LEARNING_TASKS).mapInPandas(summed, schema).groupBy("lang").applyInPandas(added, schema).toPandas().sort_values("lang")
+    if not len(table):
         return Profiles([], np.zeros((0, DIMENSIONS), np.float32))
-    table = totals.pivot(index="lang", columns="place", values="value").sort_index()
-    prototypes = table.to_numpy(np.float64)
+    prototypes = np.array(table["total"].tolist(), np.float64)
     norms = np.linalg.norm(prototypes, axis=1, keepdims=True)
-    return Profiles(list(table.index), (prototypes / np.maximum(norms, 1e-9)).astype(np.float32))
+    return Profiles(table["lang"].tolist(), (prototypes / np.maximum(norms, 1e-9)).astype(np.float32))
+
+
+class GramScores:
+    """Products of grams with the prototypes, worked out on first sight, so that a text costs a few sums."""
+
+    def __init__(self, profiles: Profiles):
+        self.profiles = profiles
+        self._forget()
+
+    def _forget(self):
+        self.grams, self.scores = np.empty(0, np.int64), np.empty((0, len(self.profiles.languages)), np.float32)
+
+    def _of(self, grams: np.ndarray) -> np.ndarray:
+        if len(self.grams) > 500_000:
+            self._forget()
+        new = np.setdiff1d(grams, self.grams)
+        if len(new):
+            known = np.concatenate([self.grams, new])
+            order = np.argsort(known)
+            self.grams, self.scores = known[order], np.concatenate([self.scores, _vectors().products(new, self.profiles.prototypes)])[order]
+        return self.scores[np.searchsorted(self.grams, grams)]
+
+    def cosines(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Cosine of each text with each prototype, and whether the text has letters."""
+        grams, text, column, shares = _vectors().counted(texts)
+        scores = self._of(grams)
+        cosines = [np.bincount(text, shares * scores[column, k], len(texts)) for k in range(scores.shape[1])]
+        return np.stack(cosines, axis=1), np.bincount(text, minlength=len(texts)) > 0
 
 
 def language_of(text: Column | str, profiles: Profiles) -> Column:
@@ -130,15 +164,15 @@ def language_of(text: Column | str, profiles: Profiles) -> Column:
     """
 
     @F.pandas_udf("lang_pred string, score double")
-    def closest(texts: pd.Series) -> pd.DataFrame:
-        names, scores = [], []
-        for at in range(0, len(texts), 200):
-            vectors = _vectors().bundles(texts.iloc[at : at + 200].tolist())
-            known = vectors.any(axis=1) & bool(profiles.languages)
-            cosines = vectors @ profiles.prototypes.T if profiles.languages else np.zeros((len(vectors), 1))
-            names += [profiles.languages[i] if k else "und" for i, k in zip(cosines.argmax(axis=1), known)]
-            scores += np.where(known, cosines.max(axis=1).clip(0, 1), 0.0).tolist()
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+    def closest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        gram_scores = GramScores(profiles)
+        for texts in batches:
+            names, scores = ["und"] * len(texts), np.zeros(len(texts))
+            for at in range(0, len(texts) if profiles.languages else 0, 200):
+                cosines, known = gram_scores.cosines(texts.iloc[at : at + 200].tolist())
+                names[at : at + 200] = [profiles.languages[i] if k else "und" for i, k in zip(cosines.argmax(axis=1), known)]
+                scores[at : at + 200] = np.where(known, cosines.max(axis=1).clip(0, 1), 0.0)
+            yield pd.DataFrame({"lang_pred": names, "score": scores})
 
     return closest(text)
 

@@ -4,6 +4,7 @@ import gzip
 import random
 import textwrap
 
+import corpus_pipeline
 from panelcast.llm import decontamination, language_id, license_notices, toxicity, web_archive
 
 # Made-up sentences for the test.
@@ -29,6 +30,28 @@ def test_languages(spark):
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_only_texts_in_unknown_languages_are_dropped(spark):
+    # Made-up sentences for the test.
+    unknown = [
+        "Вчера вечером мы долго гуляли по старому городу и говорили о книгах",
+        "Я люблю пить чай утром, а потом идти на работу",
+        "Χθες το βράδυ περπατήσαμε στην παλιά πόλη και μιλήσαμε για βιβλία",
+        "Μου αρέσει να πίνω τσάι το πρωί",
+        "昨天晚上我们在老城里散步了很久谈论书籍",
+        "我喜欢在早晨喝茶然后去上班因为天气很好",
+        "مشينا مساء أمس طويلا في المدينة القديمة وتحدثنا عن الكتب",
+        "أحب أن أشرب الشاي في الصباح",
+        "나는 아침에 차를 마시는 것을 좋아합니다",
+        "אני אוהב לשתות תה בבוקר",
+    ]
+    known = ["the walk through the garden", "der lange weg durch den wald", "Xyz!", "Ok.", "Чай"]
+    rows = [(_shuffled(ENGLISH if i % 2 else GERMAN, i), "en" if i % 2 else "de") for i in range(40)]
+    docs = spark.createDataFrame(rows + [(t, None) for t in unknown + known + ["12 + 3!", None]], "text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r["text"] for r in kept.where("lang is null").collect()) == sorted(known)
+    assert kept.where("lang is not null").count() == len(rows)
+
+
 def test_leaks(spark):
     item = "One two, three four five six seven eight nine ten eleven"
     benchmark = spark.createDataFrame([(7, item), (10, "Short Item"), (11, None), (12, "...")], "item_id long, text string")
