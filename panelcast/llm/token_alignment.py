@@ -64,7 +64,7 @@ class ByteLevelTokens:
             self.surface[i] = token
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of each text with a space in front."""
+        """Ids of each text with a space in front; their bytes always give the text back."""
         return [self.encoding.encode_ordinary(f" {text}") for text in texts]
 
 
@@ -141,8 +141,7 @@ class Aligner:
         n = len(texts)
         given = [i for i, t in enumerate(texts) if t]
         encoded = [side.encode([texts[i] for i in given]) for side in self.sides]
-        whole = [(" " + texts[i]).encode() for i in given]
-        same = [all(b"".join(map(s.surface.__getitem__, ids[k])) == w for s, ids in zip(self.sides, encoded)) for k, w in enumerate(whole)]
+        same = [b"".join(map(self.sides[1].surface.__getitem__, ids)) == f" {texts[i]}".encode() for i, ids in zip(given, encoded[1])]
         kept = np.array([i for i, ok in zip(given, same) if ok], np.int64)
         figures = pd.DataFrame({c: np.zeros(n, np.int64) for c in ("n_a", "n_b", "n_groups", "n_links")}).assign(groups_sha256="")
         if not len(kept):
@@ -152,8 +151,9 @@ class Aligner:
         end_a, end_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         text_ends = end_a[np.cumsum(counts[0]) - 1]
 
-        last_a = end_b[np.searchsorted(end_b, end_a)] == end_a
-        last_b = end_a[np.searchsorted(end_a, end_b)] == end_b
+        ends_a, ends_b = np.zeros((2, text_ends[-1] + 1), bool)
+        ends_a[end_a] = ends_b[end_b] = True
+        last_a, last_b = ends_b[end_a], ends_a[end_b]
         groups_a, groups_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
         order = np.empty(len(a) + len(b), np.int64)
         order[np.arange(len(a)) + np.append(0, np.flatnonzero(last_b) + 1)[groups_a]] = a + last_a * len(self.sizes[0])
@@ -162,12 +162,13 @@ class Aligner:
         digests = [sha256(b"".join(map(self.written.__getitem__, order[s:e].tolist()))[:-1]).hexdigest() for s, e in zip(bounds, bounds[1:])]
 
         # Between two neighbouring token ends of either side lies exactly one overlap.
-        ends = np.unique(np.concatenate([end_a, end_b]))
+        ends = np.flatnonzero(ends_a | ends_b)
         links = np.diff(np.searchsorted(ends, text_ends, "right"), prepend=0)
         groups = np.diff(np.cumsum(last_a)[np.cumsum(counts[0]) - 1], prepend=0)
         for name, values in {"n_a": counts[0], "n_b": counts[1], "n_groups": groups, "n_links": links, "groups_sha256": digests}.items():
             figures.loc[kept, name] = values
-        pairs = _pair_numbers(a[np.searchsorted(end_a, ends)], b[np.searchsorted(end_b, ends)])
+        in_a, in_b = (np.cumsum(of_side[ends]) - of_side[ends] for of_side in (ends_a, ends_b))
+        pairs = _pair_numbers(a[in_a], b[in_b])
         return figures, _runs(pairs, np.repeat(kept, links), n)
 
 
