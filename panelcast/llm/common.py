@@ -58,6 +58,11 @@ def per_key(rows: DataFrame, keys: list[str], *sums: Column) -> DataFrame:
     return rows.groupBy(F.struct(*keys).alias("_keys")).agg(*sums).select("_keys.*", "*").drop("_keys")
 
 
+def with_own_names(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all columns but ``used`` renamed, so that they clash with no column added on the way; ``toDF(*docs.columns)`` names them back."""
+    return docs.toDF(*(name if name in used else f"given{i}" for i, name in enumerate(docs.columns)))
+
+
 def row_key(text: str = "text") -> Column:
     """Tells rows with the same id but other texts apart."""
     return F.xxhash64(F.col(text))

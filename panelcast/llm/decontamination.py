@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import row_key
+from panelcast.llm.common import row_key, with_own_names
 
 #: Benchmark windows that are sent to every executor; more are joined by a shuffle.
 BROADCAST_WINDOWS = 2_000_000
@@ -97,8 +97,9 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Data
         return F.ltrim(F.regexp_replace(F.array_join(F.transform(left, lambda i: F.element_at(written, i)), ""), rf"\A{BETWEEN}\z", ""))
 
     cut = F.transform(F.array(F.regexp_extract_all("text", F.lit(WORD_AS_WRITTEN), F.lit(0))), rest)[0]
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (row_key() == F.col("_key")), "left")
-    return joined.withColumn("text", F.when(F.col("_hits").isNull(), F.col("text")).otherwise(cut)).select(*docs.columns)
+    own = with_own_names(docs, "doc_id", "text")
+    joined = own.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (row_key() == F.col("_key")), "left")
+    return joined.withColumn("text", F.when(F.col("_hits").isNull(), F.col("text")).otherwise(cut)).select(*own.columns).toDF(*docs.columns)
 
 
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

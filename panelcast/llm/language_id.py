@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.common import with_own_names
+
 #: Components of every vector, and letters of a gram.  Chance alone gives unlike texts a cosine of about 1 / sqrt(DIMENSIONS).
 DIMENSIONS, GRAM = 8192, 3
 #: Labelled documents that profiles are learned from, on average, if there are more.
@@ -180,7 +182,9 @@ def language_of(text: Column | str, profiles: Profiles) -> Column:
 def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` by ``language_of``, in place of columns of these names."""
     kept = docs.drop("lang_pred", "score")
-    return kept.withColumn("_language", language_of("text", profiles)).select(*kept.columns, "_language.*")
+    own = with_own_names(kept, "text")
+    judged = own.withColumn("language", language_of("text", profiles)).select(*own.columns, "language.*")
+    return judged.toDF(*kept.columns, "lang_pred", "score")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

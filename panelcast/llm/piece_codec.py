@@ -164,6 +164,7 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
                     ],
                     ["doc_id", "n_tokens", "token_ids", "round_trip"],
                 )
+        codec.known.clear()
 
     return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind.simpleString()}, n_tokens long, token_ids array<int>, round_trip boolean")
 

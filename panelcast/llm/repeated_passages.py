@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import durable, row_key, stored, window_hashes, word_hashes
+from panelcast.llm.common import durable, row_key, stored, window_hashes, with_own_names, word_hashes
 
 #: Words of an anchor.
 SEED_WORDS = 10
@@ -158,7 +158,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         return pd.Series(out, dtype=object)
 
     rest = F.when(F.col("_whole").isNull(), F.col("text")).otherwise(cut("text", "_whole", "_starts"))
-    return with_repeats(docs, length).withColumn("text", rest).select(*docs.columns)
+    own = with_own_names(docs, "doc_id", "text")
+    return with_repeats(own, length).withColumn("text", rest).select(*own.columns).toDF(*docs.columns)
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
