@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import shared_folder
+from panelcast.llm.common import shared_folder, with_own_names
 from panelcast.llm.decontamination import remove_leaks
 from panelcast.llm.language_id import identify_languages, learn_profiles
 from panelcast.llm.near_duplicates import group_near_duplicates
@@ -27,20 +27,28 @@ def _with_cut_texts(docs: DataFrame, cut: DataFrame) -> DataFrame:
     left = cut.where(F.col("text").isNotNull() & F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(*docs.columns)
+    return left
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and texts unlike every language that the table's labels teach; keep those too short to judge."""
-    judged = identify_languages(docs, learn_profiles(docs))
+    own = with_own_names(docs, "text")
+    judged = identify_languages(own, learn_profiles(docs))
     too_short = ~F.col("text").rlike(rf"(?s)^(?:\P{{L}}*+\p{{L}}){{{LEAST_LETTERS}}}")
-    return judged.where((F.col("lang_pred") != "und") & ((F.col("score") >= LEAST_LANGUAGE_SCORE) | too_short)).select(*docs.columns)
+    return judged.where((F.col("lang_pred") != "und") & ((F.col("score") >= LEAST_LANGUAGE_SCORE) | too_short)).select(*own.columns).toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, and rows without an id."""
+    """Keep the document with the smallest id of each group of near-duplicates, and rows without an id.
+
+    Of several rows with that id, the one whose hash is smallest stays, so that a repeated run keeps the same.
+    """
+    own = with_own_names(docs, "doc_id", "text")
+    own = own.withColumn("row", F.xxhash64("text", F.to_json(F.struct(*own.drop("text").columns))))
     kept = group_near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(docs.where("doc_id is null"))
+    chosen = own.groupBy("doc_id").agg(F.min("row").alias("row")).join(kept, "doc_id")
+    left = own.join(chosen, ["doc_id", "row"], "left_semi").dropDuplicates(["doc_id", "row"])
+    return left.select(*own.columns).union(own.where("doc_id is null")).drop("row").toDF(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
