@@ -53,6 +53,16 @@ def round_half_even(c: str | Column, digits: int) -> Column:
     return F.bround(_col(c).cast("decimal(38,10)"), digits).cast("double")
 
 
+def round_near_even(c: str | Column, digits: int, near: float = 1e-9) -> Column:
+    """Round to ``digits`` decimals, as a DOUBLE; a value within ``near`` of a midpoint takes the even last digit."""
+    unit = float(10**digits)
+    scaled = _col(c) * unit
+    low = F.floor(scaled)
+    over = scaled - low - 0.5
+    up = F.when(F.abs(over) <= near * unit, F.pmod(low, F.lit(2))).otherwise((over > 0).cast("long"))
+    return (low + up) / F.lit(unit)
+
+
 def clamp_scale(x: str | Column, lo: Column, hi: Column) -> Column:
     """Clamp ``x`` to ``[lo, hi]`` and map it to 0..1; NULL for a null value or a zero range."""
     xc = _col(x)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -190,7 +192,8 @@ def acceptance_gate(
     """Go / no-go per bucket.
 
     * ``share_beats_both``: series whose model RMSE is below every non-null
-      baseline RMSE of that series and bucket, over all series in the bucket.
+      baseline RMSE of that series and bucket, over all series in the bucket;
+      a series without a baseline RMSE has beaten none.
     * ``global_gain``: relative gain of the model's global RMSE over the lowest
       baseline global RMSE.
     * ``share_much_worse``: series with model RMSE above ``worse_factor`` times
@@ -204,9 +207,7 @@ def acceptance_gate(
         F.min("RMSE").alias("min_base_rmse")
     )
     per = improvement.join(base_worst, ["series", "bucket"], "left")
-    beats = F.col("RMSE_model").isNotNull() & (
-        F.col("min_base_rmse").isNull() | (F.col("RMSE_model") < F.col("min_base_rmse"))
-    )
+    beats = F.coalesce(F.col("RMSE_model") < F.col("min_base_rmse"), F.lit(False))
     worse = F.col("RMSE_model") > F.lit(worse_factor) * F.col("RMSE_best")
     shares = per.groupBy("bucket").agg(
         (F.count_if(beats) / F.count("*")).alias("share_beats_both"),
@@ -235,14 +236,12 @@ def acceptance_gate(
     )
 
 
-def stack_forecasts(*tables: tuple[str, DataFrame], columns: list[str] | None = None) -> DataFrame:
-    """Concatenate labelled forecast tables by column name; missing columns become null.
+def stack_forecasts(*tables: DataFrame) -> DataFrame:
+    """Concatenate baseline and model forecasts by column name; missing columns become null.
 
-    Each argument is ``(who, table)``.  Only ``columns`` are kept, after ``who``.
+    ``who`` names the forecaster: the baseline of baseline rows, the model of model rows.
     """
-    cols = columns or FORECAST_COLUMNS + ["baseline", "model"]
-    out = None
-    for who, t in tables:
-        part = t.select(*[c for c in t.columns if c in cols]).withColumn("who", F.lit(who))
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out.select("who", *[F.col(c) for c in cols])
+    columns = FORECAST_COLUMNS + ["baseline", "model"]
+    parts = [t.select(*[c for c in t.columns if c in columns]) for t in tables]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.select(F.coalesce("baseline", "model").alias("who"), *columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.months import midmonth_date, next_ym, ym_to_key
 from panelcast.functions.names import display_name, safe_name, trim_ws
-from panelcast.functions.numeric import clamp_scale, round_half_even
+from panelcast.functions.numeric import clamp_scale, round_half_even, round_near_even
 from panelcast.operators.backtest import broadcast_if_small
 from panelcast.operators.quantiles import exact_quantiles
 
@@ -168,6 +168,68 @@ def series_extent(dense: DataFrame) -> DataFrame:
     )
 
 
+def aligned_history(annual: DataFrame) -> DataFrame:
+    """One row per series with ``anom`` and ``abs``, arrays of rounded values for all years of the table.
+
+    The years are few (bounded by the calendar), so they are numbered on a small
+    table.  A series' own values are put in order, and the gaps before, between
+    and after them are filled with nulls, in one pass over its array.
+    """
+    years = annual.select("year").distinct()
+    numbered = years.select("year", (F.row_number().over(Window.orderBy("year")) - 1).alias("at"), F.count("*").over(Window.partitionBy()).alias("n"))
+    rows = annual.join(broadcast_if_small(numbered, 100_000), "year")
+    point = F.struct("at", round_near_even("anom", 3).alias("anom"), round_near_even("temp_c", 2).alias("abs"))
+    series = rows.groupBy("series").agg(F.array_sort(F.collect_list(point)).alias("points"), F.first("n").cast("int").alias("n"))
+
+    def filled(name: str) -> F.Column:
+        points, nothing = F.col("points"), F.lit(None).cast("double")
+        before = lambda i: F.when(i > 0, F.get(points, i - 1)["at"]).otherwise(F.lit(-1))
+        parts = F.transform(points, lambda p, i: F.concat(F.array_repeat(nothing, p["at"] - before(i) - 1), F.array(p[name])))
+        return F.concat(F.flatten(parts), F.array_repeat(nothing, F.col("n") - F.element_at(points, -1)["at"] - 1))
+
+    return series.select("series", filled("anom").alias("anom"), filled("abs").alias("abs"))
+
+
+def _slope(values: str) -> F.Column:
+    """Least-squares slope of an array's values over their positions; 0 below two values."""
+    points = F.filter(F.transform(values, lambda v, i: F.struct(i.cast("double").alias("x"), v.alias("y"))), lambda p: p["y"].isNotNull())
+
+    def total(term) -> F.Column:
+        return F.aggregate(points, F.lit(0.0), lambda acc, p: acc + term(p))
+
+    n = F.size(points)
+    mean_x, mean_y = total(lambda p: p["x"]) / n, total(lambda p: p["y"]) / n
+    slope = total(lambda p: (p["x"] - mean_x) * (p["y"] - mean_y)) / total(lambda p: (p["x"] - mean_x) * (p["x"] - mean_x))
+    return F.when(n >= 2, slope).otherwise(F.lit(0.0))
+
+
+def place_panels(resolved: DataFrame, annual: DataFrame, preferred: int = LAST_OBSERVED_YEAR) -> DataFrame:
+    """The info panel of every place: two rows, for anomalies (``anom``) and temperatures (``abs``).
+
+    ``history`` has a value for each year of the table, projections included.
+    ``value`` is that of the shown year; count, trend per decade and extremes
+    are those of the history.  Places without a series keep both rows, with
+    nulls for all years.
+    """
+    years = annual.agg(F.array_sort(F.collect_set("year")).alias("years"))
+    shown = years.crossJoin(snapshot_year(annual, preferred))
+    empty = F.transform("years", lambda _: F.lit(None).cast("double"))
+    places = resolved.select("place_id", "series").join(aligned_history(annual), "series", "left").crossJoin(F.broadcast(shown))
+    both = F.array(*[F.struct(F.lit(m).alias("metric"), F.coalesce(m, empty).alias("history")) for m in ("anom", "abs")])
+    return places.select("place_id", "series", "year", "years", F.inline(both)).select(
+        "place_id",
+        "metric",
+        "series",
+        "year",
+        F.get("history", F.array_position("years", F.col("year")).cast("int") - 1).alias("value"),
+        "history",
+        F.size(F.array_compact("history")).cast("long").alias("n_points"),
+        (_slope("history") * 10).alias("slope_per_decade"),
+        F.array_min("history").alias("y_min"),
+        F.array_max("history").alias("y_max"),
+    )
+
+
 def month_keys(forecasts: DataFrame) -> DataFrame:
     """Each distinct cutoff as key, mid-month date and next month, with feed rows whose key disagrees."""
     key = ym_to_key("cutoff_ym")

@@ -134,8 +134,3 @@ def feature_table(anomalies: DataFrame, mapping: Mapping[str, str] | None = None
     if drop_incomplete:
         out = out.dropna(subset=REQUIRED_FOR_MODEL)
     return out.select(*FEATURE_COLUMNS)
-
-
-def build_features(anomalies: DataFrame, mapping: Mapping[str, str] | None = None) -> DataFrame:
-    """The model feature table with warm-up rows dropped (see :func:`feature_table`)."""
-    return feature_table(anomalies, mapping, drop_incomplete=True)

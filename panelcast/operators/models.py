@@ -558,24 +558,3 @@ def forecast_direct(
         return _direct_series(f_pdf, a_pdf, feats, cut, h_start, h_end, al, min_rows, label)
 
     return f.groupBy("series").cogroup(a.groupBy("series")).applyInPandas(fit, DIRECT_SCHEMA)
-
-
-def forecast_recursive(
-    features: DataFrame,
-    anomalies_k: DataFrame,
-    climatology: DataFrame,
-    cutoffs: DataFrame,
-    horizons: int = 60,
-    alphas: tuple[float, ...] = RECURSIVE_ALPHAS,
-    min_rows: int = 120,
-    damping: float = 1.0,
-    clip_anom: float = 0.0,
-) -> DataFrame:
-    """Fit per (series, cutoff), then roll each model forward ``horizons`` months.
-
-    ``cutoffs`` is a small (cutoff_ym, cutoff_key) table; it is collected as
-    configuration.  Histories are the filled 60 months ending at each cutoff.
-    """
-    cut = [(r["cutoff_ym"], int(r["cutoff_key"])) for r in cutoffs.orderBy("cutoff_key").collect()]
-    fitted = fit_models(features, cut, alphas, 1.0, min_rows)
-    return roll_forward(fitted, anomalies_k, climatology, horizons, clip_anom, damping)

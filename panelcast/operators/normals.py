@@ -202,21 +202,11 @@ def annual_means(panel: DataFrame, min_months: int = 10) -> DataFrame:
     )
 
 
-def annual_anomalies(annual: DataFrame, base: tuple[int, int] = ANNUAL_BASE) -> DataFrame:
-    """Add each series' base (mean of its annual means in ``base``) and ``anom = temp_c - base``."""
+def annual_anomalies(annual: DataFrame, base: tuple[int, int] = ANNUAL_BASE, keep: list[str] | None = None) -> DataFrame:
+    """Add each series' base (mean of its annual means in ``base``) and ``anom = temp_c - base``; columns in ``keep`` stay."""
     b0, b1 = base
     w = Window.partitionBy("series")
     base_c = F.avg(F.when(F.col("year").between(b0, b1), F.col("temp_c"))).over(w)
     return annual.withColumn("base", base_c).select(
-        "series", "year", "temp_c", "base", (F.col("temp_c") - F.col("base")).alias("anom")
+        "series", "year", "temp_c", "base", (F.col("temp_c") - F.col("base")).alias("anom"), *(keep or [])
     )
-
-
-def attach_reference_window(panel: DataFrame, periods: DataFrame | None = None, default: tuple[int, int] = DEFAULT_WINDOW) -> DataFrame:
-    """Each row's reference window: the series' chosen window, else its row's default, else ``default``."""
-    return reference_windows(panel, periods, default)
-
-
-def anomalies(windowed: DataFrame) -> DataFrame:
-    """``temp_c - clim_temp_c`` per row, keeping rows without a normal (see :func:`monthly_anomalies`)."""
-    return monthly_anomalies(windowed)

@@ -85,11 +85,7 @@ def filled_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def stack_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Baseline and delivered model forecasts in one table, matched by column name."""
     run = run_of(spark, base_dir)
-    return evaluate.stack_forecasts(
-        ("baseline", stages.baseline_clim(run)),
-        ("baseline", stages.baseline_lag(run)),
-        ("model", stages.feed(run)),
-    )
+    return evaluate.stack_forecasts(stages.baseline_clim(run), stages.baseline_lag(run), stages.feed(run))
 
 
 def forecast_errors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -274,12 +270,12 @@ SELECT series, cutoff_ym, k,
 FROM j
 """
 STACK_FORECASTS_SQL = "WITH " + BACKTEST_CTE + """
-SELECT 'baseline' AS who, series, year, month, cutoff_ym, horizon, NULL::DOUBLE AS pred_anom, pred_c, truth_c, baseline,
+SELECT baseline AS who, series, year, month, cutoff_ym, horizon, NULL::DOUBLE AS pred_anom, pred_c, truth_c, baseline,
        NULL::VARCHAR AS model FROM bclim
 UNION ALL
-SELECT 'baseline', series, year, month, cutoff_ym, horizon, NULL, pred_c, truth_c, baseline, NULL FROM blag
+SELECT baseline, series, year, month, cutoff_ym, horizon, NULL, pred_c, truth_c, baseline, NULL FROM blag
 UNION ALL
-SELECT 'model', series, year, month, cutoff_ym, horizon, pred_anom, pred_c, truth_c, NULL, model FROM forecast_feed
+SELECT model, series, year, month, cutoff_ym, horizon, pred_anom, pred_c, truth_c, NULL, model FROM forecast_feed
 """
 FORECAST_ERRORS_SQL = "WITH " + BACKTEST_CTE + """
 SELECT run_id, series, cutoff_ym, horizon, model, pred_c, truth_c, ae, se, bucket FROM merr
@@ -302,7 +298,7 @@ per AS (
 ),
 sh AS (
   SELECT bucket,
-         count(*) FILTER (WHERE RMSE_model IS NOT NULL AND (min_base IS NULL OR RMSE_model < min_base)) / count(*) AS share_beats_both,
+         count(*) FILTER (WHERE RMSE_model IS NOT NULL AND RMSE_model < min_base) / count(*) AS share_beats_both,
          count(*) FILTER (WHERE RMSE_model > 1.1 * RMSE_best) / count(*) AS share_much_worse
   FROM per GROUP BY bucket
 ),

@@ -17,7 +17,7 @@ from panelcast.plans.stages import run_of
 HORIZONS = 60
 
 
-def _cutoff_list(cutoffs: DataFrame) -> list[tuple[str, int]]:
+def cutoff_list(cutoffs: DataFrame) -> list[tuple[str, int]]:
     """The cutoff list is configuration-sized (calendar span / step), so it is collected."""
     return [(r["cutoff_ym"], int(r["cutoff_key"])) for r in cutoffs.orderBy("cutoff_key").collect()]
 
@@ -27,14 +27,14 @@ def _plan_h(run: PanelRun) -> int:
 
 
 def backtest_models(run: PanelRun) -> DataFrame:
-    cuts = _cutoff_list(stages.plan_cutoffs(run))
+    cuts = cutoff_list(stages.plan_cutoffs(run))
     return run.stage("ridge_models", lambda: models.fit_models(stages.features(run), cuts))
 
 
 def last_month(run: PanelRun) -> tuple[str, int]:
     """The last month that any series has, as text and as month key."""
     last = stages.anomaly_rows(run).agg(F.max("k").alias("cutoff_key"))
-    return _cutoff_list(last.select(key_to_ym("cutoff_key").alias("cutoff_ym"), "cutoff_key"))[0]
+    return cutoff_list(last.select(key_to_ym("cutoff_key").alias("cutoff_ym"), "cutoff_key"))[0]
 
 
 def production_models(run: PanelRun) -> DataFrame:
@@ -94,7 +94,7 @@ def forecast_recursive(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_direct(spark: SparkSession, base_dir: str) -> DataFrame:
     """Direct forecasts for horizons 7 to 24; written as ``direct_forecasts``."""
     run = run_of(spark, base_dir)
-    cuts = _cutoff_list(stages.plan_cutoffs(run))
+    cuts = cutoff_list(stages.plan_cutoffs(run))
     return run.stage(
         "direct_forecasts",
         lambda: models.forecast_direct(stages.features(run), stages.anomaly_rows(run), cuts, 7, min(24, _plan_h(run))),

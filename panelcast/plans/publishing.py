@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import blend, evaluate, intake, models, publish
+from panelcast.operators import blend, evaluate, hindcast, intake, models, publish, review
 from panelcast.operators.schema import PANEL_COLUMNS
 from panelcast.plans import modelling, stages
 from panelcast.plans.backtest import BACKTEST_CTE
@@ -108,6 +108,14 @@ def _stable_forecasts(run: PanelRun, fitted: DataFrame) -> DataFrame:
     return evaluate.with_bucket(faded, stages.plan_bucket_map(run))
 
 
+def _stable_backtest(run: PanelRun) -> DataFrame:
+    return run.stage("stable_backtest", lambda: _stable_forecasts(run, modelling.backtest_models(run)))
+
+
+def _stable_weights(run: PanelRun) -> DataFrame:
+    return run.stage("stable_blend_weights", lambda: blend.blend_weights(_stable_backtest(run)))
+
+
 def forecast_latest_published(spark: SparkSession, base_dir: str) -> DataFrame:
     """From the production models to the published annual table.
 
@@ -116,9 +124,7 @@ def forecast_latest_published(spark: SparkSession, base_dir: str) -> DataFrame:
     and as one sorted table.
     """
     run = run_of(spark, base_dir)
-    backtest = run.stage("stable_backtest", lambda: _stable_forecasts(run, modelling.backtest_models(run)))
-    weights = run.workspace.write(blend.blend_weights(backtest), "stable_blend_weights")
-    blended = blend.blend_forecasts(_stable_forecasts(run, modelling.production_models(run)), weights)
+    blended = blend.blend_forecasts(_stable_forecasts(run, modelling.production_models(run)), _stable_weights(run))
     monthly = run.workspace.write(
         blended.select("series", "year", "month", "cutoff_ym", "horizon", F.col("pred_c_blend").alias("pred_c"), "model"),
         "published_forecasts",
@@ -130,6 +136,33 @@ def forecast_latest_published(spark: SparkSession, base_dir: str) -> DataFrame:
     return run.workspace.write(annual.orderBy("series", "year"), "published_annual_master")
 
 
+def forecast_release_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest accepted forecasts, with those to hold back; writes released and held ones as tables of their own."""
+    run = run_of(spark, base_dir)
+    accepted = intake.take_in_forecasts(stages.feed(run), stages.panel(run)).filter(F.col("status") == "accepted")
+    checked = run.workspace.write(review.release_check(accepted, stages.panel(run)), "checked_forecasts")
+    run.workspace.write(checked.filter(~F.col("held")).select("series", "model", "cutoff_ym", "horizon", "year", "month", "pred_c"), "released_forecasts")
+    run.workspace.write(checked.filter("held"), "held_forecasts")
+    return checked
+
+
+def projection_hindcast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Annual projections of every past delivery against what followed; writes the years and the scores."""
+    run = run_of(spark, base_dir)
+    accepted = intake.take_in_forecasts(stages.feed(run), stages.panel(run)).filter(F.col("status") == "accepted")
+    years = run.workspace.write(hindcast.projected_years(accepted, stages.windowed_panel(run)), "hindcast_years")
+    return run.workspace.write(hindcast.projection_scores(years), "hindcast_scores")
+
+
+def projection_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published annual projections with a range from past errors at the same distance; writes the errors and the ranges."""
+    run = run_of(spark, base_dir)
+    published = forecast_latest_published(spark, base_dir).filter("is_projection")
+    past = blend.blend_forecasts(_stable_backtest(run), _stable_weights(run))
+    errors = run.workspace.write(hindcast.past_errors(past, modelling.last_month(run)[1]), "projection_errors")
+    return run.workspace.write(hindcast.with_ranges(published, errors), "projection_ranges")
+
+
 # DuckDB reference SQL over the input tables.
 BLEND_CTE = BACKTEST_CTE + """,
 att AS (

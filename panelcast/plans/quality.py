@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators import quality
+from panelcast.operators import countries, quality, review
 from panelcast.plans import stages
 from panelcast.plans.normals import PANEL_CTE
 from panelcast.plans.stages import run_of
@@ -64,6 +64,19 @@ def target_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.target_correlation(stages.features(run_of(spark, base_dir)))
 
 
+def outlier_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagged readings beside what the country's other series showed in the same month; written for the reviewer."""
+    run = run_of(spark, base_dir)
+    found = review.outlier_review(stages.flags(run), stages.anomalies(run), countries.latest_country(stages.panel(run)))
+    return run.workspace.write(found, "outlier_review")
+
+
+def outlier_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far flagged readings bend each series' normals, annual anomalies and trend."""
+    run = run_of(spark, base_dir)
+    return review.outlier_impact(stages.flags(run), run.input("reference_overrides"))
+
+
 # DuckDB reference SQL over the input tables.
 
 FLAGS_CTE = PANEL_CTE + """,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import explore
-from panelcast.plans import stages
+from panelcast.plans import publishing, stages
 from panelcast.plans.normals import PANEL_CTE
 from panelcast.plans.stages import run_of
 
@@ -72,6 +72,14 @@ def series_extent(spark: SparkSession, base_dir: str) -> DataFrame:
     return explore.series_extent(dense_series(spark, base_dir))
 
 
+def place_panels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the viewer shows when a place is picked: value, trend and history with projections; written as JSON."""
+    run = run_of(spark, base_dir)
+    annual = publishing.annual_with_projections(spark, base_dir)
+    resolved = explore.resolve_names(run.input("place_names"), run.input("name_aliases"), explore.name_keys(annual))
+    return run.workspace.write_json(explore.place_panels(resolved, annual), "place_panels")
+
+
 # DuckDB reference SQL over the input tables.
 VIEWER_CTE = PANEL_CTE + """,
 vr AS (SELECT CAST(round_even(CAST(quantile_cont(temp_c, 0.01) AS DECIMAL(38, 10)), 1) AS DOUBLE) AS lo, CAST(round_even(CAST(quantile_cont(temp_c, 0.99) AS DECIMAL(38, 10)), 1) AS DOUBLE) AS hi FROM annual),

@@ -26,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from panelcast.operators import merge
-from panelcast.operators.normals import annual_means
 from panelcast.operators.quality import flag_outliers
 
 KEY = merge.KEY
@@ -121,8 +120,3 @@ def current_flags(spark: SparkSession, folder: str) -> DataFrame:
 def current_annual(spark: SparkSession, folder: str, min_months: int = 10) -> DataFrame:
     t = latest_version(spark.read.parquet(folder), ["series", "year"])
     return t.filter(F.col("n_months") >= min_months).select("series", "year", "n_months", "temp_c")
-
-
-def annual_means_of(table: DataFrame) -> DataFrame:
-    """Annual means of a keyed table, for comparison with the streamed result."""
-    return annual_means(merge.as_panel(table))
