@@ -294,3 +294,48 @@ SELECT run_id, series, cutoff_ym, cutoff_key, horizon, year, month, model, pred_
                               THEN 'accepted' ELSE 'repeated' END) AS status
 FROM judged
 """
+_ACCEPTED_CTE = BLEND_CTE + ",\naccepted AS (SELECT * FROM (" + FORECAST_FEED_INTAKE_SQL.replace("WITH " + BLEND_CTE + ",", "WITH ") + ") WHERE status = 'accepted')"
+FORECAST_RELEASE_CHECK_SQL = "WITH " + _ACCEPTED_CTE + """,
+f AS (SELECT *, year * 12 + month - 1 AS k FROM accepted WHERE cutoff_ym = (SELECT max(cutoff_ym) FROM accepted)),
+h AS (SELECT series, month, temp_c, year * 12 + month - 1 AS k FROM panel WHERE year * 12 + month - 1 <= (SELECT max(cutoff_key) FROM f)),
+m AS (SELECT series, month, median(temp_c) AS med FROM h GROUP BY ALL),
+st AS (
+  SELECT h.series, h.month, avg(temp_c) AS mean, stddev_samp(temp_c) AS sd, any_value(med) AS med, median(abs(temp_c - med)) AS mad
+  FROM h JOIN m USING (series, month) GROUP BY ALL
+),
+s AS (
+  SELECT f.series, f.model, f.cutoff_ym, f.horizon, f.year, f.month, f.pred_c,
+         CASE WHEN sd > 0 THEN (f.pred_c - mean) / sd END AS z, CASE WHEN mad > 0 THEN (f.pred_c - med) / (1.4826 * mad) END AS z_robust,
+         coalesce(b.pred_c, h.temp_c) AS temp_prev
+  FROM f LEFT JOIN st USING (series, month)
+  LEFT JOIN f b ON b.series = f.series AND b.model = f.model AND b.k = f.k - 1
+  LEFT JOIN h ON h.series = f.series AND h.k = f.k - 1
+),
+g AS (SELECT *, coalesce(abs(pred_c) > 60, false) OR coalesce(abs(z) > 3, false) OR coalesce(abs(z_robust) > 4, false)
+             OR coalesce(abs(pred_c - temp_prev) > 15, false) AS flagged FROM s)
+SELECT *, NOT EXISTS (SELECT 1 FROM g l WHERE l.series = g.series AND l.model = g.model AND l.horizon >= g.horizon AND NOT l.flagged) AS held FROM g
+"""
+PROJECTION_HINDCAST_SQL = "WITH " + _ACCEPTED_CTE + """,
+runs AS (SELECT DISTINCT cutoff_ym, cutoff_key, model FROM accepted),
+cl AS (
+  SELECT r.cutoff_ym, r.model, w.series, w.month, avg(w.temp_c) AS c
+  FROM runs r JOIN win w ON w.year * 12 + w.month - 1 <= r.cutoff_key AND w.year BETWEEN w.ref_start AND w.ref_end GROUP BY ALL
+),
+mo AS (
+  SELECT a.cutoff_ym, a.cutoff_key, a.model, a.series, a.year, a.pred_c AS p, cl.c, 1 AS ahead
+  FROM accepted a LEFT JOIN cl USING (cutoff_ym, model, series, month) WHERE a.year * 12 + a.month - 1 > a.cutoff_key
+  UNION ALL
+  SELECT r.cutoff_ym, r.cutoff_key, r.model, p.series, p.year, p.temp_c, p.temp_c, 0 FROM runs r JOIN panel p ON p.year * 12 + p.month - 1 <= r.cutoff_key
+),
+yr AS (
+  SELECT cutoff_ym, cutoff_key, model, series, year, CASE WHEN count(p) >= 10 THEN avg(p) END AS proj, CASE WHEN count(c) >= 10 THEN avg(c) END AS norm
+  FROM mo GROUP BY ALL HAVING sum(ahead) > 0
+),
+e AS (
+  SELECT yr.*, proj - a.temp_c AS e, norm - a.temp_c AS en, year - (cutoff_key + 1) // 12 + 1 AS lead
+  FROM yr JOIN annual_m a USING (series, year) WHERE proj IS NOT NULL AND norm IS NOT NULL
+)
+SELECT cutoff_ym, model, CAST(lead AS INTEGER) AS lead, count(*) AS n_series, avg(e) AS bias, avg(abs(e)) AS MAE, sqrt(avg(e * e)) AS RMSE,
+       sqrt(avg(en * en)) AS RMSE_normal, CASE WHEN avg(en * en) > 0 THEN 1 - sqrt(avg(e * e)) / sqrt(avg(en * en)) END AS skill
+FROM e GROUP BY cutoff_ym, model, lead
+"""

@@ -152,3 +152,36 @@ SELECT count(*) AS countries,
        count(*) FILTER (WHERE rows_match_clean) / count(*) AS share_rows_match_clean
 FROM checks
 """
+OUTLIER_REVIEW_SQL = "WITH " + FLAGS_CTE + """,
+home AS (SELECT series, arg_max(country, year * 12 + month) AS country FROM panel GROUP BY series),
+placed AS (SELECT a.series, h.country, a.year, a.month, a.anomaly_c FROM anom a JOIN home h USING (series)),
+f AS (
+  SELECT g.series, p.country, g.year, g.month, g.temp_c, p.anomaly_c,
+         CAST(flag_abs_range AS INTEGER) + CAST(flag_z_gt3 AS INTEGER) + CAST(flag_zrob_gt4 AS INTEGER) + CAST(flag_jump_gt15 AS INTEGER) AS n_flags
+  FROM flagged g JOIN placed p USING (series, year, month) WHERE flag_any_outlier
+)
+SELECT *, anomaly_c - peer_anomaly AS departure FROM (
+  SELECT f.*, count(p.anomaly_c) AS n_peers, median(p.anomaly_c) AS peer_anomaly
+  FROM f LEFT JOIN placed p ON p.country = f.country AND p.year = f.year AND p.month = f.month AND p.series <> f.series
+  GROUP BY ALL
+)
+"""
+OUTLIER_IMPACT_SQL = "WITH " + FLAGS_CTE + """,
+sides AS (
+  SELECT w.series, w.year, w.month, side, w.year BETWEEN w.ref_start AND w.ref_end AS inside,
+         CASE WHEN side = 'all' OR NOT f.flag_any_outlier THEN w.temp_c END AS t
+  FROM win w JOIN flagged f USING (series, year, month) CROSS JOIN (VALUES ('all'), ('kept')) s(side)
+),
+mo AS (SELECT series, month, side, avg(t) FILTER (WHERE inside) AS c FROM sides GROUP BY ALL),
+ms AS (SELECT a.series, max(abs(a.c - k.c)) AS d FROM mo a JOIN mo k USING (series, month) WHERE a.side = 'all' AND k.side = 'kept' GROUP BY a.series),
+yr AS (SELECT series, side, year, avg(t) AS t FROM sides GROUP BY ALL HAVING count(t) >= 10),
+an AS (SELECT *, t - avg(t) FILTER (WHERE year BETWEEN 1991 AND 2024) OVER (PARTITION BY series, side) AS anom FROM yr),
+ys AS (SELECT a.series, max(abs(a.anom - k.anom)) AS d FROM an a JOIN an k USING (series, year) WHERE a.side = 'all' AND k.side = 'kept' GROUP BY a.series),
+tr AS (SELECT series, side, count(*) AS n, CASE WHEN count(anom) >= 2 THEN 10 * regr_slope(anom, year) END AS slope FROM an GROUP BY ALL),
+nf AS (SELECT series, count(*) FILTER (WHERE flag_any_outlier) AS n_flagged FROM flagged GROUP BY series)
+SELECT nf.series, n_flagged, coalesce(a.n, 0) AS years_all, coalesce(k.n, 0) AS years_kept,
+       CASE WHEN ms.d < 1e-9 THEN 0.0 ELSE ms.d END AS normal_shift, CASE WHEN ys.d < 1e-9 THEN 0.0 ELSE ys.d END AS anom_shift,
+       a.slope AS slope_all, k.slope AS slope_kept
+FROM nf LEFT JOIN ms USING (series) LEFT JOIN ys USING (series)
+LEFT JOIN tr a ON a.series = nf.series AND a.side = 'all' LEFT JOIN tr k ON k.series = nf.series AND k.side = 'kept'
+"""

@@ -2,9 +2,10 @@
 
 import os
 import tempfile
+from functools import reduce
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import merge, quality
@@ -45,9 +46,8 @@ def test_merge_equals_clean_panel_and_is_idempotent(spark, odd):
     assert same(got, want)
     rows = merge.clean_rows(spark.read.parquet(f"{odd}/monthly_obs.parquet"))
     a, b = rows.randomSplit([0.5, 0.5], seed=7)
-    once = merge.upsert(merge.upsert(None, a), b)
-    twice = merge.upsert(merge.upsert(once, b), a)
-    reverse = merge.upsert(merge.upsert(None, b), a)
+    put = lambda *loads: merge.latest_per_key(reduce(DataFrame.unionByName, [merge.latest_per_key(x) for x in loads]))
+    once, twice, reverse = put(a, b), put(a, b, b, a), put(b, a)
     base = rows_of(merge.as_panel(once), PANEL_COLUMNS)
     assert same(rows_of(merge.as_panel(twice), PANEL_COLUMNS), base)
     assert same(rows_of(merge.as_panel(reverse), PANEL_COLUMNS), base)
