@@ -171,6 +171,12 @@ def series_keys(anomalies_k: DataFrame) -> DataFrame:
     return anomalies_k.select("series").distinct()
 
 
+def _span(cutoffs: DataFrame, first: int, last: int) -> tuple[F.Column, F.Column]:
+    """The months from ``first`` after the earliest cutoff to ``last`` after the latest."""
+    ends = cutoffs.agg(F.min("cutoff_key"), F.max("cutoff_key")).first()
+    return F.lit((ends[0] or 0) + first), F.lit((ends[1] or 0) + last)
+
+
 def forecast_targets(anomalies_k: DataFrame, climatology: DataFrame, cutoffs: DataFrame, horizons: int = 60) -> DataFrame:
     """Climatology and truth for every series, cutoff and horizon, including months past the data.
 
@@ -178,26 +184,23 @@ def forecast_targets(anomalies_k: DataFrame, climatology: DataFrame, cutoffs: Da
     ``temp_c`` are used (either may be null).  Where it has none, the series'
     climatology for that calendar month is used and the truth is null.  The
     choice depends on the row's presence, not on null values.
+
+    Each month of a series is looked up once; the join that repeats months per
+    cutoff comes last.
     """
-    grid = broadcast_if_small(horizon_grid(cutoffs, 1, horizons))
-    rows = series_keys(anomalies_k).crossJoin(grid).withColumns(
-        {"year": key_year("target_k"), "month": key_month("target_k")}
-    )
-    obs = anomalies_k.select(
-        "series", F.col("k").alias("target_k"), F.col("clim_temp_c").alias("_oc"), F.col("temp_c").alias("_ot"), F.lit(True).alias("_present")
-    )
+    first, last = _span(cutoffs, 1, horizons)
+    months = series_keys(anomalies_k).select("series", F.explode(F.sequence(first, last)).alias("k")).withColumn("month", key_month("k"))
+    obs = anomalies_k.select("series", "k", F.col("clim_temp_c").alias("_oc"), F.col("temp_c").alias("_ot"), F.lit(True).alias("_present"))
     clim = climatology.select("series", "month", F.col("clim_temp_c").alias("_cc"))
-    out = rows.join(obs, ["series", "target_k"], "left").join(clim, ["series", "month"], "left")
-    present = F.coalesce(F.col("_present"), F.lit(False))
-    return out.select(
+    known = months.join(obs, ["series", "k"], "left").join(clim, ["series", "month"], "left").select(
         "series",
-        "cutoff_ym",
-        F.col("horizon").cast("int"),
-        F.col("year").cast("int"),
-        F.col("month").cast("int"),
-        F.when(present, F.col("_oc")).otherwise(F.col("_cc")).alias("clim_c"),
-        F.when(present, F.col("_ot")).alias("truth_c"),
+        "k",
+        "month",
+        F.when(F.col("_present"), F.col("_oc")).otherwise(F.col("_cc")).alias("clim_c"),
+        F.when(F.col("_present"), F.col("_ot")).alias("truth_c"),
     )
+    grid = broadcast_if_small(horizon_grid(cutoffs, 1, horizons).withColumnRenamed("target_k", "k"))
+    return known.join(grid, "k").select("series", "cutoff_ym", F.col("horizon").cast("int"), key_year("k").alias("year"), "month", "clim_c", "truth_c")
 
 
 def filled_history(anomalies_k: DataFrame, cutoffs: DataFrame, length: int = 60) -> DataFrame:
@@ -206,15 +209,34 @@ def filled_history(anomalies_k: DataFrame, cutoffs: DataFrame, length: int = 60)
     A null takes the last earlier non-null value inside the span; leading nulls
     take the first later one.  Values outside the span are never used, and a
     span with no value stays null.
+
+    Each month of a series stores its last and next known value once, with their
+    months, which tell whether they lie in a span.  The join that repeats
+    months per cutoff comes last, so nothing repeated is sorted or shuffled.
     """
-    spans = broadcast_if_small(
-        cutoffs.select("cutoff_ym", "cutoff_key", F.explode(F.sequence(F.lit(length - 1), F.lit(0), F.lit(-1))).alias("back"))
-        .withColumn("k", (F.col("cutoff_key") - F.col("back")).cast("int"))
+    first, last = _span(cutoffs, 1 - length, 0)
+    rows = anomalies_k.select("series", "k", "anomaly_c").repartition("series")
+    known = rows.filter(F.col("anomaly_c").isNotNull())
+    w = Window.partitionBy("series").orderBy("k")
+    known = known.withColumns({"before": F.lag("k").over(w), "next": F.lead("k").over(w), "next_value": F.lead("anomaly_c").over(w)})
+    # A known value stands for its own month and the gap behind it; the first one also for the months before it.
+    start = F.greatest(F.when(F.col("before").isNull(), first).otherwise(F.col("k")), first)
+    end = F.least(F.coalesce(F.col("next") - 1, last), last)
+    at = F.explode(F.when(start <= end, F.sequence(start, end))).alias("at")
+    behind, ahead = F.col("at") >= F.col("k"), F.col("at") <= F.col("k")
+    months = known.select("series", "k", "anomaly_c", "next", "next_value", at).select(
+        "series",
+        F.col("at").alias("k"),
+        F.when(behind, F.struct("k", "anomaly_c")).alias("last"),
+        F.when(ahead, F.struct("k", "anomaly_c")).otherwise(F.struct(F.col("next").alias("k"), F.col("next_value").alias("anomaly_c"))).alias("following"),
+    )
+    nothing = F.lit(None).cast("struct<k: int, anomaly_c: double>")
+    unknown = rows.groupBy("series").agg(F.count("anomaly_c").alias("n")).filter("n = 0")
+    unknown = unknown.select("series", F.explode(F.sequence(first, last)).alias("k"), nothing.alias("last"), nothing.alias("following"))
+    back = F.explode(F.sequence(F.lit(1 - length), F.lit(0))).alias("back")
+    spans = cutoffs.select("cutoff_ym", "cutoff_key", back).withColumn("k", F.col("cutoff_key") + F.col("back"))
+    value = F.coalesce(
+        F.when(F.col("last.k") > F.col("cutoff_key") - length, F.col("last.anomaly_c")),
+        F.when(F.col("following.k") <= F.col("cutoff_key"), F.col("following.anomaly_c")),
     )
-    grid = series_keys(anomalies_k).crossJoin(spans)
-    vals = anomalies_k.select("series", "k", "anomaly_c")
-    w = Window.partitionBy("series", "cutoff_ym").orderBy("k")
-    joined = grid.join(vals, ["series", "k"], "left")
-    ffill = F.last("anomaly_c", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    bfill = F.first("anomaly_c", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
-    return joined.select("series", "cutoff_ym", "cutoff_key", F.col("k").cast("int"), F.coalesce(ffill, bfill).alias("anomaly_c"))
+    return months.unionByName(unknown).join(broadcast_if_small(spans.drop("back")), "k").select("series", "cutoff_ym", "cutoff_key", F.col("k").cast("int"), value.alias("anomaly_c"))

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.months import key_month, key_year
 from panelcast.operators import ridge
 from panelcast.operators.backtest import broadcast_if_small
 from panelcast.operators.features import MODEL_FEATURES
@@ -54,14 +55,6 @@ def _features_present(df: DataFrame, feature_list: list[str]) -> list[str]:
 # ---------------------------------------------------------------------------
 
 
-def _usable_cols(feats: list[str], w) -> F.Column:
-    """Feature names (in order) with no null among the rows of window ``w``."""
-    flags = [F.max(F.col(c).isNull().cast("int")).over(w) for c in feats]
-    return F.filter(
-        F.array(*[F.when(fl == 0, F.lit(c)) for c, fl in zip(feats, flags)]), lambda v: v.isNotNull()
-    )
-
-
 def _placed_rows(features: DataFrame, feats: list[str]) -> DataFrame:
     """Feature rows with a target, partitioned by series and numbered from 1 in time order."""
     rows = with_key(features).filter(F.col(TARGET).isNotNull()).select("series", "year", "month", "k", TARGET, *feats)
@@ -162,24 +155,34 @@ def direct_training_sets(
     """Training rows of the direct models: per horizon ``h``, feature rows with ``k <= cutoff - h``.
 
     ``use_cols`` is chosen over those rows before unlabelled rows are dropped;
-    the label ``y_target`` is the anomaly ``h`` calendar months later (an equi-
-    join on the month key).  Groups under ``min_rows`` labelled rows give
-    nothing.
+    the label ``y_target`` is the anomaly ``h`` calendar months later.  Groups
+    under ``min_rows`` labelled rows give nothing.
+
+    Everything that decides about a group is known per series: the month from
+    which a feature has a null, and for each horizon the month that completes
+    ``min_rows`` labels.  So rows are repeated per horizon and cutoff in the last
+    step, and no repeated row is sorted or shuffled.
     """
     feats = _features_present(features, feature_list or MODEL_FEATURES)
-    spark = features.sparkSession
-    hs = spark.range(h_start, h_end + 1).select(F.col("id").cast("int").alias("horizon"))
-    f = with_key(features).select("series", "year", "month", "k", *feats).repartition("series")
-    grid = broadcast_if_small(cutoffs.select("cutoff_ym", "cutoff_key").crossJoin(hs))
-    j = f.join(grid, f["k"] <= grid["cutoff_key"] - grid["horizon"])
-    w = Window.partitionBy("series", "cutoff_ym", "horizon")
-    j = j.withColumn("use_cols", _usable_cols(feats, w)).withColumn("_lk", (F.col("k") + F.col("horizon")).cast("int"))
-    lab = anomalies_k.select("series", F.col("k").alias("_lk"), F.col("anomaly_c").alias("y_target")).filter(
-        F.col("y_target").isNotNull()
+    horizons = range(h_start, h_end + 1)
+    rows = with_key(features).select("series", "k", *feats, F.lit(True).alias("_row"))
+    months = anomalies_k.select("series", "k", "anomaly_c").join(rows, ["series", "k"], "left")
+    ahead = Window.partitionBy("series").orderBy("k")
+    labels = F.array(*[F.max("anomaly_c").over(ahead.rangeBetween(h, h)) for h in horizons])
+    labelled = months.withColumn("labels", labels).filter("_row").drop("_row", "anomaly_c")
+    so_far = ahead.rowsBetween(Window.unboundedPreceding, 0)
+    counts = F.array(*[F.count(F.col("labels")[i]).over(so_far) for i in range(len(horizons))])
+    ready = [F.min(F.when(F.col("counts")[i] >= min_rows, F.col("k"))) for i in range(len(horizons))]
+    first_null = [F.min(F.when(F.col(c).isNull(), F.col("k"))) for c in feats]
+    of_series = labelled.withColumn("counts", counts).groupBy("series").agg(F.array(*ready).alias("ready"), F.array(*first_null).alias("nulls"))
+    long = labelled.select("series", "k", "labels").join(of_series, "series").select(
+        "series", "k", "nulls", F.inline(F.arrays_zip(F.array(*map(F.lit, horizons)).alias("horizon"), F.col("labels").alias("y_target"), F.col("ready").alias("from")))
     )
-    out = j.join(lab, ["series", "_lk"]).withColumn("_n", F.count("*").over(w))
-    return out.filter(F.col("_n") >= min_rows).select(
-        "series", "cutoff_ym", F.col("horizon").cast("int"), "year", "month", "y_target", "use_cols"
+    until = F.col("cutoff_key") - F.col("horizon")
+    cuts = broadcast_if_small(cutoffs.select("cutoff_ym", "cutoff_key"))
+    use_cols = F.array_compact(F.array(*[F.when(F.coalesce(F.col("nulls")[i] > until, F.lit(True)), F.lit(c)) for i, c in enumerate(feats)]))
+    return long.filter(F.col("y_target").isNotNull()).join(cuts, (F.col("k") <= until) & (F.col("from") <= until)).select(
+        "series", "cutoff_ym", "horizon", key_year("k").alias("year"), key_month("k").alias("month"), "y_target", use_cols.alias("use_cols")
     )
 
 

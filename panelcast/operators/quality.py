@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import round_half_even, safe_corr, safe_div
@@ -216,23 +216,11 @@ def consistency_summary(checks: DataFrame) -> DataFrame:
     )
 
 
-def run_manifest(panel: DataFrame, flags: DataFrame, periods: DataFrame, params: dict) -> DataFrame:
+def run_manifest(spark: SparkSession, totals: dict[str, int], params: dict) -> DataFrame:
     """One row of stage totals with the parameters as JSON text and the creation time."""
-    p = panel.agg(F.count("*").alias("n_rows"), F.count_distinct("series").alias("n_series"))
-    f = flags.agg(F.count_if("flag_any_outlier").alias("n_flagged"))
-    w = periods.agg(
-        F.count_if(F.col("ok_full_coverage") & ~F.col("fallback_used")).alias("n_complete_windows"),
-        F.count_if("fallback_used").alias("n_fallback_windows"),
-    )
-    return p.crossJoin(f).crossJoin(w).select(
-        "n_rows",
-        "n_series",
-        "n_flagged",
-        "n_complete_windows",
-        "n_fallback_windows",
-        F.lit(json.dumps(params, sort_keys=True)).alias("params"),
-        F.current_timestamp().alias("created_at"),
-    )
+    names = ("n_rows", "n_series", "n_flagged", "n_complete_windows", "n_fallback_windows")
+    row = [*(totals[name] for name in names), json.dumps(params, sort_keys=True)]
+    return spark.createDataFrame([row], ", ".join(f"{n} bigint" for n in names) + ", params string").withColumn("created_at", F.current_timestamp())
 
 
 def null_shares(df: DataFrame, top: int = 10) -> DataFrame:

@@ -48,10 +48,17 @@ def consistency_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stage totals and parameters of a run's first stages, also written as JSON."""
+    """Stage totals and parameters of a run's first stages, also written as JSON.
+
+    The totals were taken while the stages were written, so no stage is read again.
+    """
     run = run_of(spark, base_dir)
-    m = quality.run_manifest(stages.panel(run), stages.flags(run), stages.periods(run), quality.manifest_params())
-    return run.workspace.write_json(m, "run_manifest")
+    totals = {}
+    for stage in (stages.panel, stages.periods, stages.flags):
+        stage(run)
+    for name in ("panel", "reference_periods", "flags"):
+        totals |= run.totals(name)
+    return run.workspace.write_json(quality.run_manifest(spark, totals, quality.manifest_params()), "run_manifest")
 
 
 def null_shares(spark: SparkSession, base_dir: str) -> DataFrame:

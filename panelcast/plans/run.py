@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from panelcast.plans.workspace import Workspace
 from panelcast.sources.tables import read_input
@@ -36,6 +36,7 @@ class PanelRun:
         self.base_dir = base_dir.rstrip("/")
         self.workspace = workspace or Workspace(spark)
         self._stages: dict[str, DataFrame] = {}
+        self._totals: dict[str, dict] = {}
 
     @classmethod
     def get(cls, spark: SparkSession, base_dir: str) -> "PanelRun":
@@ -61,12 +62,24 @@ class PanelRun:
         write: bool = True,
         sort_within: list[str] | None = None,
         partition_by: list[str] | None = None,
+        totals: dict[str, Column] | None = None,
     ) -> DataFrame:
-        """Build stage ``name`` once; when ``write``, write it and return the written table."""
+        """Build stage ``name`` once; when ``write``, write it and return the written table.
+
+        ``totals`` are sums over the stage's rows that are taken while it is written.
+        """
         df = self._stages.get(name)
         if df is None:
             df = build()
             if write:
+                seen = Observation()
+                if totals:
+                    df = df.observe(seen, *[total.alias(label) for label, total in totals.items()])
                 df = self.workspace.write(df, name, partition_by=partition_by, sort_within=sort_within)
+                self._totals[name] = seen.get if totals else {}
             self._stages[name] = df
         return df
+
+    def totals(self, name: str) -> dict:
+        """The totals of a stage that was written."""
+        return self._totals[name]

@@ -21,6 +21,7 @@ def panel(run: PanelRun) -> DataFrame:
         "panel",
         lambda: schema.conform_monthly(run.input("monthly_obs")),
         sort_within=PANEL_ORDER,
+        totals={"n_rows": F.count("*")},
     )
 
 
@@ -43,7 +44,9 @@ def climatology(run: PanelRun) -> DataFrame:
 
 
 def periods(run: PanelRun) -> DataFrame:
-    return run.stage("reference_periods", lambda: normals.reference_periods(panel(run)))
+    complete = F.col("ok_full_coverage") & ~F.col("fallback_used")
+    totals = {"n_series": F.count("*"), "n_complete_windows": F.count_if(complete), "n_fallback_windows": F.count_if("fallback_used")}
+    return run.stage("reference_periods", lambda: normals.reference_periods(panel(run)), totals=totals)
 
 
 def annual_means(run: PanelRun) -> DataFrame:
@@ -69,7 +72,8 @@ def flags(run: PanelRun) -> DataFrame:
     """Outlier flags at the default limits."""
     from panelcast.operators import quality
 
-    return run.stage("flags", lambda: quality.flag_outliers(panel(run)), sort_within=PANEL_ORDER)
+    totals = {"n_flagged": F.count_if("flag_any_outlier")}
+    return run.stage("flags", lambda: quality.flag_outliers(panel(run)), sort_within=PANEL_ORDER, totals=totals)
 
 
 def features(run: PanelRun) -> DataFrame:
