@@ -35,6 +35,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def hand_over_few_texts(spark: SparkSession, rows: int = 1000) -> None:
+    """Let the session hand at most ``rows`` rows at a time to Python workers.
+
+    Whole texts are long rows; the usual 10,000 of them fill much of the memory
+    that a worker and its executor have for each other.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    given = int(spark.conf.get(name))
+    if not 0 < given <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and go on from there, so that a lost executor repeats nothing before it."""
     shared_folder(df.sparkSession)
