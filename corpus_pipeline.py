@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import shared_folder, with_own_names
+from panelcast.llm.common import hand_over_few_texts, shared_folder, with_own_names
 from panelcast.llm.decontamination import remove_leaks
 from panelcast.llm.language_id import identify_languages, learn_profiles
 from panelcast.llm.near_duplicates import group_near_duplicates
@@ -32,6 +32,7 @@ def _with_cut_texts(docs: DataFrame, cut: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and texts unlike every language that the table's labels teach; keep those too short to judge."""
+    hand_over_few_texts(spark)
     own = with_own_names(docs, "text")
     judged = identify_languages(own, learn_profiles(docs))
     too_short = ~F.col("text").rlike(rf"(?s)^(?:\P{{L}}*+\p{{L}}){{{LEAST_LETTERS}}}")
@@ -43,6 +44,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Of several rows with that id, the one whose hash is smallest stays, so that a repeated run keeps the same.
     """
+    hand_over_few_texts(spark)
     own = with_own_names(docs, "doc_id", "text")
     own = own.withColumn("row", F.xxhash64("text", F.to_json(F.struct(*own.drop("text").columns))))
     kept = group_near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
@@ -53,6 +55,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document has."""
+    hand_over_few_texts(spark)
     return _with_cut_texts(docs, remove_repeats(docs))
 
 
@@ -63,6 +66,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of the texts that are left."""
+    hand_over_few_texts(spark)
     return encode_texts(docs, model_path())
 
 
