@@ -157,7 +157,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    rest = F.when(F.col("_whole").isNull(), F.col("text")).otherwise(cut("text", "_whole", "_starts"))
+    # Otherwise a filter on the new texts would be moved before this step and cut every text a second time.
+    cut_once = cut.asNondeterministic()
+    rest = F.when(F.col("_whole").isNull(), F.col("text")).otherwise(cut_once("text", "_whole", "_starts"))
     own = with_own_names(docs, "doc_id", "text")
     return with_repeats(own, length).withColumn("text", rest).select(*own.columns).toDF(*docs.columns)
 
