@@ -197,9 +197,8 @@ def _slope(values: str) -> F.Column:
     def total(term) -> F.Column:
         return F.aggregate(points, F.lit(0.0), lambda acc, p: acc + term(p))
 
-    n = F.size(points)
-    mean_x, mean_y = total(lambda p: p["x"]) / n, total(lambda p: p["y"]) / n
-    slope = total(lambda p: (p["x"] - mean_x) * (p["y"] - mean_y)) / total(lambda p: (p["x"] - mean_x) * (p["x"] - mean_x))
+    n, x, y = F.size(points), total(lambda p: p["x"]), total(lambda p: p["y"])
+    slope = (n * total(lambda p: p["x"] * p["y"]) - x * y) / (n * total(lambda p: p["x"] * p["x"]) - x * x)
     return F.when(n >= 2, slope).otherwise(F.lit(0.0))
 
 
