@@ -17,6 +17,10 @@ NAMES = {
     "Apache-2.0": (["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache License v2.0", "the Apache 2.0 License"], ["Apache-2.0", "Apache License 2.0"]),
     "Apache": (["the Apache License", "the Apache Software License"], ["Apache"]),
     "MPL-2.0": (["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the Mozilla Public License, v. 2.0", "the Mozilla Public License v2.0", "the MPL 2.0"], ["MPL-2.0"]),
+    "EPL-2.0": (["the Eclipse Public License 2.0", "the Eclipse Public License v2.0", "the Eclipse Public License, version 2.0", "the Eclipse Public License v. 2.0"], ["EPL-2.0"]),
+    "EPL-1.0": (["the Eclipse Public License 1.0", "the Eclipse Public License v1.0", "the Eclipse Public License, version 1.0"], ["EPL-1.0"]),
+    "BSL-1.0": (["the Boost Software License", "the Boost Software License 1.0", "the Boost Software License, Version 1.0"], ["BSL-1.0"]),
+    "Zlib": (["the zlib License", "the zlib/libpng License"], ["Zlib"]),
     "Unlicense": (["the Unlicense"], ["Unlicense"]),
     "CC0-1.0": (["the CC0 1.0 Universal License", "the Creative Commons Zero v1.0 Universal License", "the CC0 1.0 Universal Public Domain Dedication"], ["CC0", "CC0-1.0"]),
 }
@@ -73,6 +77,10 @@ NOTICES = [
     ("LGPL-2.1", _gnu_header("GNU Lesser General Public License", "2.1")),
     ("AGPL-3.0", _gnu_header("GNU Affero General Public License", "3")),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at"),
+    ("EPL-1.0", "All rights reserved. This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software. Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("Unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
     *((licence, notice) for licence, names in NAMES.items() for notice in _short_notices(*names)),
@@ -92,8 +100,13 @@ def _word_pairs(text: str) -> list[str]:
     return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
 
 
-def _known(notices: list[tuple[str, str]], dice: float) -> tuple[Column, list[str]]:
-    """The notices as an array of ``license, pairs``, and word pairs of which every run that resembles a notice has one.
+def _sizes(pairs: int, dice: float) -> tuple[int, int]:
+    """Fewest and most different word pairs of a run that can resemble a notice of so many pairs."""
+    return math.ceil(pairs * dice / (2 - dice) - 1e-9), math.floor(pairs * (2 - dice) / dice + 1e-9)
+
+
+def _known(notices: list[tuple[str, str]], dice: float) -> tuple[Column, list[str], int]:
+    """The notices as an array of ``license, pairs, fewest, most``, word pairs of which every run that resembles a notice has one, and the most pairs of any run.
 
     A run can lack only so many pairs of a notice and still reach ``dice``.  One
     more than that are taken from each, those that the fewest licences use and
@@ -106,26 +119,35 @@ def _known(notices: list[tuple[str, str]], dice: float) -> tuple[Column, list[st
             users.setdefault(pair, set()).add(name)
     rare = set()
     for _, pairs in spelled:
-        lacking = len(pairs) - math.ceil(len(pairs) * dice / (2 - dice) - 1e-9)
+        lacking = len(pairs) - _sizes(len(pairs), dice)[0]
         rare.update(sorted(pairs, key=lambda p: (len(users[p]), -len(p), p))[: lacking + 1])
-    known = [F.struct(F.lit(name).alias("license"), F.split(F.lit(",".join(pairs)), ",").alias("pairs")) for name, pairs in spelled]
-    return F.array(*known), sorted(rare)
+    known = []
+    for name, pairs in spelled:
+        fewest, most = _sizes(len(pairs), dice)
+        known.append(F.struct(F.lit(name).alias("license"), F.split(F.lit(",".join(pairs)), ",").alias("pairs"), F.lit(fewest).alias("fewest"), F.lit(most).alias("most")))
+    return F.array(*known), sorted(rare), max(_sizes(len(pairs), dice)[1] for _, pairs in spelled)
 
 
 def _reach(beside: Column, expected: Column, dice: float) -> Column:
-    """How many of the pairs ``beside`` a place belong to a run that has most of the ``expected`` ones and little else."""
+    """How many of the pairs ``beside`` a place belong to a run that has most of the ``expected`` ones and little else.
+
+    A pair that the run has already changes nothing, as sets of pairs are compared.
+    """
     start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("n"), F.lit(0.0).alias("best"), F.lit(0).alias("reach"))
 
-    def further(so_far: Column, pair: Column) -> Column:
-        total = so_far["sum"] + F.when(F.array_contains(expected, pair), 2 - dice).otherwise(-dice)
-        return _with(total, lambda t: F.struct(
-            t.alias("sum"),
-            (so_far["n"] + 1).alias("n"),
-            F.greatest(t, so_far["best"]).alias("best"),
-            F.when(t > so_far["best"], so_far["n"] + 1).otherwise(so_far["reach"]).alias("reach"),
-        ))
+    def reach(beside: Column) -> Column:
+        def further(so_far: Column, pair: Column) -> Column:
+            gain = F.when(F.array_position(beside, pair) <= so_far["n"], 0.0).when(F.array_contains(expected, pair), 2 - dice).otherwise(-dice)
+            return _with(so_far["sum"] + gain, lambda t: F.struct(
+                t.alias("sum"),
+                (so_far["n"] + 1).alias("n"),
+                F.greatest(t, so_far["best"]).alias("best"),
+                F.when(t > so_far["best"], so_far["n"] + 1).otherwise(so_far["reach"]).alias("reach"),
+            ))
 
-    return F.aggregate(beside, start, further, lambda end: end["reach"])
+        return F.aggregate(beside, start, further, lambda end: end["reach"])
+
+    return _with(beside, reach)
 
 
 def notices_in(text: str = "text", notices: list[tuple[str, str]] = NOTICES, dice: float = 0.8) -> Column:
@@ -133,51 +155,61 @@ def notices_in(text: str = "text", notices: list[tuple[str, str]] = NOTICES, dic
 
     The similarity is the Dice coefficient of the sets of word pairs.  Runs are
     laid around each rare pair of a notice and reach as far to both sides as
-    that brings them closer to it, at most half as far again as the notice.
-    Line breaks, comment marks and other words around a notice do not matter.
-    Where several notices fit, the one with the most pairs in common, less those
-    that the run lacks, counts, so that a licence is not taken for another with
-    a similar notice.
+    that brings them closer to it.  Notices that are too long for the text or
+    for their run to reach ``dice`` are not compared.  Line breaks, comment
+    marks and other words around or within a notice do not matter.  Where
+    several notices fit, the one with the most pairs in common, less those that
+    the run lacks, counts, so that a licence is not taken for another with a
+    similar notice.
     """
-    known, rare = _known(notices, dice)
+    known, rare, longest = _known(notices, dice)
+    stretch = 2 * longest  # runs that overlap have their rare pairs in one stretch of a text or in neighbouring ones
 
-    def match(pairs: Column, at: Column, notice: Column) -> Column:
+    def run_of(pairs: Column, at: Column, notice: Column) -> Column:
         def around(place: Column) -> Column:
-            before, after = place - 1, F.size(notice["pairs"]) - place
-            room = F.least(at - 1, F.ceil(before * 1.5).cast("int"))
-            left = _reach(F.reverse(F.slice(pairs, at - room, room)), F.slice(notice["pairs"], F.lit(1), before), dice)
-            right = _reach(F.slice(pairs, at + 1, F.ceil(after * 1.5).cast("int")), F.slice(notice["pairs"], place + 1, after), dice)
-            return _with(F.struct(left.alias("left"), right.alias("right")), lambda r: F.struct((at - r["left"]).alias("start"), (at + r["right"]).alias("end")))
-
-        run = _with(F.array_position(notice["pairs"], pairs[at - 1]).cast("int"), around)
-
-        def compared(run: Column) -> Column:
-            words = F.slice(pairs, run["start"], run["end"] - run["start"] + 1)
-            return _with(F.size(F.array_intersect(words, notice["pairs"])), lambda shared: F.struct(
-                (2 * shared - F.size(notice["pairs"])).alias("weight"),
-                (2.0 * shared / (F.size(F.array_distinct(words)) + F.size(notice["pairs"]))).alias("similarity"),
-                notice["license"].alias("license"),
-                run["start"].alias("start"),
-                run["end"].alias("end"),
-            ))
-
-        return _with(run, compared)
+            room = F.least(at, notice["most"]) - 1
+            left = _reach(F.reverse(F.slice(pairs, at - room, room)), F.slice(notice["pairs"], F.lit(1), place - 1), dice)
+            right = _reach(F.slice(pairs, at + 1, notice["most"] - 1), F.slice(notice["pairs"], place + 1, F.size(notice["pairs"])), dice)
+            return F.struct((at - left).alias("start"), (at + right).alias("end"), notice.alias("notice"))
+
+        return _with(F.array_position(notice["pairs"], pairs[at - 1]).cast("int"), around)
+
+    def compared(pairs: Column, run: Column) -> Column:
+        notice, words = run["notice"], F.slice(pairs, run["start"], run["end"] - run["start"] + 1)
+        return _with(F.size(F.array_intersect(words, notice["pairs"])), lambda shared: F.struct(
+            (2 * shared - F.size(notice["pairs"])).alias("weight"),
+            (2.0 * shared / (F.size(F.array_distinct(words)) + F.size(notice["pairs"]))).alias("similarity"),
+            notice["license"].alias("license"),
+            run["start"].alias("start"),
+            run["end"].alias("end"),
+        ))
 
     def closest(pairs: Column, at: Column) -> Column:
-        fitting = F.filter(known, lambda n: F.array_contains(n["pairs"], pairs[at - 1]))
-        alike = F.filter(F.transform(fitting, lambda n: match(pairs, at, n)), lambda m: m["similarity"] >= dice)
+        fitting = F.filter(known, lambda n: (n["fewest"] <= F.size(pairs)) & F.array_contains(n["pairs"], pairs[at - 1]))
+        runs = F.filter(F.transform(fitting, lambda n: run_of(pairs, at, n)), lambda r: r["end"] - r["start"] + 1 >= r["notice"]["fewest"])
+        alike = F.filter(F.transform(runs, lambda r: compared(pairs, r)), lambda m: m["similarity"] >= dice)
         return _with(alike, lambda ms: _with(F.array_max(ms), lambda best: F.filter(ms, lambda m: (m["weight"] == best["weight"]) & (m["similarity"] == best["similarity"]))))
 
     def found(pairs: Column) -> Column:
-        places = F.filter(F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1))), lambda i: F.get(pairs, i - 1).isin(rare))
-        return F.array_distinct(F.flatten(F.transform(places, lambda at: closest(pairs, at))))
+        def within(first: Column) -> Column:
+            last = F.least(first + stretch - 1, F.greatest(F.size(pairs), F.lit(1)))
+            places = F.filter(F.sequence(first, last), lambda i: F.get(pairs, i - 1).isin(rare))
+            return F.array_distinct(F.flatten(F.transform(places, lambda at: closest(pairs, at))))
+
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(stretch)), within)
+
+    def not_outdone(stretches: Column) -> Column:
+        def kept(matches: Column, i: Column) -> Column:
+            def outdone(m: Column, near: Column) -> Column:
+                return F.exists(near, lambda o: (o["weight"] > m["weight"]) & (o["start"] <= m["end"]) & (o["end"] >= m["start"]))
+
+            def seen(m: Column) -> Column:
+                return F.coalesce(F.array_contains(F.get(stretches, i - 1), m), F.lit(False))
 
-    def not_outdone(matches: Column) -> Column:
-        def outdone(m: Column, i: Column) -> Column:
-            near = F.slice(matches, F.greatest(i - 99, F.lit(1)), F.lit(200))  # matches are in order of place
-            return F.exists(near, lambda o: (o["weight"] > m["weight"]) & (o["start"] <= m["end"]) & (o["end"] >= m["start"]))
+            near = F.flatten(F.slice(stretches, F.greatest(i, F.lit(1)), F.lit(3)))
+            return _with(near, lambda near: F.filter(matches, lambda m: ~seen(m) & ~outdone(m, near)))
 
-        return F.filter(matches, lambda m, i: ~outdone(m, i))
+        return F.flatten(F.transform(stretches, kept))
 
     words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), BETWEEN, " ")), " ")
     pairs = _with(words, lambda w: F.zip_with(F.slice(w, F.lit(1), F.size(w) - 1), F.slice(w, F.lit(2), F.size(w)), lambda a, b: F.concat(a, F.lit(" "), b)))

@@ -122,6 +122,9 @@ def test_licenses_in_usual_wordings(spark):
         "This file is distributed under the 3-clause BSD license.": ["BSD"],
         "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License": ["CC-BY-SA-4.0"],
         "This article is licensed under a Creative Commons Attribution 3.0 Unported License.": ["CC-BY-3.0"],
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0 which is available at": ["EPL-2.0"],
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file.)": ["BSL-1.0"],
+        "The library is released under the zlib license.": ["Zlib"],
         "This project is released under the terms of the town, version 2.0 of the house.": [],
         "SPDX-License-Identifier: Other-9": [],
         "He studied under MIT professors and wrote about Apache 2.0 as a web server.": [],
@@ -131,6 +134,58 @@ def test_licenses_in_usual_wordings(spark):
     assert {text: got[i] for i, text in enumerate(cases)} == cases
 
 
+def _licenses_by_force(text, notices, dice):
+    """Licences of the runs that resemble a notice most, from comparing every run of words with every notice."""
+    pairs_of = lambda t: [" ".join(p) for p in zip(t.split(), t.split()[1:])]
+    pairs, matches = pairs_of(text), []
+    for name, notice in notices:
+        wanted, runs = set(pairs_of(notice)), []
+        for start in range(len(pairs)):
+            for end in range(start, min(start + 2 * len(wanted), len(pairs))):
+                run = set(pairs[start : end + 1])
+                shared = len(run & wanted)
+                runs.append((2 * shared - dice * len(run), start, end, shared, len(run)))
+        _, start, end, shared, size = max(runs)
+        if 2 * shared >= dice * (size + len(wanted)):
+            matches.append((2 * shared - len(wanted), start, end, name))
+    return sorted({n for w, a, b, n in matches if not any(v > w and c <= b and d >= a for v, c, d, _ in matches)})
+
+
+def test_licenses_equal_a_comparison_of_all_runs(spark):
+    # Made-up notices of made-up words, with words put in, left out and set around them.
+    rng = random.Random(5)
+    notices = [(name, " ".join(f"{name}{i}" for i in range(size))) for name, size in [("a", 6), ("b", 12), ("c", 25), ("d", 40)]]
+    texts = []
+    for _ in range(60):
+        words = []
+        for name, notice in rng.sample(notices, 2):
+            change = rng.choice([0, 0.03, 0.08, 0.15])
+            words += ["x%d" % rng.randrange(10**6) for _ in range(rng.randrange(1, 9))]
+            for word in notice.split():
+                if rng.random() >= change:
+                    words.append(word)
+                if rng.random() < change:
+                    words += ["y%d" % rng.randrange(10**6) for _ in range(rng.randrange(1, 5))]
+        texts.append(" ".join(words))
+    # Ten other words near the start of the longest notice still leave it alike.
+    long = notices[3][1].split()
+    texts.append(" ".join(long[:3] + [f"z{i}" for i in range(10)] + long[3:]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["licenses"] for r in license_notices.scan_licenses(docs, notices).collect()}
+    want = {i: _licenses_by_force(text, notices, 0.8) for i, text in enumerate(texts)}
+    assert got == want
+    assert want[60] == ["d"] and 20 < sum(map(len, want.values())) < 120
+
+
+def test_a_long_notice_replaces_every_short_one_within_it(spark):
+    # Made-up: 130 short notices that all lie within one long notice.
+    words = [f"w{i}" for i in range(390)]
+    notices = [(f"short{i}", " ".join(words[3 * i : 3 * i + 3])) for i in range(130)] + [("long", " ".join(words))]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:3] + ["other"] + words[300:303]))], "doc_id long, text string")
+    got = {r["doc_id"]: r["licenses"] for r in license_notices.scan_licenses(docs, notices).collect()}
+    assert got == {1: ["long"], 2: ["short0", "short100"]}
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up insults stand for toxic words.
     rng = random.Random(1)
