@@ -5,8 +5,8 @@ per (series, year, month), the winning reading (latest load, then a value over
 null, then the larger value).  Each micro-batch emits the keys whose winner
 changed (update mode); ``foreachBatch`` writes them under the batch id, so a
 batch replayed after a failure overwrites its own output and nothing is
-doubled.  The current table is the latest version of every key over those
-writes.  The checkpoint holds the source offsets and the state, so a stop and
+doubled.  The current table is the latest version of every key over the last
+snapshot and the writes since.  The checkpoint holds the source offsets and the state, so a stop and
 restart continues where it stopped; a late row (older load) never wins.
 
 Derived tables are kept current the same way: after each batch the series (or
@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from panelcast.operators import merge
 from panelcast.operators.quality import flag_outliers
+from panelcast.streaming.update_log import UpdateLog
 
 KEY = merge.KEY
 
@@ -39,21 +40,19 @@ def read_readings_stream(spark: SparkSession, folder: str, schema: StructType, f
     return r.parquet(folder)
 
 
-def _versions(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:  # an empty table has no files yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+def readings_log(spark: SparkSession, table_dir: str, every: int = 10) -> UpdateLog:
+    """The stored updates of the keyed table, with a snapshot after ``every`` batches."""
+    return UpdateLog(spark, table_dir, lambda rows: merge.latest_per_key(rows.drop("batch_id")), every)
+
+
+def derived_log(spark: SparkSession, folder: str, scope: list[str], every: int = 10) -> UpdateLog:
+    """The stored updates of a derived table, each of which replaces whole ``scope`` groups."""
+    return UpdateLog(spark, folder, lambda rows: latest_version(rows, scope), every)
 
 
 def keyed_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The current keyed table: per key, the winner over all written batch updates."""
-    log = _versions(spark, table_dir)
-    if log is None:
-        return None
-    return merge.latest_per_key(log.drop("batch_id"))
+    """The current keyed table, or None before the first batch."""
+    return readings_log(spark, table_dir).read()
 
 
 def latest_version(log: DataFrame, by: list[str]) -> DataFrame:
@@ -68,12 +67,15 @@ def start_keyed_readings(
     checkpoint_dir: str,
     derived: list[tuple[str, Callable[[DataFrame, DataFrame], DataFrame], list[str]]] | None = None,
     available_now: bool = True,
+    snapshot_every: int = 10,
 ) -> StreamingQuery:
     """Start the stream that keeps the latest reading per key in ``table_dir``.
 
     ``derived`` lists ``(folder, build, scope)``: after each batch,
     ``build(keyed_rows_of_touched_scope, touched_keys)`` is recomputed for the
-    touched ``scope`` groups and written to ``folder/batch_id=<id>``.
+    touched ``scope`` groups and written to ``folder``.  All tables are
+    summed up in a snapshot after ``snapshot_every`` batches, so that no batch
+    reads more than that many updates.
     """
     spark = readings.sparkSession
     state = merge.clean_rows(readings).groupBy(*KEY).agg(merge.winner().alias("w")).select(
@@ -83,17 +85,14 @@ def start_keyed_readings(
         F.col("w.loaded_at").alias("loaded_at"),
     )
 
+    table = readings_log(spark, table_dir, snapshot_every)
+
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        target = f"{table_dir}/batch_id={batch_id}"
-        changed.write.mode("overwrite").parquet(target)
-        if not derived:
-            return
-        changed = spark.read.parquet(target)
-        current = keyed_table(spark, table_dir)
-        for folder, build, scope in derived:
+        changed = table.write(changed, batch_id)
+        for folder, build, scope in derived or []:
             touched = changed.select(*scope).distinct()
-            rows = current.join(touched, scope, "left_semi")
-            build(rows, touched).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+            rows = table.read().join(touched, scope, "left_semi")
+            derived_log(spark, folder, scope, snapshot_every).write(build(rows, touched), batch_id)
 
     writer = state.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -114,9 +113,9 @@ def annual_for(rows: DataFrame, touched: DataFrame) -> DataFrame:
 
 
 def current_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_version(spark.read.parquet(folder), ["series"])
+    return derived_log(spark, folder, ["series"]).read()
 
 
 def current_annual(spark: SparkSession, folder: str, min_months: int = 10) -> DataFrame:
-    t = latest_version(spark.read.parquet(folder), ["series", "year"])
+    t = derived_log(spark, folder, ["series", "year"]).read()
     return t.filter(F.col("n_months") >= min_months).select("series", "year", "n_months", "temp_c")

@@ -82,11 +82,11 @@ def _stream_in_two_runs(spark, schema, parts, derived=None):
     for i in range(3):
         land(i)
     s = rs.read_readings_stream(spark, landing, schema, max_files=1)
-    rs.start_keyed_readings(s, table, cp, dd).awaitTermination()
+    rs.start_keyed_readings(s, table, cp, dd, snapshot_every=2).awaitTermination()
     for i in range(3, 6):
         land(i)
     s = rs.read_readings_stream(spark, landing, schema, max_files=2)
-    rs.start_keyed_readings(s, table, cp, dd).awaitTermination()
+    rs.start_keyed_readings(s, table, cp, dd, snapshot_every=2).awaitTermination()
     return table, f"{out}/derived"
 
 
@@ -114,3 +114,28 @@ def test_stream_annual_means_match_batch(spark, odd, arriving):
     got = rows_of(rs.current_annual(spark, derived), cols)
     want = rows_of(normals.annual_means(spark, odd), cols)
     assert same(got, want)
+
+
+def test_batches_read_few_files_however_long_a_stream_runs(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    want = {}
+    for batch in range(50):
+        if batch % 17 == 0:  # as after a restart
+            log = rs.derived_log(spark, folder, ["series"], every=5)
+        rows = [(f"s{batch % 7}", batch, part) for part in range(1 + batch % 3)]
+        want[f"s{batch % 7}"] = rows
+        log.write(spark.createDataFrame(rows, "series string, value int, part int").coalesce(1), batch)
+        assert len(log.places()) <= 5
+    assert sorted(tuple(r) for r in log.read().collect()) == sorted(r for rows in want.values() for r in rows)
+
+
+def test_a_batch_that_runs_again_replaces_its_update_and_snapshot(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    log = rs.derived_log(spark, folder, ["series"], every=2)
+    assert log.read() is None
+    put = lambda value, batch: log.write(spark.createDataFrame([("a", value)], "series string, value int"), batch)
+    put(1, 0)
+    put(2, 1)
+    assert [os.path.basename(p) for p in log.places()] == ["snapshot-1"]
+    put(3, 1)
+    assert [tuple(r) for r in log.read().collect()] == [("a", 3)]
