@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import durable, shared_folder
+from panelcast.llm.common import durable, per_key, shared_folder
 
 #: Bytes of pages per shard, shards at most, and compressed bytes after which a shard goes on in a new file.
 SHARD_BYTES, MOST_SHARDS, FILE_BYTES = 32 << 20, 10_000, 64 << 20
@@ -126,8 +126,8 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, dat
         return pd.Series(np.searchsorted(borders, ids.fillna(np.iinfo(np.int64).min).to_numpy(np.int64), side="right"), dtype="int32")
 
     digests = pages.where(F.octet_length("html") >= min_revisit_bytes).select("page_id", F.sha1("html").alias("digest"))
-    last = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1 and refers_to is not null").drop("n")
-    revisits = digests.join(last, "digest").where("page_id is null or page_id < refers_to").distinct()
+    last = per_key(digests, ["digest"], F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1 and refers_to is not null").drop("n")
+    revisits = digests.join(last, "digest").where("page_id is null or page_id < refers_to")
     rows = revisits.select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "digest", "refers_to").union(
         pages.select("page_id", "url", "html", F.lit(None).cast("string"), F.lit(None).cast("long"))
     )
