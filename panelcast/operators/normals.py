@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_WINDOW = (1981, 2010)
@@ -202,11 +202,13 @@ def annual_means(panel: DataFrame, min_months: int = 10) -> DataFrame:
     )
 
 
+def annual_base(value: str, base: tuple[int, int] = ANNUAL_BASE) -> Column:
+    """The mean of a series' annual values in the years ``base``, on each of its rows."""
+    return F.avg(F.when(F.col("year").between(*base), F.col(value))).over(Window.partitionBy("series"))
+
+
 def annual_anomalies(annual: DataFrame, base: tuple[int, int] = ANNUAL_BASE, keep: list[str] | None = None) -> DataFrame:
     """Add each series' base (mean of its annual means in ``base``) and ``anom = temp_c - base``; columns in ``keep`` stay."""
-    b0, b1 = base
-    w = Window.partitionBy("series")
-    base_c = F.avg(F.when(F.col("year").between(b0, b1), F.col("temp_c"))).over(w)
-    return annual.withColumn("base", base_c).select(
+    return annual.withColumn("base", annual_base("temp_c", base)).select(
         "series", "year", "temp_c", "base", (F.col("temp_c") - F.col("base")).alias("anom"), *(keep or [])
     )

@@ -5,46 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators import normals
-from panelcast.operators.schema import conform_monthly
+from panelcast.functions.numeric import clean_value
+from panelcast.operators.normals import annual_base
+from panelcast.operators.schema import date_fields
 
 
-def _side_by_side(old: DataFrame, new: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Values of two tables with unique keys as ``<name>_old`` and ``<name>_new``; null where a table lacks the key."""
-    both = old.select(*keys, *values, F.lit(False).alias("_new")).union(new.select(*keys, *values, F.lit(True)))
-    return both.groupBy(*keys).agg(
-        *[F.max(F.when(~F.col("_new"), F.col(v))).alias(f"{v}_old") for v in values],
-        *[F.max(F.when(F.col("_new"), F.col(v))).alias(f"{v}_new") for v in values],
-    )
-
-
-def revision_impact(raw: DataFrame, published_at: str) -> DataFrame:
+def revision_impact(raw: DataFrame, published_at: str, min_months: int = 10) -> DataFrame:
     """Years with months that changed since ``published_at``, with annual figures before and after.
 
-    The panel of the last publication is rebuilt from the readings loaded
-    before that time.  A month that is absent counts as one without a value.
-    Years whose anomaly only moved with the series' base are not listed.
+    The readings are grouped once: each month keeps the value that won among
+    the loads before that time, and the one that wins now.  A month that is
+    absent counts as one without a value, and a year needs ``min_months`` values
+    to have annual figures.  Years whose anomaly only moved with the series'
+    base are not listed.
     """
-    old = conform_monthly(raw.filter(F.col("loaded_at") < F.lit(published_at).cast("timestamp")))
-    new = conform_monthly(raw)
-    months = _side_by_side(old, new, ["series", "year", "month"], ["temp_c"])
-    changed = (
-        months.filter(~F.col("temp_c_old").eqNullSafe(F.col("temp_c_new")))
-        .groupBy("series", "year")
-        .agg(F.count("*").alias("months_changed"))
-    )
-    annual = _side_by_side(
-        normals.annual_anomalies(normals.annual_means(old)),
-        normals.annual_anomalies(normals.annual_means(new)),
-        ["series", "year"],
-        ["temp_c", "anom"],
+    reading = F.struct("loaded_at", F.col("temp_c").isNotNull(), "temp_c")
+    published = F.col("loaded_at") < F.lit(published_at).cast("timestamp")
+    months = (
+        date_fields(raw)
+        .select("series", "year", "month", "loaded_at", "_ok", clean_value("temp_c", -999.0).alias("temp_c"))
+        .groupBy("series", "year", "month")
+        .agg(F.max(F.when(published, reading))["temp_c"].alias("old"), F.max(reading)["temp_c"].alias("new"), F.max("_ok").alias("_ok"))
+        .filter("_ok")
     )
-    return changed.join(annual, ["series", "year"], "left").select(
-        "series",
-        "year",
-        "months_changed",
-        F.col("temp_c_old").alias("temp_old"),
-        F.col("temp_c_new").alias("temp_new"),
-        F.col("anom_old"),
-        F.col("anom_new"),
+    annual = months.groupBy("series", "year").agg(
+        F.count_if(~F.col("old").eqNullSafe(F.col("new"))).alias("months_changed"),
+        *[F.when(F.count(side) >= min_months, F.avg(side)).alias(f"temp_{side}") for side in ("old", "new")],
     )
+    return annual.select(
+        "*", *[(F.col(f"temp_{side}") - annual_base(f"temp_{side}")).alias(f"anom_{side}") for side in ("old", "new")]
+    ).filter("months_changed > 0")
