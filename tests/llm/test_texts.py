@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import re
 import textwrap
 
 import corpus_pipeline
@@ -134,6 +135,43 @@ def test_licenses_in_usual_wordings(spark):
     assert {text: got[i] for i, text in enumerate(cases)} == cases
 
 
+def _leaks_by_force(text, items, width=10):
+    """Words, hit words and items with hits of a text, from comparing every window of every item with every place."""
+    words_of = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))
+    words, hit, leaked = words_of(text), set(), set()
+    for item, item_text in items:
+        wanted = words_of(item_text)
+        size = min(width, len(wanted))
+        for window in (wanted[i : i + size] for i in range(len(wanted) - size + 1) if size):
+            for at in range(len(words) - size + 1):
+                if words[at : at + size] == window:
+                    hit.update(range(at, at + size))
+                    leaked.add(item)
+    return len(words), len(hit), len(leaked)
+
+
+def test_leaks_equal_a_comparison_of_all_windows(spark):
+    # Made-up items over few words, so that windows repeat within and across items and texts.
+    rng = random.Random(11)
+    some = lambda n: " ".join(rng.choice(["a", "B", "é", "7"]) + rng.choice(["", "x"]) for _ in range(n))
+    items = [(i, some(rng.choice([1, 3, 9, 10, 11, 25]) if i % 4 else 30)) for i in range(24)] + [(90, None), (91, ""), (92, "?!")]
+    # Single words of the few would be found everywhere; one rare word stands for such items.
+    items = [(i, text) for i, text in items if text is None or len(text.split()) != 1 or not text.isalnum()] + [(93, "Zebra")]
+    texts = [None, "", "...", "zebra-zebra, ZEBRA"]
+    for _ in range(40):
+        parts = [some(rng.randrange(12))]
+        for _, item in rng.sample(items[:12], 2):
+            cut = (item or "").split()
+            start = rng.randrange(len(cut) + 1)
+            parts += [rng.choice([" ", ", ", "\n"]).join(cut[start : start + rng.randrange(5, 20)]), some(rng.randrange(6))]
+        texts.append(" ".join(parts))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_words"], r["n_hit"], r["n_items"]) for r in decontamination.measure_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    want = {i: _leaks_by_force(text, items) for i, text in enumerate(texts)}
+    assert got == want
+    assert 10 < sum(hit > 0 for _, hit, _ in want.values()) and any(hit == 0 < words for words, hit, _ in want.values())
+
+
 def _licenses_by_force(text, notices, dice):
     """Licences of the runs that resemble a notice most, from comparing every run of words with every notice."""
     pairs_of = lambda t: [" ".join(p) for p in zip(t.split(), t.split()[1:])]
