@@ -19,11 +19,19 @@ def _paths(run: PanelRun, name: str) -> tuple[str, str, str]:
     return f"{root}/table", f"{root}/checkpoint", f"{root}/derived"
 
 
+def _source(run: PanelRun) -> tuple[str, str]:
+    """Folder and file names of the readings: a folder of their own, or one file beside other tables."""
+    table = run.spark._jvm.org.apache.hadoop.fs.Path(f"{run.base_dir}/{SOURCE_TABLE}.parquet")
+    files = table.getFileSystem(run.spark._jsc.hadoopConfiguration())
+    return (table.toString(), "*") if files.getFileStatus(table).isDirectory() else (run.base_dir, table.getName())
+
+
 def _run(spark: SparkSession, base_dir: str, name: str, derived_build=None, scope=None) -> tuple[str, str]:
     run = run_of(spark, base_dir)
     table_dir, cp_dir, derived_dir = _paths(run, name)
     schema = run.input(SOURCE_TABLE).schema
-    stream = rs.read_readings_stream(spark, run.base_dir, schema, file_glob=f"{SOURCE_TABLE}.parquet")
+    folder, names = _source(run)
+    stream = rs.read_readings_stream(spark, folder, schema, file_glob=names)
     derived = [(derived_dir, derived_build, scope)] if derived_build else None
     rs.start_keyed_readings(stream, table_dir, cp_dir, derived).awaitTermination()
     return table_dir, derived_dir
