@@ -12,6 +12,7 @@ from tests.test_tables_streams import rows_of, same
     "streamed, batch",
     [
         (streams.stream_annual_means, normals.annual_means),
+        (streams.stream_monthly_readings, normals.conform_monthly),
     ],
 )
 def test_streams_read_tables_of_several_files(spark, odd, tmp_path, streamed, batch):
