@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from panelcast.plans import normals, streams
+from panelcast.plans import normals, quality, streams
 from tests.test_tables_streams import rows_of, same
 
 
@@ -13,6 +13,7 @@ from tests.test_tables_streams import rows_of, same
     [
         (streams.stream_annual_means, normals.annual_means),
         (streams.stream_monthly_readings, normals.conform_monthly),
+        (streams.stream_outlier_flags, quality.flag_outliers),
     ],
 )
 def test_streams_read_tables_of_several_files(spark, odd, tmp_path, streamed, batch):
