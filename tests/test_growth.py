@@ -1,9 +1,11 @@
 """Jobs keep to what they need, so that their disk and shuffles grow no faster than the panel."""
 
-import os
+
+from datetime import datetime
 
 import pytest
 
+from panelcast.operators.schema import conform_monthly
 from panelcast.plans import normals, quality, streams
 from tests.test_tables_streams import rows_of, same
 
@@ -21,3 +23,9 @@ def test_streams_read_tables_of_several_files(spark, odd, tmp_path, streamed, ba
     got, want = streamed(spark, str(tmp_path)), batch(spark, str(tmp_path))
     assert want.count() > 0
     assert same(rows_of(got, want.columns), rows_of(want, want.columns))
+
+
+def test_readings_are_not_sorted_before_they_are_dealt_out(spark):
+    raw = spark.createDataFrame([("A", "X", "2001-01-15", None, None, 1.0, datetime(2025, 1, 1))], "series string, country string, date string, year int, month int, temp_c double, loaded_at timestamp")
+    plan = conform_monthly(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort " not in plan[plan.index("Exchange") :]
