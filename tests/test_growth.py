@@ -1,12 +1,15 @@
 """Jobs keep to what they need, so that their disk and shuffles grow no faster than the panel."""
 
+import os
 
+import os
 from datetime import datetime
 
 import pytest
 
 from panelcast.operators.schema import conform_monthly
-from panelcast.plans import normals, quality, streams
+from panelcast.plans import backtest, normals, quality, stages, streams
+from panelcast.plans.run import PanelRun
 from tests.test_tables_streams import rows_of, same
 
 
@@ -29,3 +32,15 @@ def test_readings_are_not_sorted_before_they_are_dealt_out(spark):
     raw = spark.createDataFrame([("A", "X", "2001-01-15", None, None, 1.0, datetime(2025, 1, 1))], "series string, country string, date string, year int, month int, temp_c double, loaded_at timestamp")
     plan = conform_monthly(raw)._jdf.queryExecution().executedPlan().toString()
     assert "Sort " not in plan[plan.index("Exchange") :]
+
+
+@pytest.mark.parametrize(
+    "job, unneeded",
+    [
+        (backtest.baseline_metrics_by_series, "baseline_climatology"),
+    ],
+)
+def test_forecasts_that_are_only_scored_or_looked_up_are_not_written(spark, sf001, job, unneeded):
+    PanelRun.reset()
+    assert not job(spark, sf001).isEmpty()
+    assert not os.path.exists(stages.run_of(spark, sf001).workspace.path(unneeded).removeprefix("file:"))
