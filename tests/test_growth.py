@@ -39,6 +39,7 @@ def test_readings_are_not_sorted_before_they_are_dealt_out(spark):
     [
         (backtest.baseline_metrics_by_series, "baseline_climatology"),
         (publishing.attach_baseline, "baseline_climatology"),
+        (backtest.stack_forecasts, "baseline_climatology"),
     ],
 )
 def test_forecasts_that_are_only_scored_or_looked_up_are_not_written(spark, sf001, job, unneeded):
