@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from panelcast.operators.schema import conform_monthly
-from panelcast.plans import backtest, normals, publishing, quality, stages, streams
+from panelcast.plans import backtest, modelling, normals, publishing, quality, stages, streams
 from panelcast.plans.run import PanelRun
 from tests.test_tables_streams import rows_of, same
 
@@ -40,6 +40,7 @@ def test_readings_are_not_sorted_before_they_are_dealt_out(spark):
         (backtest.baseline_metrics_by_series, "baseline_climatology"),
         (publishing.attach_baseline, "baseline_climatology"),
         (backtest.stack_forecasts, "baseline_climatology"),
+        (modelling.ridge_model_improvement, "ridge_forecasts"),
     ],
 )
 def test_forecasts_that_are_only_scored_or_looked_up_are_not_written(spark, sf001, job, unneeded):
