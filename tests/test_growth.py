@@ -41,6 +41,7 @@ def test_readings_are_not_sorted_before_they_are_dealt_out(spark):
         (publishing.attach_baseline, "baseline_climatology"),
         (backtest.stack_forecasts, "baseline_climatology"),
         (modelling.ridge_model_improvement, "ridge_forecasts"),
+        (modelling.direct_backtest_leaderboard, "direct_forecasts"),
     ],
 )
 def test_forecasts_that_are_only_scored_or_looked_up_are_not_written(spark, sf001, job, unneeded):
