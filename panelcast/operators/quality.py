@@ -81,10 +81,10 @@ def flag_outliers(
 
     Composes :func:`range_flags`, :func:`seasonal_zscore`,
     :func:`seasonal_robust_zscore` and :func:`jump_flags` and adds their OR.
-    Tests are strict inequalities on absolute values.  The panel is shuffled
-    once, by series; every window reuses that partitioning.
+    Tests are strict inequalities on absolute values.  A panel kept
+    by series is not shuffled: every window stays within a series.
     """
-    df = panel.repartition("series").select("series", "year", "month", "temp_c")
+    df = panel.select("series", "year", "month", "temp_c")
     df = jump_flags(seasonal_robust_zscore(seasonal_zscore(range_flags(df, abs_limit), z_limit), zrob_limit), jump_limit)
     anyf = F.col("flag_abs_range") | F.col("flag_z_gt3") | F.col("flag_zrob_gt4") | F.col("flag_jump_gt15")
     return df.select(
@@ -141,8 +141,7 @@ def series_diagnostics(anomalies: DataFrame, lag: int = 12) -> DataFrame:
     """
     a = F.col("anomaly_c")
     df = (
-        anomalies.repartition("series")
-        .withColumn("_pos", (F.row_number().over(series_order()) - 1).cast("double"))
+        anomalies.withColumn("_pos", (F.row_number().over(series_order()) - 1).cast("double"))
         .withColumn("_lag", F.lag(a, lag).over(series_order()))
     )
     return df.groupBy("series").agg(

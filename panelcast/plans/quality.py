@@ -63,12 +63,12 @@ def run_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def null_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature-table columns with the highest share of nulls."""
-    return quality.null_shares(stages.features(run_of(spark, base_dir)))
+    return quality.null_shares(stages.feature_rows(run_of(spark, base_dir)))
 
 
 def target_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Series with the highest correlation between the next-month target and the one-month lag."""
-    return quality.target_correlation(stages.features(run_of(spark, base_dir)))
+    return quality.target_correlation(stages.feature_rows(run_of(spark, base_dir)))
 
 
 def outlier_review(spark: SparkSession, base_dir: str) -> DataFrame:

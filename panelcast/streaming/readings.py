@@ -101,7 +101,7 @@ def start_keyed_readings(
 
 def flags_for(rows: DataFrame, touched: DataFrame) -> DataFrame:
     """Outlier flags of the touched series, recomputed over each whole series."""
-    return flag_outliers(merge.as_panel(rows))
+    return flag_outliers(merge.as_panel(rows).repartition("series"))
 
 
 def annual_for(rows: DataFrame, touched: DataFrame) -> DataFrame:
