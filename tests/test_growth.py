@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 
+from panelcast.operators import features, normals as normal_tables, quality as checks
 from panelcast.operators.schema import conform_monthly
 from panelcast.plans import backtest, modelling, normals, publishing, quality, stages, streams
 from panelcast.plans.run import PanelRun
@@ -42,9 +43,25 @@ def test_readings_are_not_sorted_before_they_are_dealt_out(spark):
         (backtest.stack_forecasts, "baseline_climatology"),
         (modelling.ridge_model_improvement, "ridge_forecasts"),
         (modelling.direct_backtest_leaderboard, "direct_forecasts"),
+        (modelling.forecast_latest, "features"),
+        (quality.null_shares, "features"),
     ],
 )
 def test_forecasts_that_are_only_scored_or_looked_up_are_not_written(spark, sf001, job, unneeded):
     PanelRun.reset()
     assert not job(spark, sf001).isEmpty()
     assert not os.path.exists(stages.run_of(spark, sf001).workspace.path(unneeded).removeprefix("file:"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda run: features.feature_table(stages.anomalies(run)),
+        lambda run: checks.flag_outliers(stages.panel(run)),
+        lambda run: checks.series_diagnostics(stages.anomalies(run)),
+        lambda run: normal_tables.annual_anomalies(normal_tables.annual_means(stages.panel(run))),
+    ],
+)
+def test_work_within_a_series_needs_no_shuffle(spark, sf001, job):
+    plan = job(stages.run_of(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
