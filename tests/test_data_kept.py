@@ -42,6 +42,18 @@ def test_column_that_changes_after_the_cutoff_has_scale_one():
     assert fits.scale[0, 0] == 1.0 and abs(fits.beta[0, 0]) < 1e-9
 
 
+def test_penalties_are_scored_together_like_one_by_one():
+    rng = np.random.default_rng(3)
+    x, y, alphas = rng.normal(size=(90, 3)) * [1, 5, 0.1] + 4, rng.normal(size=90), [0.1, 1.0, 10.0]
+    t0, t1 = np.array([40, 60]), np.array([60, 90])
+    got = ridge.validation_errors(ridge.prefix_moments(x, y), t0, t1, np.array([[True, True, True], [True, False, True]]), alphas)
+    for j, (a, b, used) in enumerate(zip(t0, t1, ([0, 1, 2], [0, 2]))):
+        z = (x[:, used] - x[:a, used].mean(axis=0)) / x[:a, used].std(axis=0)
+        for i, alpha in enumerate(alphas):
+            coef = np.linalg.solve(z[:a].T @ z[:a] + alpha * np.eye(len(used)), z[:a].T @ (y[:a] - y[:a].mean()))
+            assert np.isclose(got[i, j], np.sqrt(np.mean((y[a:b] - y[:a].mean() - z[a:b] @ coef) ** 2)))
+
+
 def test_new_readings_are_seen_and_kept(spark, sf001, tmp_path):
     base = tmp_path / "tables"
     shutil.copytree(sf001, base, copy_function=shutil.copyfile)
