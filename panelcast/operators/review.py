@@ -15,29 +15,38 @@ FLAGS = ["flag_abs_range", "flag_z_gt3", "flag_zrob_gt4", "flag_jump_gt15"]
 def outlier_review(flags: DataFrame, anomalies: DataFrame, countries: DataFrame) -> DataFrame:
     """Each flagged reading beside the median anomaly of its country's other series in the same month.
 
-    Anomalies are ranked within country and month, so the median of the others
-    is found by rank: one or two joined rows per reading, and no list of a
-    country's series is ever built.
+    Anomalies are ranked within country and month.  Without a reading's own, the
+    median of the others lies at one or two of the three ranks around the middle,
+    so no list of a country's series is ever built.  Flagged readings are few and
+    join by series, so the anomalies are dealt out only once, by country and month.
     """
-    month = ["country", "year", "month"]
-    placed = anomalies.select("series", "year", "month", "anomaly_c").join(countries, "series", "left")
-    flagged = flags.filter("flag_any_outlier").select(
-        "series", "year", "month", "temp_c", sum(F.col(f).cast("int") for f in FLAGS).alias("n_flags")
+    found = flags.filter("flag_any_outlier").select(
+        "series", F.struct("year", "month", "temp_c", sum(F.col(f).cast("int") for f in FLAGS).alias("n_flags")).alias("reading")
     )
-    valued = placed.filter(F.col("anomaly_c").isNotNull())
-    ranked = valued.withColumn("rank", F.row_number().over(Window.partitionBy(*month).orderBy("anomaly_c", "series")))
-    sizes = valued.groupBy(*month).agg(F.count("*").alias("n"))
-    own = placed.join(ranked.select("series", "year", "month", "rank"), ["series", "year", "month"], "left")
-    mine = flagged.join(own, ["series", "year", "month"]).join(sizes, month, "left")
-    peers = F.coalesce("n", F.lit(0)) - F.col("rank").isNotNull().cast("int")
-    middle = F.array(F.floor((F.col("n_peers") + 1) / 2), F.floor(F.col("n_peers") / 2) + 1)
-    # Ranks from the reading's own on move up by one, as it is no peer of its own.
-    wanted = F.transform(middle, lambda m: (m + F.coalesce((m >= F.col("rank")).cast("int"), F.lit(0))).cast("int"))
-    mine = mine.withColumn("n_peers", peers.cast("long")).withColumn("wanted", F.when(F.col("n_peers") > 0, wanted)).drop("rank", "n")
-    asked = mine.select(*month, F.explode(F.array_distinct("wanted")).alias("rank")).distinct()
-    values = asked.join(ranked.select(*month, "rank", "anomaly_c"), [*month, "rank"]).groupBy(*month).agg(F.map_from_entries(F.collect_list(F.struct("rank", "anomaly_c"))).alias("at"))
-    peer = (F.col("at")[F.col("wanted")[0]] + F.col("at")[F.col("wanted")[1]]) / 2
-    return mine.join(values, month, "left").withColumn("peer_anomaly", peer).select(
+    found = found.groupBy("series").agg(F.collect_list("reading").alias("readings"))
+    mine = F.filter("readings", lambda r: (r["year"] == F.col("year")) & (r["month"] == F.col("month")))
+    placed = anomalies.select("series", "year", "month", "anomaly_c").join(countries, "series", "left").join(found, "series", "left").select(
+        "series", "country", "year", "month", "anomaly_c", F.get(mine, F.lit(0)).alias("reading")
+    )
+    valued = F.col("anomaly_c").isNotNull()
+    month = Window.partitionBy("country", "year", "month")
+    ranked = placed.filter(valued | F.col("reading").isNotNull()).select(
+        "series", "country", "year", "month", "anomaly_c", "reading.temp_c", "reading.n_flags",
+        F.row_number().over(month.orderBy(F.col("anomaly_c").asc_nulls_last(), "series")).alias("rank"),
+    )
+    n = F.when(F.col("country").isNotNull(), F.count("anomaly_c").over(month))
+    half = F.floor(F.count("anomaly_c").over(month) / 2)
+    ranked = ranked.withColumns({"n": F.coalesce(n, F.lit(0)), "half": half})
+    around = [F.max(F.when(F.col("rank") == F.col("half") + i, F.col("anomaly_c"))).over(month) for i in range(3)]
+    asked = ranked.withColumn("around", F.array(*around)).filter(F.col("n_flags").isNotNull()).withColumn("n_peers", F.col("n") - valued.cast("int"))
+
+    def peer(place: F.Column) -> F.Column:
+        # Ranks from the reading's own on move up by one, as it is no peer of its own.
+        rank = place + (valued & (place >= F.col("rank"))).cast("int")
+        return F.get("around", (rank - F.col("half")).cast("int"))
+
+    middle = (peer(F.floor((F.col("n_peers") + 1) / 2)) + peer(F.floor(F.col("n_peers") / 2) + 1)) / 2
+    return asked.withColumn("peer_anomaly", F.when(F.col("n_peers") > 0, middle)).select(
         "series", "country", "year", "month", "temp_c", "n_flags", "anomaly_c", "n_peers", "peer_anomaly", (F.col("anomaly_c") - F.col("peer_anomaly")).alias("departure")
     )
 

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from panelcast.operators import features, normals as normal_tables, quality as checks
+from panelcast.operators import countries, features, normals as normal_tables, quality as checks, review
 from panelcast.operators.schema import conform_monthly
 from panelcast.plans import backtest, modelling, normals, publishing, quality, stages, streams
 from panelcast.plans.run import PanelRun
@@ -65,3 +65,9 @@ def test_forecasts_that_are_only_scored_or_looked_up_are_not_written(spark, sf00
 def test_work_within_a_series_needs_no_shuffle(spark, sf001, job):
     plan = job(stages.run_of(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning" not in plan
+
+
+def test_anomalies_are_dealt_out_by_country_once(spark, sf001):
+    run = stages.run_of(spark, sf001)
+    found = review.outlier_review(stages.flags(run), stages.anomalies(run), countries.latest_country(stages.panel(run)))
+    assert found._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(country") == 1
