@@ -9,7 +9,7 @@ import pytest
 
 from panelcast.operators import countries, features, normals as normal_tables, quality as checks, review
 from panelcast.operators.schema import conform_monthly
-from panelcast.plans import backtest, modelling, normals, publishing, quality, stages, streams
+from panelcast.plans import backtest, comparison, modelling, normals, publishing, quality, stages, streams
 from panelcast.plans.run import PanelRun
 from tests.test_tables_streams import rows_of, same
 
@@ -45,6 +45,7 @@ def test_readings_are_not_sorted_before_they_are_dealt_out(spark):
         (modelling.direct_backtest_leaderboard, "direct_forecasts"),
         (modelling.forecast_latest, "features"),
         (quality.null_shares, "features"),
+        (comparison.aligned_backtest_leaderboard, "features"),
     ],
 )
 def test_forecasts_that_are_only_scored_or_looked_up_are_not_written(spark, sf001, job, unneeded):
