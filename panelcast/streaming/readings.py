@@ -1,13 +1,13 @@
 """Monthly readings as a stream: a keyed latest-value table and tables derived from it.
 
-The kept table is Structured Streaming state: a streaming aggregation keeps,
-per (series, year, month), the winning reading (latest load, then a value over
-null, then the larger value).  Each micro-batch emits the keys whose winner
-changed (update mode); ``foreachBatch`` writes them under the batch id, so a
-batch replayed after a failure overwrites its own output and nothing is
-doubled.  The current table is the latest version of every key over the last
-snapshot and the writes since.  The checkpoint holds the source offsets and the state, so a stop and
-restart continues where it stopped; a late row (older load) never wins.
+Per (series, year, month) the winning reading is kept: latest load, then a value
+over null, then the larger value.  Each micro-batch is brought down to its own
+winners, and ``foreachBatch`` writes them under the batch id, so a batch replayed
+after a failure overwrites its own output and nothing is doubled.  The current
+table is the winner of every key over the last snapshot and the writes since, so
+a late row (older load) never wins.  All readings are kept in these files and none
+in the memory of the executors, whatever the number of keys.  The checkpoint holds
+the source offsets, so a stop and restart continues where it stopped.
 
 Derived tables are kept current the same way: after each batch the series (or
 series-years) it touched are recomputed from the keyed table and written under
@@ -29,8 +29,6 @@ from panelcast.operators import merge
 from panelcast.operators.quality import flag_outliers
 from panelcast.streaming.update_log import UpdateLog
 
-KEY = merge.KEY
-
 
 def read_readings_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Readings arriving as Parquet files in ``folder`` (optionally a few files per micro-batch)."""
@@ -78,23 +76,16 @@ def start_keyed_readings(
     reads more than that many updates.
     """
     spark = readings.sparkSession
-    state = merge.clean_rows(readings).groupBy(*KEY).agg(merge.winner().alias("w")).select(
-        *KEY,
-        F.col("w.country").alias("country"),
-        F.col("w.temp_c").alias("temp_c"),
-        F.col("w.loaded_at").alias("loaded_at"),
-    )
-
     table = readings_log(spark, table_dir, snapshot_every)
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        changed = table.write(changed, batch_id)
+    def write_batch(arrived: DataFrame, batch_id: int) -> None:
+        changed = table.write(merge.latest_per_key(arrived), batch_id)
         for folder, build, scope in derived or []:
             touched = changed.select(*scope).distinct()
             rows = table.read().join(touched, scope, "left_semi")
             derived_log(spark, folder, scope, snapshot_every).write(build(rows, touched), batch_id)
 
-    writer = state.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = merge.clean_rows(readings).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

@@ -12,7 +12,9 @@ class UpdateLog:
     """The updates that batches write below ``folder``, read from the last snapshot on.
 
     ``current`` makes the table's rows of a snapshot and later updates; rows have
-    the ``batch_id`` that wrote them, and ``current`` returns them without it.
+    the ``batch_id`` that wrote them, and ``current`` returns them without it.  An
+    update holds no row that another one of its own replaces, so a single update
+    or snapshot is the table as it stands.
     Once ``every`` updates have followed a snapshot, the next one is written, so a
     reader opens ``every`` folders at most, however long the stream has run.  A
     batch that runs again after a failure replaces its own update and snapshot.
@@ -41,14 +43,17 @@ class UpdateLog:
     def read(self) -> DataFrame | None:
         """The current table, or None before the first batch."""
         places = self.places()
-        return self.current(self.spark.read.parquet(*places)) if places else None
+        if not places:
+            return None
+        rows = self.spark.read.parquet(*places)
+        return self.current(rows) if len(places) > 1 else rows.drop("batch_id")
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's update and return it as written."""
         earlier = self.places(before=batch_id)
         update = f"{self.folder}/update-{batch_id}"
-        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(update)
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option("compression", "zstd").parquet(update)
         if len(earlier) + 1 >= self.every:
             table = self.current(self.spark.read.parquet(update, *earlier))
-            table.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{self.folder}/snapshot-{batch_id}")
+            table.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option("compression", "zstd").parquet(f"{self.folder}/snapshot-{batch_id}")
         return self.spark.read.parquet(update).drop("batch_id")

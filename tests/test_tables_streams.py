@@ -98,6 +98,15 @@ def test_stream_keeps_latest_and_survives_restart(spark, odd, arriving):
     assert same(got, want)
 
 
+def test_stream_keeps_no_readings_in_memory(spark, odd, tmp_path):
+    raw = spark.read.parquet(f"{odd}/monthly_obs.parquet")
+    raw.write.parquet(f"{tmp_path}/landing")
+    stream = rs.start_keyed_readings(rs.read_readings_stream(spark, f"{tmp_path}/landing", raw.schema), f"{tmp_path}/table", f"{tmp_path}/cp")
+    stream.awaitTermination()
+    assert stream.lastProgress is not None and not stream.lastProgress["stateOperators"]
+    assert rs.keyed_table(spark, f"{tmp_path}/table").count() > 0
+
+
 def test_stream_flags_match_batch_flags(spark, odd, arriving):
     schema, parts = arriving
     _, derived = _stream_in_two_runs(spark, schema, parts, (rs.flags_for, ["series"]))
