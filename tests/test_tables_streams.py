@@ -98,13 +98,21 @@ def test_stream_keeps_latest_and_survives_restart(spark, odd, arriving):
     assert same(got, want)
 
 
-def test_stream_keeps_no_readings_in_memory(spark, odd, tmp_path):
-    raw = spark.read.parquet(f"{odd}/monthly_obs.parquet")
+def made_up_readings(spark, series: int) -> DataFrame:
+    """One load of a year for each of so many series, made up for the tests."""
+    return spark.range(series * 12).selectExpr(
+        "concat('S', id div 12) AS series", "'X' AS country", "CAST(NULL AS STRING) AS date", "2001 AS year", "CAST(id % 12 + 1 AS INT) AS month",
+        "CAST(id % 30 AS DOUBLE) AS temp_c", "TIMESTAMP '2025-01-01' AS loaded_at",
+    )
+
+
+def test_stream_keeps_no_readings_in_memory(spark, tmp_path):
+    raw = made_up_readings(spark, 3)
     raw.write.parquet(f"{tmp_path}/landing")
     stream = rs.start_keyed_readings(rs.read_readings_stream(spark, f"{tmp_path}/landing", raw.schema), f"{tmp_path}/table", f"{tmp_path}/cp")
     stream.awaitTermination()
     assert stream.lastProgress is not None and not stream.lastProgress["stateOperators"]
-    assert rs.keyed_table(spark, f"{tmp_path}/table").count() > 0
+    assert rs.keyed_table(spark, f"{tmp_path}/table").count() == 36
 
 
 def test_stream_flags_match_batch_flags(spark, odd, arriving):
